@@ -17,9 +17,19 @@ SALE_FIELDS = ["transaction_id", "product", "price", "quantity", "timestamp"]
 WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+def _null_sale() -> Column:
+    types = [part.strip().split(" ", 1) for part in SALE_SCHEMA.split(",")]
+    return F.struct(*[F.lit(None).cast(dtype).alias(name) for name, dtype in types])
+
+
 def decode_sale(value: Column) -> Column:
-    """Struct of the five sale fields from a binary JSON message."""
-    return F.from_json(value.cast("string"), SALE_SCHEMA)
+    """Struct of the five sale fields from a binary JSON message; never null.
+
+    ``from_json`` returns a null struct for an empty message.  The coalesce
+    makes that an all-null struct, and also keeps Spark's JSON rewrite (which
+    assumes a non-null struct for non-null text) from applying.
+    """
+    return F.coalesce(F.from_json(value.cast("string"), SALE_SCHEMA), _null_sale())
 
 
 def decode_sales(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -30,16 +40,8 @@ def decode_sales(messages: DataFrame, keep: list[str] | None = None) -> DataFram
 
 
 def encode_sale() -> Column:
-    """UTF-8 JSON bytes of the five sale fields; null fields are written as JSON null.
-
-    The optimizer may fold the field struct back into the decoded struct,
-    which is null for a malformed message; the fallback struct of typed
-    nulls keeps the output an object with every key.
-    """
-    types = [part.strip().split(" ", 1) for part in SALE_SCHEMA.split(",")]
-    fields = F.struct(*[F.col(name) for name, _ in types])
-    empty = F.struct(*[F.lit(None).cast(dtype).alias(name) for name, dtype in types])
-    return F.encode(F.to_json(F.coalesce(fields, empty), {"ignoreNullFields": "false"}), "UTF-8")
+    """UTF-8 JSON bytes of the five sale fields; null fields are written as JSON null."""
+    return F.encode(F.to_json(F.struct(*SALE_FIELDS), {"ignoreNullFields": "false"}), "UTF-8")
 
 
 def revenue(price: Column, quantity: Column) -> Column:
