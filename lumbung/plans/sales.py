@@ -126,3 +126,12 @@ SELECT product, CAST(sum(quantity) AS BIGINT) AS total_quantity,
        CAST(sum(CAST(price AS BIGINT) * quantity) AS BIGINT) AS total_revenue
 FROM d GROUP BY product
 """
+
+HOURLY_PRODUCT_TOTALS_SQL = DECODED_SALES_CTE + r"""
+, t AS (SELECT *, CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                       THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS event_time FROM d)
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       product, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(CAST(price AS BIGINT) * quantity) AS BIGINT) AS total_revenue
+FROM t WHERE event_time IS NOT NULL GROUP BY ALL
+"""
