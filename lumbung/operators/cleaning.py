@@ -1,9 +1,8 @@
 """Cleaning operators: null profiles, imputation, de-duplication, recoding, repair.
 
-Global statistics (a column mean, a standard deviation) are attached to rows
-as scalar subqueries (``DataFrame.scalar()``).  Catalyst merges sibling
-subqueries over the same input into one aggregate, runs it once and inlines
-the result, so no cross join is planned and nothing is collected by hand.
+Global statistics (a column mean) are computed by one aggregate job, with
+partial aggregates in every task, and the resulting numbers are inlined into
+the plan as literals, the way a fitted MLlib imputer holds them.
 """
 
 from __future__ import annotations
@@ -28,33 +27,33 @@ def _is_nan_capable(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, (DoubleType, FloatType))
 
 
-def column_mean(df: DataFrame, col: str) -> Column:
-    """Mean of the non-null values of ``col`` as a scalar-subquery column.
-
-    NaN is treated as missing so that one NaN cannot poison the fill value.
-    """
+def _mean_input(df: DataFrame, col: str) -> Column:
     value = F.col(col)
     if _is_nan_capable(df, col):
         value = F.when(~F.isnan(value), value)
-    return df.agg(F.avg(value).alias("m")).scalar()
+    return value
+
+
+def column_means(df: DataFrame, cols: Iterable[str]) -> dict[str, Column]:
+    """Means of the non-null values of each column, from one aggregate job, as literals.
+
+    NaN is treated as missing so that one NaN cannot poison a fill value.
+    """
+    cols = list(cols)
+    row = df.agg(*[F.avg(_mean_input(df, c)).alias(c) for c in cols]).first()
+    return {c: F.lit(row[c]).cast("double") for c in cols}
 
 
 def impute_mean(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Fill nulls with the column mean over all rows, as they stand.
 
-    Integer columns take the mean truncated toward zero; float columns keep
-    their own type.  A column with no values at all stays null.
+    Integer columns take the mean truncated toward zero (the cast truncates);
+    float columns keep their own type.  A column with no values stays null.
+    NaN counts as missing, as it does for ``DataFrame.na.fill``.
     """
-    fills = {}
-    for c in cols:
-        dtype = df.schema[c].dataType
-        mean = column_mean(df, c)
-        # Casting to an integer type truncates toward zero.
-        fill = mean.cast(dtype)
-        value = F.col(c)
-        if _is_nan_capable(df, c):
-            value = F.when(~F.isnan(value), value)
-        fills[c] = F.coalesce(value, fill)
+    cols = list(cols)
+    means = column_means(df, cols)
+    fills = {c: F.coalesce(_mean_input(df, c), means[c].cast(df.schema[c].dataType)) for c in cols}
     return df.withColumns(fills)
 
 

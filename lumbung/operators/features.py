@@ -1,7 +1,7 @@
 """Feature engineering: scaling, binning, category encodings and hashed text features.
 
-Scalers use scalar subqueries for their statistics (one merged aggregate per
-input).  Category indexes are computed by Spark as a small table of distinct
+Scalers are fitted like MLlib's: one aggregate job computes their statistics,
+which are then inlined as literals.  Category indexes are computed by Spark as a small table of distinct
 values joined back to the rows; the join is left to adaptive execution, which
 broadcasts the table only when its measured size is under the broadcast
 threshold and falls back to a shuffle join otherwise.  Hashed term counts use
@@ -21,48 +21,63 @@ from pyspark.sql import functions as F
 from lumbung.functions.text import ml_tokens
 
 
-def _stats(df: DataFrame, col: str) -> dict[str, Column]:
-    x = F.col(col).cast("double")
-    row = df.agg(
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("sd"),
-        F.min(x).alias("lo"),
-        F.max(x).alias("hi"),
-    )
-    return {k: row.select(k).scalar() for k in ("mean", "sd", "lo", "hi")}
+def column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, Column]]:
+    """Mean, sample sd, min and max of each column, as literal columns.
 
+    One aggregate job over ``df`` computes every statistic (partial
+    aggregates per task, one small merge); the four numbers per column are
+    then inlined into the plan, as a fitted scaler would hold them.
+    """
+    aggs = []
+    for c in cols:
+        x = F.col(c).cast("double")
+        aggs += [
+            F.avg(x).alias(f"{c}__mean"),
+            F.stddev_samp(x).alias(f"{c}__sd"),
+            F.min(x).alias(f"{c}__lo"),
+            F.max(x).alias(f"{c}__hi"),
+        ]
+    row = df.agg(*aggs).first()
+    return {c: {k: F.lit(row[f"{c}__{k}"]).cast("double") for k in ("mean", "sd", "lo", "hi")} for c in cols}
+
+
+def scale(
+    df: DataFrame,
+    cols: Sequence[str],
+    standard: str | None = None,
+    unit_variance: str | None = None,
+    min_max: str | None = None,
+) -> DataFrame:
+    """Add scaled copies of numeric columns, named by the given suffixes.
 
-def scale_zscore(df: DataFrame, cols: Iterable[str], suffix: str = "_std") -> DataFrame:
-    """``(x - mean) / sample_sd`` per column; zero or undefined spread gives 0."""
+    * ``standard``: ``(x - mean) / sample_sd``; zero or undefined spread gives 0.
+    * ``unit_variance``: ``x / sample_sd``, not centred; zero or undefined spread gives 0.
+    * ``min_max``: ``(x - min) / (max - min)``; a constant column gives 0.5.
+    """
+    stats = column_stats(df, cols)
     out = {}
     for c in cols:
-        s = _stats(df, c)
-        out[c + suffix] = F.when(
-            s["sd"].isNull() | (s["sd"] == 0), F.lit(0.0)
-        ).otherwise((F.col(c).cast("double") - s["mean"]) / s["sd"])
+        s, x = stats[c], F.col(c).cast("double")
+        flat = s["sd"].isNull() | (s["sd"] == 0)
+        if standard is not None:
+            out[c + standard] = F.when(flat, F.lit(0.0)).otherwise((x - s["mean"]) / s["sd"])
+        if unit_variance is not None:
+            out[c + unit_variance] = F.when(flat, F.lit(0.0)).otherwise(x / s["sd"])
+        if min_max is not None:
+            out[c + min_max] = F.when(s["hi"] == s["lo"], F.lit(0.5)).otherwise((x - s["lo"]) / (s["hi"] - s["lo"]))
     return df.withColumns(out)
 
 
+def scale_zscore(df: DataFrame, cols: Iterable[str], suffix: str = "_std") -> DataFrame:
+    return scale(df, list(cols), standard=suffix)
+
+
 def scale_unit_variance(df: DataFrame, cols: Iterable[str], suffix: str = "_s") -> DataFrame:
-    """``x / sample_sd`` per column, not centred; zero or undefined spread gives 0."""
-    out = {}
-    for c in cols:
-        s = _stats(df, c)
-        out[c + suffix] = F.when(
-            s["sd"].isNull() | (s["sd"] == 0), F.lit(0.0)
-        ).otherwise(F.col(c).cast("double") / s["sd"])
-    return df.withColumns(out)
+    return scale(df, list(cols), unit_variance=suffix)
 
 
 def scale_min_max(df: DataFrame, cols: Iterable[str], suffix: str = "_norm") -> DataFrame:
-    """``(x - min) / (max - min)`` per column; a constant column gives 0.5."""
-    out = {}
-    for c in cols:
-        s = _stats(df, c)
-        out[c + suffix] = F.when(s["hi"] == s["lo"], F.lit(0.5)).otherwise(
-            (F.col(c).cast("double") - s["lo"]) / (s["hi"] - s["lo"])
-        )
-    return df.withColumns(out)
+    return scale(df, list(cols), min_max=suffix)
 
 
 def bucket_index(col: Column, splits: Sequence[float]) -> Column:
@@ -155,8 +170,16 @@ def tf_idf(df: DataFrame, tf_col: str, out: str) -> DataFrame:
 
 
 def text_tfidf_array(df: DataFrame, text_col: str, out: str, num_features: int = 20) -> DataFrame:
-    """Dense TF-IDF array of a text column: tokens, hashed counts, IDF over ``df``."""
-    tokens = df.withColumn("__tokens", ml_tokens(F.col(text_col)))
-    tf = hashed_term_counts(tokens, "__tokens", "__tf", num_features)
-    weighted = tf_idf(tf, "__tf", "__tfidf")
+    """Dense TF-IDF array of a text column: tokens, hashed counts, IDF fitted over ``df``.
+
+    The IDF fit reads only the text column of ``df``; the fitted document
+    frequencies (``num_features`` numbers) then weight every row.
+    """
+
+    def counts(d: DataFrame) -> DataFrame:
+        tokens = d.withColumn("__tokens", ml_tokens(F.col(text_col)))
+        return hashed_term_counts(tokens, "__tokens", "__tf", num_features)
+
+    model = IDF(inputCol="__tf", outputCol="__tfidf").fit(counts(df.select(text_col)))
+    weighted = model.transform(counts(df))
     return weighted.withColumn(out, vector_to_array("__tfidf")).drop("__tokens", "__tf", "__tfidf")

@@ -182,12 +182,15 @@ def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 30) -> D
     edges themselves, so a value equal to an edge lands above it.
     """
     values = _values(df, col)
-    rng = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo, hi = rng.select("lo").scalar(), rng.select("hi").scalar()
+    rng = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo, hi = rng["lo"], rng["hi"]
     width = (hi - lo) / F.lit(float(bins))
     v = F.col("v")
     guess = F.least(F.floor((v - lo) / width).cast("int"), F.lit(bins - 1))
-    edge = lambda i: lo + i.cast("double") * width
+
+    def edge(i: Column) -> Column:
+        return lo + i.cast("double") * width
+
     refined = (
         F.when(hi == lo, F.lit(0))
         .when(v < edge(guess), guess - 1)
@@ -220,9 +223,11 @@ def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """
     values = _values(df, col)
     stats = values.agg(
-        F.count("*").alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    )
-    n, sd, lo, hi = (stats.select(c).scalar() for c in ("n", "sd", "lo", "hi"))
+        F.struct(
+            F.count("*").alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi")
+        )
+    ).scalar()
+    n, sd, lo, hi = (stats[c] for c in ("n", "sd", "lo", "hi"))
     h = sd * F.pow(n.cast("double"), F.lit(-0.2))
     step = (hi - lo) / F.lit(float(points - 1))
     grid = F.sequence(F.lit(0), F.lit(points - 1))

@@ -24,8 +24,7 @@ from lumbung.operators.features import (
     bucket_index,
     index_and_one_hot,
     label_codes,
-    scale_min_max,
-    scale_zscore,
+    scale,
     text_tfidf_array,
 )
 from lumbung.functions.text import ml_tokens
@@ -134,7 +133,7 @@ def customer_gender_city_extremes(spark: SparkSession, data_dir: str) -> DataFra
 def customer_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized and min-max normalized age and salary of complete cleaned rows."""
     rows = clean_customers(spark, data_dir).where(F.col("usia").isNotNull() & F.col("gaji").isNotNull())
-    scaled = scale_min_max(scale_zscore(rows, ["usia", "gaji"], "_std"), ["usia", "gaji"], "_norm")
+    scaled = scale(rows, ["usia", "gaji"], standard="_std", min_max="_norm")
     return scaled.select("id_pelanggan", "usia_std", "gaji_std", "usia_norm", "gaji_norm")
 
 

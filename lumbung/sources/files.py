@@ -56,7 +56,10 @@ def csv_record_count(content: Column, header: bool = True) -> Column:
     """
     pieces = _lf_pieces(content)
     body = F.slice(pieces, 1, F.size(pieces) - 1)  # pieces followed by an LF
-    quotes = lambda s: F.length(s) - F.length(F.regexp_replace(s, '"', ""))
+
+    def quotes(s: Column) -> Column:
+        return F.length(s) - F.length(F.regexp_replace(s, '"', ""))
+
     state = F.aggregate(
         body,
         F.struct(F.lit(0).alias("odd"), F.lit(0).cast("bigint").alias("ends")),
