@@ -84,7 +84,12 @@ def read_upserted(spark: SparkSession, folder: str, keys: Sequence[str], schema:
 
 
 def read_table_or_empty(spark: SparkSession, name: str, schema: str) -> DataFrame:
-    """Catalog table ``name``, or no rows with ``schema`` while it does not exist yet."""
+    """Catalog table ``name``, or no rows with ``schema`` while it does not exist yet.
+
+    The table is refreshed first: the streaming query re-points it from its
+    own session, and this session may still hold the old file listing.
+    """
     if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
         return spark.table(name)
     return spark.createDataFrame([], schema)
