@@ -63,14 +63,60 @@ def moments(df: DataFrame, col: str, prefix: str) -> DataFrame:
     )
 
 
-def quantile_approx(df: DataFrame, col: str, prob: float, rel_error: float, out: str) -> DataFrame:
-    """A data value whose rank is within ``rel_error * n`` of ``ceil(prob * n)``.
+def _sketch_error(rank_error: float) -> float:
+    # Spark's sketch answers within ceil(eps * n) ranks, which can exceed
+    # eps * n by one; a sketch a hundred times finer stays inside
+    # rank_error * n once n * (rank_error - eps) >= 1.
+    return rank_error / 100.0
 
-    Spark's Greenwald-Khanna sketch with accuracy ``ceil(1 / rel_error)``; the
-    sketch is merged across tasks, never the data.
+
+def _sketch_safe_size(rank_error: float) -> float:
+    return 1.0 / (rank_error - _sketch_error(rank_error))
+
+
+def quantile_approx(spark: SparkSession, df: DataFrame, col: str, prob: float, rank_error: float, out: str) -> DataFrame:
+    """A data value whose 1-based rank is within ``rank_error * n`` of ``ceil(prob * n)``.
+
+    Large inputs use Spark's mergeable quantile sketch (only sketches cross
+    the network); inputs too small for any sketch error to be allowed are
+    ranked exactly.
     """
-    accuracy = int(math.ceil(1.0 / rel_error))
-    return df.agg(F.percentile_approx(F.col(col).cast("double"), prob, accuracy).alias(out))
+    n = _values(df, col).count()
+    if n == 0:
+        value = None
+    elif n < _sketch_safe_size(rank_error):
+        value = quantile_exact(df, col, prob)
+    else:
+        accuracy = int(math.ceil(1.0 / _sketch_error(rank_error)))
+        value = _values(df, col).agg(F.percentile_approx("v", prob, accuracy)).first()[0]
+    return spark.createDataFrame([(value,)], f"{out} double")
+
+
+def grouped_quantile_approx(
+    df: DataFrame, keys: Sequence[str], col: str, prob: float, rank_error: float, out: str
+) -> DataFrame:
+    """Per group: row count ``n`` and a value within ``rank_error * n`` ranks of ``ceil(prob * n)``.
+
+    Group sizes are counted first (one small table, one row per group,
+    joined back on the keys with null-safe equality).  Large groups use the
+    sketch; groups below the safe size collect their few values (at most
+    ``_sketch_safe_size`` of them) and take the exact one.
+    """
+    values = df.where(F.col(col).isNotNull())
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("n"))
+    sizes = sizes.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)], "n")
+    cond = [values[k].eqNullSafe(sizes[f"__key{i}"]) for i, k in enumerate(keys)]
+    tagged = values.join(sizes, cond, "inner").select(*keys, col, "n")
+    small = F.col("n") < F.lit(_sketch_safe_size(rank_error))
+    accuracy = int(math.ceil(1.0 / _sketch_error(rank_error)))
+    agg = tagged.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        F.percentile_approx(col, prob, accuracy).alias("sketch"),
+        F.sort_array(F.collect_list(F.when(small, F.col(col)))).alias("few"),
+    )
+    rank = F.ceil(F.lit(prob) * F.col("n")).cast("int")
+    exact = F.element_at(F.col("few"), F.greatest(rank, F.lit(1)))
+    return agg.select(*keys, "n", F.when(small, exact).otherwise(F.col("sketch")).alias(out))
 
 
 def order_statistics(df: DataFrame, col: str, ranks: Iterable[int]) -> dict[int, float]:

@@ -59,12 +59,12 @@ def gem_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gem_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price within relative rank error 0.01."""
-    return stats.quantile_approx(read_gems(spark, data_dir), "price", 0.5, 0.01, "median_approx")
+    return stats.quantile_approx(spark, read_gems(spark, data_dir), "price", 0.5, 0.01, "median_approx")
 
 
 def gem_summary_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50% row of a price summary: Spark's summary percentile, rank error 1/10000."""
-    return stats.quantile_approx(read_gems(spark, data_dir), "price", 0.5, 1e-4, "price_50")
+    """The 50% row of a price summary: a median within rank error n / 10000."""
+    return stats.quantile_approx(spark, read_gems(spark, data_dir), "price", 0.5, 1e-4, "price_50")
 
 
 def gem_median_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.functions.sales import SALES_TOPIC, decode_sales, encode_sale, revenue, wall_clock_time
+from lumbung.operators.stats import grouped_quantile_approx
 from lumbung.sources.tables import read_table
 
 MEDIAN_REL_ERROR = 0.01
@@ -75,11 +76,9 @@ def sales_totals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_revenue_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: revenue count and a median within relative rank error 0.01."""
-    sales = with_revenue(transaction_decode(spark, data_dir)).where(F.col("revenue").isNotNull())
-    return sales.groupBy("product").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("revenue", 0.5, int(1 / MEDIAN_REL_ERROR)).alias("median_revenue"),
-    )
+    sales = with_revenue(transaction_decode(spark, data_dir))
+    medians = grouped_quantile_approx(sales, ["product"], "revenue", 0.5, MEDIAN_REL_ERROR, "median_revenue")
+    return medians.withColumn("median_revenue", F.col("median_revenue").cast("bigint"))
 
 
 # Reference SQL (DuckDB dialect).  A message decodes only when it is a JSON
