@@ -6,14 +6,15 @@ values joined back to the rows; the join is left to adaptive execution, which
 broadcasts the table only when its measured size is under the broadcast
 threshold and falls back to a shuffle join otherwise.  Hashed term counts use
 MLlib's ``HashingTF`` (MurmurHash3 of the UTF-8 bytes, seed 42) and stay on the
-JVM.
+JVM; inverse document frequencies are counted with a grouped aggregate.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,27 +160,37 @@ def hashed_term_counts(df: DataFrame, tokens_col: str, out: str, num_features: i
     return HashingTF(inputCol=tokens_col, outputCol=out, numFeatures=num_features).transform(df)
 
 
-def tf_idf(df: DataFrame, tf_col: str, out: str) -> DataFrame:
-    """Weight hashed counts by ``ln((N + 1) / (df + 1))`` fitted over all rows of ``df``.
+def idf_weights(df: DataFrame, tf_col: str, num_features: int) -> list[float]:
+    """``ln((N + 1) / (df_b + 1))`` for every bucket ``b``, fitted over all rows of ``df``.
 
-    The fit aggregates one document-frequency vector of ``num_features``
-    entries across the cluster; nothing else reaches the driver.
+    ``N`` counts every row (empty documents included) and ``df_b`` the rows
+    with a non-zero count in bucket ``b``.  The counting is a grouped
+    aggregate over the non-zero buckets (partial per task); only
+    ``num_features`` numbers reach the driver, as in a fitted IDF model.
     """
-    model = IDF(inputCol=tf_col, outputCol=out).fit(df)
-    return model.transform(df)
+    counts = df.select(vector_to_array(F.col(tf_col)).alias("tf"))
+    n = counts.count()
+    present = counts.select(F.posexplode("tf").alias("b", "w")).where(F.col("w") > 0)
+    freq = {r.b: r.c for r in present.groupBy("b").agg(F.count("*").alias("c")).collect()}
+    return [math.log((n + 1) / (freq.get(b, 0) + 1)) for b in range(num_features)]
+
+
+def weighted_array(tf_col: str, weights: list[float]) -> Column:
+    """Dense array ``tf[b] * weights[b]`` of a count vector."""
+    w = F.array(*[F.lit(x) for x in weights])
+    return F.zip_with(vector_to_array(F.col(tf_col)), w, lambda a, b: a * b)
 
 
 def text_tfidf_array(df: DataFrame, text_col: str, out: str, num_features: int = 20) -> DataFrame:
     """Dense TF-IDF array of a text column: tokens, hashed counts, IDF fitted over ``df``.
 
-    The IDF fit reads only the text column of ``df``; the fitted document
-    frequencies (``num_features`` numbers) then weight every row.
+    The fit reads only the text column of ``df``; the fitted weights
+    (``num_features`` numbers) then scale every row's counts.
     """
 
     def counts(d: DataFrame) -> DataFrame:
         tokens = d.withColumn("__tokens", ml_tokens(F.col(text_col)))
         return hashed_term_counts(tokens, "__tokens", "__tf", num_features)
 
-    model = IDF(inputCol="__tf", outputCol="__tfidf").fit(counts(df.select(text_col)))
-    weighted = model.transform(counts(df))
-    return weighted.withColumn(out, vector_to_array("__tfidf")).drop("__tokens", "__tf", "__tfidf")
+    weights = idf_weights(counts(df.select(text_col)), "__tf", num_features)
+    return counts(df).withColumn(out, weighted_array("__tf", weights)).drop("__tokens", "__tf")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions.text import ml_tokens, space_tokens, whitespace_words
-from lumbung.operators.features import hashed_term_counts, tf_idf
+from lumbung.operators.features import hashed_term_counts, idf_weights
 from lumbung.sources.files import binary_lines, write_tab_lines
 from lumbung.sources.tables import read_table
 
@@ -68,29 +68,26 @@ def _line_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashed_term_counts(lines.where(F.col("tokens").isNotNull()), "tokens", "tf", HASH_BUCKETS)
 
 
-def _bucket_rows(df: DataFrame, vector_col: str, out: str, keep: str) -> DataFrame:
-    """One row per non-zero bucket of ``keep`` (a vector column), valued from ``vector_col``."""
-    pairs = df.select(
-        "file_name",
-        "line_no",
-        F.posexplode(F.arrays_zip(vector_to_array(keep).alias("k"), vector_to_array(vector_col).alias("w"))).alias(
-            "bucket", "p"
-        ),
-    )
-    return pairs.where(F.col("p.k") > 0).select(
-        "file_name", "line_no", F.col("bucket").cast("int").alias("bucket"), F.col("p.w").alias(out)
+def _bucket_rows(df: DataFrame, out: str, weights: list[float] | None = None) -> DataFrame:
+    """One row per non-zero bucket of the ``tf`` vector, valued by its count or weighted count."""
+    pairs = df.select("file_name", "line_no", F.posexplode(vector_to_array("tf")).alias("bucket", "tf"))
+    value = F.col("tf")
+    if weights is not None:
+        value = value * F.element_at(F.array(*[F.lit(w) for w in weights]), F.col("bucket") + 1)
+    return pairs.where(F.col("tf") > 0).select(
+        "file_name", "line_no", F.col("bucket").cast("int").alias("bucket"), value.alias(out)
     )
 
 
 def text_hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts of each line in 20 hashed buckets, one row per non-empty bucket."""
-    return _bucket_rows(_line_term_counts(spark, data_dir), "tf", "tf", "tf")
+    return _bucket_rows(_line_term_counts(spark, data_dir), "tf")
 
 
 def text_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of each line over 20 hashed buckets, one row per non-empty bucket."""
-    weighted = tf_idf(_line_term_counts(spark, data_dir), "tf", "tfidf")
-    return _bucket_rows(weighted, "tfidf", "tfidf", "tf")
+    counts = _line_term_counts(spark, data_dir)
+    return _bucket_rows(counts, "tfidf", idf_weights(counts, "tf", HASH_BUCKETS))
 
 
 def pair_lines(landed: DataFrame, folder: str = PAIR_COUNT_FOLDER) -> DataFrame:
