@@ -81,14 +81,17 @@ def quantile_approx(spark: SparkSession, df: DataFrame, col: str, prob: float, r
     the network); inputs too small for any sketch error to be allowed are
     ranked exactly.
     """
-    n = _values(df, col).count()
+    values = _values(df, col)
+    size = _size(values)
+    n = size.n
     if n == 0:
         value = None
     elif n < _sketch_safe_size(rank_error):
-        value = quantile_exact(df, col, prob)
+        rank = max(1, math.ceil(prob * n))
+        value = _order_statistics(values, [rank], size).get(rank)
     else:
         accuracy = int(math.ceil(1.0 / _sketch_error(rank_error)))
-        value = _values(df, col).agg(F.percentile_approx("v", prob, accuracy)).first()[0]
+        value = values.agg(F.percentile_approx("v", prob, accuracy)).first()[0]
     return spark.createDataFrame([(value,)], f"{out} double")
 
 
@@ -119,68 +122,89 @@ def grouped_quantile_approx(
     return agg.select(*keys, "n", F.when(small, exact).otherwise(F.col("sketch")).alias(out))
 
 
-def order_statistics(df: DataFrame, col: str, ranks: Iterable[int]) -> dict[int, float]:
-    """Exact values at 1-based ascending ``ranks`` among the non-null values of ``col``.
+def _size(part: DataFrame):
+    return part.agg(F.count("*").alias("n"), F.approx_count_distinct("v").alias("d")).first()
 
-    See the module notes for the narrowing search.  Ranks outside ``1..n``
-    are left out of the result.
-    """
-    values = _values(df, col)
+
+def _exact_ranks(part: DataFrame, targets: dict[int, int]) -> dict[int, float]:
+    """Values at ``targets`` (rank -> rank inside ``part``) by a running count over distinct values."""
+    counts = part.groupBy("v").agg(F.count("*").alias("c"))
+    running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("cum", F.sum("c").over(running))
+    row = cum.agg(*[F.min(F.when(F.col("cum") >= F.lit(t), F.col("v"))).alias(f"r{r}") for r, t in targets.items()])
+    hit = row.first()
+    return {r: hit[f"r{r}"] for r in targets}
+
+
+def _order_statistics(values: DataFrame, ranks: Iterable[int], first_size) -> dict[int, float]:
+    # Each pending rank carries its current range [lo, hi) and its rank inside it.
+    pending = {r: (None, None, r) for r in set(ranks)}
     out: dict[int, float] = {}
-    for rank in sorted(set(ranks)):
-        lo = hi = None  # current range [lo, hi)
-        target = rank
-        while True:
-            part = values
-            if lo is not None:
-                part = part.where(F.col("v") >= F.lit(lo))
-            if hi is not None:
-                part = part.where(F.col("v") < F.lit(hi))
-            size = part.agg(F.count("*").alias("n"), F.approx_count_distinct("v").alias("d")).first()
-            if target < 1 or target > size.n:
-                break
-            if size.d <= EXACT_DISTINCT_LIMIT:
-                counts = part.groupBy("v").agg(F.count("*").alias("c"))
-                running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                hit = (
-                    counts.withColumn("cum", F.sum("c").over(running))
-                    .where(F.col("cum") >= F.lit(target))
-                    .orderBy("v")
-                    .first()
-                )
-                out[rank] = hit.v
-                break
-            probs = [i / NARROWING_RANGES for i in range(1, NARROWING_RANGES)]
-            cuts = part.agg(F.percentile_approx("v", probs, NARROWING_RANGES * 10).alias("q")).first().q
-            edges = sorted(set(cuts))
-            splits = [-math.inf] + edges + [math.inf]
-            bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(part)
-            counts = sorted(
-                (int(r.b), r.c) for r in bucketed.groupBy("b").agg(F.count("*").alias("c")).collect()
-            )
+    size = first_size
+    while pending:
+        lo, hi, _ = next(iter(pending.values()))
+        group = {r: t for r, (a, b, t) in pending.items() if (a, b) == (lo, hi)}
+        part = values
+        if lo is not None:
+            part = part.where(F.col("v") >= F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col("v") < F.lit(hi))
+        if size is None:
+            size = _size(part)
+        for r in [r for r, t in group.items() if t < 1 or t > size.n]:
+            group.pop(r)
+            pending.pop(r)
+        if not group:
+            size = None
+            continue
+        if size.d <= EXACT_DISTINCT_LIMIT:
+            out.update(_exact_ranks(part, group))
+            for r in group:
+                pending.pop(r)
+            size = None
+            continue
+        probs = [i / NARROWING_RANGES for i in range(1, NARROWING_RANGES)]
+        cuts = part.agg(F.percentile_approx("v", probs, NARROWING_RANGES * 10).alias("q")).first().q
+        splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(part)
+        counts = sorted((int(r.b), r.c) for r in bucketed.groupBy("b").agg(F.count("*").alias("c")).collect())
+        for r, target in group.items():
             seen = 0
             for b, c in counts:
                 if seen + c >= target:
-                    lo = splits[b] if splits[b] != -math.inf else lo
-                    hi = splits[b + 1] if splits[b + 1] != math.inf else hi
-                    target -= seen
+                    new_lo = splits[b] if splits[b] != -math.inf else lo
+                    new_hi = splits[b + 1] if splits[b + 1] != math.inf else hi
+                    pending[r] = (new_lo, new_hi, target - seen)
                     break
                 seen += c
+        size = None
     return out
 
 
+def order_statistics(df: DataFrame, col: str, ranks: Iterable[int]) -> dict[int, float]:
+    """Exact values at 1-based ascending ``ranks`` among the non-null values of ``col``.
+
+    See the module notes for the narrowing search.  Ranks that share a range
+    are resolved together.  Ranks outside ``1..n`` are left out.
+    """
+    return _order_statistics(_values(df, col), ranks, None)
+
+
 def quantile_exact(df: DataFrame, col: str, prob: float) -> float | None:
     """The value at 1-based position ``ceil(prob * n)`` (a data value, never an average)."""
-    n = _values(df, col).count()
-    if n == 0:
+    values = _values(df, col)
+    size = _size(values)
+    if size.n == 0:
         return None
-    rank = max(1, math.ceil(prob * n))
-    return order_statistics(df, col, [rank]).get(rank)
+    rank = max(1, math.ceil(prob * size.n))
+    return _order_statistics(values, [rank], size).get(rank)
 
 
 def interpolated_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
     """Quantiles interpolated linearly at 0-based position ``(n - 1) * p``."""
-    n = _values(df, col).count()
+    values = _values(df, col)
+    size = _size(values)
+    n = size.n
     if n == 0:
         return [None for _ in probs]
     plan = []
@@ -192,7 +216,7 @@ def interpolated_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> l
         r1, r2 = f + 1, min(f + 2, n)
         ranks.update((r1, r2))
         plan.append((r1, r2, frac))
-    vals = order_statistics(df, col, ranks)
+    vals = _order_statistics(values, ranks, size)
     return [vals[r1] + frac * (vals[r2] - vals[r1]) for r1, r2, frac in plan]
 
 
