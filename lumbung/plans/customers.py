@@ -28,6 +28,7 @@ from lumbung.operators.features import (
     text_tfidf_array,
 )
 from lumbung.functions.text import ml_tokens
+from lumbung.session import materialize
 from lumbung.sources.tables import read_table
 
 TABLE = "pelanggan"
@@ -195,7 +196,7 @@ def customer_feature_table(cleaned: DataFrame) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_feature_table(clean_customers(spark, data_dir))
+    return customer_feature_table(materialize(clean_customers(spark, data_dir)))
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

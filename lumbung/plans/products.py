@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lumbung.operators.cleaning import drop_duplicates, impute_mean, lower_case, null_profile, repair_sign
 from lumbung.operators.features import category_index_table, index_and_one_hot, scale_unit_variance
+from lumbung.session import materialize
 from lumbung.sources.tables import read_table
 
 TABLE = "produk"
@@ -41,7 +42,7 @@ def product_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_product_rows(raw: DataFrame) -> DataFrame:
     """The product preparation pipeline over a product DataFrame."""
     filled = impute_mean(raw, ["terjual", "rating"])
-    cleaned = lower_case(repair_sign(drop_duplicates(filled), ["rating"]), ["status_stok"])
+    cleaned = materialize(lower_case(repair_sign(drop_duplicates(filled), ["rating"]), ["status_stok"]))
     scaled = scale_unit_variance(cleaned, ["harga", "rating", "terjual"], "_s")
     month = F.month(F.try_to_date(F.col("tgl_rilis"), "yyyy-MM-dd"))
     dated = scaled.withColumn("bulan_rilis", month)

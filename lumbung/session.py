@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +34,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register ``spark.checkpoint.dir`` with the context so ``checkpoint()`` works."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where one cleaned table feeds several jobs (statistics, category
+    tables, the final projection): the cleaning shuffle runs once and the
+    lineage is cut, so a lost executor re-reads the copy instead of
+    recomputing the pipeline.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
