@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumbung.operators.columns import encode_json, multiply_columns
+
 SALES_TOPIC = "store-transactions"
 SALE_SCHEMA = "transaction_id INT, product STRING, price INT, quantity INT, timestamp STRING"
 SALE_FIELDS = ["transaction_id", "product", "price", "quantity", "timestamp"]
@@ -41,12 +43,12 @@ def decode_sales(messages: DataFrame, keep: list[str] | None = None) -> DataFram
 
 def encode_sale() -> Column:
     """UTF-8 JSON bytes of the five sale fields; null fields are written as JSON null."""
-    return F.encode(F.to_json(F.struct(*SALE_FIELDS), {"ignoreNullFields": "false"}), "UTF-8")
+    return encode_json(SALE_FIELDS)
 
 
 def revenue(price: Column, quantity: Column) -> Column:
     """``price * quantity`` as an exact 64-bit integer; null when either is null."""
-    return price.cast("bigint") * quantity.cast("bigint")
+    return multiply_columns(price, quantity)
 
 
 def event_instant(text: Column) -> Column:

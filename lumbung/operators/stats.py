@@ -95,6 +95,21 @@ def quantile_approx(spark: SparkSession, df: DataFrame, col: str, prob: float, r
     return spark.createDataFrame([(value,)], f"{out} double")
 
 
+def summary_percentiles(
+    spark: SparkSession, df: DataFrame, cols: Sequence[str], percents: Sequence[int] = (50,), rank_error: float = 1e-4
+) -> DataFrame:
+    """A summary table of percentiles: one row per percent (``"50%"``), one double column per input column.
+
+    Each value is a data value within ``rank_error * n`` ranks of its target.
+    """
+    rows = []
+    for p in percents:
+        values = [quantile_approx(spark, df, c, p / 100.0, rank_error, "v").first().v for c in cols]
+        rows.append((f"{p}%", *values))
+    schema = "summary string, " + ", ".join(f"`{c}` double" for c in cols)
+    return spark.createDataFrame(rows, schema)
+
+
 def grouped_quantile_approx(
     df: DataFrame, keys: Sequence[str], col: str, prob: float, rank_error: float, out: str
 ) -> DataFrame:

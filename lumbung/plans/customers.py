@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumbung.operators.aggregate import group_count_avg, group_extremes
 from lumbung.operators.cleaning import (
     dedup_keep_lowest,
     drop_duplicates,
@@ -20,6 +21,7 @@ from lumbung.operators.cleaning import (
     recode_values,
     repair_sign,
 )
+from lumbung.operators.columns import date_parts, multiply_columns
 from lumbung.operators.features import (
     bucket_index,
     index_and_one_hot,
@@ -116,19 +118,13 @@ def customer_dedup_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and mean salary per city after cleaning."""
     cleaned = clean_customers(spark, data_dir)
-    return cleaned.groupBy("kota").agg(
-        F.count("id_pelanggan").alias("jumlah_pelanggan"),
-        F.avg("gaji").alias("rata_rata_gaji"),
-    )
+    return group_count_avg(cleaned, ["kota"], "id_pelanggan", "gaji", "jumlah_pelanggan", "rata_rata_gaji")
 
 
 def customer_gender_city_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest salary and lowest age per gender and city after cleaning."""
     cleaned = clean_customers(spark, data_dir)
-    return cleaned.groupBy("jenis_kelamin", "kota").agg(
-        F.max("gaji").alias("gaji_maksimum"),
-        F.min("usia").alias("usia_minimum"),
-    )
+    return group_extremes(cleaned, ["jenis_kelamin", "kota"], "gaji", "usia", "gaji_maksimum", "usia_minimum")
 
 
 def customer_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,19 +161,15 @@ def customer_age_salary_interaction(spark: SparkSession, data_dir: str) -> DataF
         "id_pelanggan",
         "usia",
         "gaji",
-        (F.col("usia").cast("bigint") * F.col("gaji").cast("bigint")).alias("usia_x_gaji"),
+        multiply_columns(F.col("usia"), F.col("gaji")).alias("usia_x_gaji"),
     )
 
 
 def customer_feature_table(cleaned: DataFrame) -> DataFrame:
     """Registration date parts, gender and city encodings and review TF-IDF."""
-    reg = F.try_to_date(F.col("tgl_registrasi"), "yyyy-MM-dd")
+    parts = date_parts(F.try_to_date(F.col("tgl_registrasi"), "yyyy-MM-dd"))
     feats = cleaned.withColumns(
-        {
-            "tahun_reg": F.year(reg),
-            "bulan_reg": F.month(reg),
-            "hari_dalam_minggu": F.dayofweek(reg),
-        }
+        {"tahun_reg": parts["year"], "bulan_reg": parts["month"], "hari_dalam_minggu": parts["weekday"]}
     )
     feats = index_and_one_hot(feats, "jenis_kelamin", "jk_index", "jk_ohe")
     feats = index_and_one_hot(feats, "kota", "kota_index", "kota_ohe")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.operators import stats
+from lumbung.operators.aggregate import group_mean
 from lumbung.sources.tables import read_table
 
 TABLE = "gems"
@@ -44,8 +45,7 @@ def gem_depth_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gem_price_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per color in ascending color order."""
-    gems = read_gems(spark, data_dir)
-    return gems.groupBy("color").agg(F.avg(F.col("price").cast("double")).alias("avg_price")).orderBy("color")
+    return group_mean(read_gems(spark, data_dir), "color", "price", "avg_price")
 
 
 def gem_color_mode(spark: SparkSession, data_dir: str) -> DataFrame:

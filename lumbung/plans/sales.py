@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.functions.sales import SALES_TOPIC, decode_sales, encode_sale, revenue, wall_clock_time
+from lumbung.operators.columns import date_parts
 from lumbung.operators.stats import grouped_quantile_approx
 from lumbung.sources.tables import read_table
 
@@ -45,13 +46,9 @@ def transaction_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_parts(sales: DataFrame) -> DataFrame:
     """Strict wall-clock event time and its year, month and weekday (Sunday is 1)."""
     t = wall_clock_time(F.col("timestamp"))
+    parts = date_parts(t)
     return sales.select(
-        "partition",
-        "offset",
-        t.alias("event_time"),
-        F.year(t).alias("year"),
-        F.month(t).alias("month"),
-        F.dayofweek(t).alias("weekday"),
+        "partition", "offset", t.alias("event_time"), *[parts[p].alias(p) for p in ("year", "month", "weekday")]
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumbung.operators.columns import flatten_struct
 from lumbung.operators.keyed import latest_by_key
 from lumbung.sources import documents
 from lumbung.sources.tables import read_table
@@ -51,14 +52,9 @@ def student_lookup_by_nim(spark: SparkSession, data_dir: str, nim: str | None =
 
 
 def flatten_contacts(docs: DataFrame) -> DataFrame:
-    return docs.select(
-        "_id",
-        "nim",
-        "nama",
-        F.col("biodata.alamat").alias("alamat"),
-        F.col("biodata.kontak.email").alias("email"),
-        F.col("biodata.kontak.telepon").alias("telepon"),
-    )
+    """Lift address and contact fields to top-level columns (absent levels give null)."""
+    profile = flatten_struct(docs.select("_id", "nim", "nama", "biodata"), "biodata")
+    return flatten_struct(profile, "kontak").select("_id", "nim", "nama", "alamat", "email", "telepon")
 
 
 def student_contact_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

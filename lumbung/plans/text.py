@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lumbung.functions.text import ml_tokens, space_tokens, whitespace_words
 from lumbung.operators.features import hashed_term_counts, idf_weights
 from lumbung.sources.files import binary_lines, write_tab_lines
-from lumbung.sources.tables import read_table
+from lumbung.sources.tables import read_table, scan_text
 
 HASH_BUCKETS = 20
 TOP_WORDS = 10
@@ -118,8 +118,7 @@ def reduce_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_word_count(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Job: count the words of every text file under ``input_dir``; write word TAB count lines."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(input_dir)
-    write_tab_lines(count_words(lines), ["word", "count"], output_dir)
+    write_tab_lines(count_words(scan_text(spark, input_dir)), ["word", "count"], output_dir)
 
 
 def run_reduce_pair_counts(spark: SparkSession, data_dir: str, output_dir: str) -> None:

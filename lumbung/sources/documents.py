@@ -28,6 +28,18 @@ def parse_documents(df: DataFrame, schema: str, body_col: str = "body") -> DataF
     return docs.select(F.from_json(F.col(body_col), schema).alias("doc")).select("doc.*")
 
 
+def read_documents(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read JSON-lines document files; fields vary per document.
+
+    With ``schema`` the documents are parsed with it; without, Spark infers
+    one merged schema in a distributed pass (absent fields become null).
+    """
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
 def rejected_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Bodies that are not documents, set aside for inspection."""
     return df.where(~is_json_object(F.col(body_col)) | F.col(body_col).isNull())
