@@ -55,6 +55,36 @@ def word_count_top10(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) ->
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
+def compare_word_counts(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """Per token, its count under each of the three word-count methods.
+
+    ``mapreduce``: lower-cased words split at runs of white space;
+    ``rdd``: lower-cased pieces split at single spaces, empty pieces kept;
+    ``dataframe``: case-kept pieces split at single spaces, empty pieces dropped.
+    All three token lists come from one pass over the lines and are counted
+    in one grouped aggregate (one shuffle); a method that never yields a
+    token counts 0 for it.
+    """
+    text = F.col(text_col)
+
+    def tagged(tokens, method: int):
+        return F.transform(tokens, lambda w: F.struct(w.alias("word"), F.lit(method).alias("method")))
+
+    every = F.concat(
+        tagged(whitespace_words(F.lower(text)), 0),
+        tagged(space_tokens(F.lower(text)), 1),
+        tagged(F.filter(space_tokens(text), lambda w: w != F.lit("")), 2),
+    )
+    tokens = lines.select(F.inline(every))
+    return tokens.groupBy("word").agg(
+        *[F.count_if(F.col("method") == i).alias(name) for i, name in enumerate(("mapreduce", "rdd", "dataframe"))]
+    )
+
+
+def word_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_word_counts(read_lines(spark, data_dir))
+
+
 def text_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per white-space separated piece of each line, with its position."""
     lines = read_lines(spark, data_dir)
@@ -147,6 +177,16 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, w
 FROM c ORDER BY count DESC, word LIMIT 10
 """
 
+WORD_COUNTS_BY_METHOD_SQL = f"""
+WITH t AS (
+  SELECT unnest(string_split_regex(lower(value), '{_WS}')) AS word, 0 AS m FROM text_lines
+  UNION ALL SELECT unnest(string_split(lower(value), ' ')), 1 FROM text_lines
+  UNION ALL SELECT unnest(string_split(value, ' ')), 2 FROM text_lines)
+SELECT word, count(*) FILTER (WHERE m = 0) AS mapreduce, count(*) FILTER (WHERE m = 1) AS rdd,
+       count(*) FILTER (WHERE m = 2) AS dataframe
+FROM t WHERE m = 1 OR word <> '' GROUP BY word
+"""
+
 TOKEN_POSITIONS_SQL = f"""
 WITH l AS (SELECT file_name, line_no,
                   list_filter(string_split_regex(value, '{_WS}'), lambda x: x <> '') AS t FROM text_lines),

@@ -42,6 +42,7 @@ CHECKS = [
     (text.word_count_top10, text.TOP_TEN_CASED_WORDS_SQL),
     (text.text_token_rows, text.TOKEN_POSITIONS_SQL),
     (text.reduce_pair_counts, text.PAIR_COUNT_SUMS_SQL),
+    (text.word_count_comparison, text.WORD_COUNTS_BY_METHOD_SQL),
     (sales.transaction_decode, sales.DECODED_SALES_SQL),
     (sales.transaction_revenue, sales.SALE_REVENUE_SQL),
     (sales.transaction_time_parts, sales.SALE_TIME_PARTS_SQL),
