@@ -44,7 +44,7 @@ def linear_fit(df: DataFrame, features: Sequence[str], label: str) -> PipelineMo
 def logistic_fit(df: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """Unpenalised binary logistic regression by maximum likelihood (L-BFGS, tight tolerance)."""
     lr = LogisticRegression(
-        featuresCol=FEATURES, labelCol=label, regParam=0.0, maxIter=500, tol=1e-10, family="binomial"
+        featuresCol=FEATURES, labelCol=label, regParam=0.0, maxIter=200, tol=1e-10, family="binomial"
     )
     data = complete_rows(df, [*features, label]).withColumn(label, F.col(label).cast("double"))
     return Pipeline(stages=[_assembler(features), lr]).fit(data)
