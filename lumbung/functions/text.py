@@ -13,7 +13,7 @@ tokens, so each is spelled out here as a JVM-side column expression:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Java regular expressions.
@@ -47,3 +47,8 @@ def ml_tokens(text: Column) -> Column:
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, ASCII_WHITESPACE, -1))
     )
+
+
+def explode_tokens(df: DataFrame, tokens: Column, out: str = "word") -> DataFrame:
+    """One row per token of the array expression ``tokens``; other columns are dropped."""
+    return df.select(F.explode(tokens).alias(out))

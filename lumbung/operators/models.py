@@ -30,8 +30,13 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def _assembler(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol=FEATURES)
+def _assembler(features: Sequence[str], out: str = FEATURES) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol=out)
+
+
+def assemble_features(df: DataFrame, cols: Sequence[str], out: str = FEATURES) -> DataFrame:
+    """Pack numeric columns, in order, into one vector column (a null input raises)."""
+    return _assembler(cols, out).transform(df)
 
 
 def linear_fit(df: DataFrame, features: Sequence[str], label: str) -> PipelineModel:

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumbung.functions.text import ml_tokens, space_tokens, whitespace_words
+from lumbung.functions.text import explode_tokens, ml_tokens, space_tokens, whitespace_words
 from lumbung.operators.features import hashed_term_counts, idf_weights
 from lumbung.sources.files import binary_lines, write_tab_lines
 from lumbung.sources.tables import read_table, scan_text
@@ -30,7 +30,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_words(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Lower-cased words split at runs of Unicode white space, counted over all lines."""
-    words = lines.select(F.explode(whitespace_words(F.lower(F.col(text_col)))).alias("word"))
+    words = explode_tokens(lines, whitespace_words(F.lower(F.col(text_col))))
     return words.groupBy("word").agg(F.count("*").alias("count"))
 
 
@@ -41,14 +41,14 @@ def word_count_mapreduce(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_rdd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased tokens split at single spaces, empty tokens counted as ''."""
     lines = read_lines(spark, data_dir)
-    tokens = lines.select(F.explode(space_tokens(F.lower("value"))).alias("word"))
+    tokens = explode_tokens(lines, space_tokens(F.lower("value")))
     return tokens.groupBy("word").agg(F.count("*").alias("count"))
 
 
 def word_count_top10(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -> DataFrame:
     """The k most frequent case-sensitive space-separated words, ties by binary order."""
     lines = read_lines(spark, data_dir)
-    tokens = lines.select(F.explode(space_tokens(F.col("value"))).alias("word")).where(F.col("word") != "")
+    tokens = explode_tokens(lines, space_tokens(F.col("value"))).where(F.col("word") != "")
     counts = tokens.groupBy("word").agg(F.count("*").alias("count"))
     top = counts.orderBy(F.desc("count"), F.asc("word")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("word")))

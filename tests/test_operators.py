@@ -59,3 +59,17 @@ def test_summary_percentiles(spark):
     df = spark.createDataFrame([(float(i), float(-i)) for i in range(1, 101)], "a double, b double")
     row = stats.summary_percentiles(spark, df, ["a", "b"], [50]).first()
     assert row.summary == "50%" and row.a == 50.0 and row.b == pytest.approx(-51.0, abs=1.0)
+
+
+def test_assemble_features_keeps_order(spark):
+    from lumbung.operators.models import assemble_features
+
+    df = spark.createDataFrame([(1, 2.5)], "a int, b double")
+    assert list(assemble_features(df, ["b", "a"], "f").first().f) == [2.5, 1.0]
+
+
+def test_explode_tokens(spark):
+    from lumbung.functions.text import explode_tokens, space_tokens
+
+    df = spark.createDataFrame([("a  b",)], "t string")
+    assert [r.word for r in explode_tokens(df, space_tokens(F.col("t"))).collect()] == ["a", "", "b"]
