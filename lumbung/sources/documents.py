@@ -48,7 +48,8 @@ def rejected_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
 def field_profile(df: DataFrame, body_col: str = "body", max_depth: int = MAX_PROFILE_DEPTH) -> DataFrame:
     """For each dotted field path, the number of documents holding a non-null value there.
 
-    Bodies are parsed once into VARIANT values.  Each round expands the
+    Bodies are parsed once into VARIANT values.  One aggregate pass merges
+    their schemas to bound the nesting depth; each round then expands the
     object-valued rows into their members (one generator per level inside a
     single stage), and a grouped count over the paths finishes the job.
     Objects count at their own path as well as through their members.
@@ -57,8 +58,9 @@ def field_profile(df: DataFrame, body_col: str = "body", max_depth: int = MAX_PR
     docs = df.select(value.alias("value")).where(
         F.col("value").isNotNull() & F.schema_of_variant("value").startswith("OBJECT")
     )
+    depth = min(max_depth, _nesting_depth(docs.agg(F.schema_of_variant_agg("value")).first()[0]))
     rows = docs.select(F.lit("").alias("field"), "value", F.lit(False).alias("done"))
-    for _ in range(max_depth):
+    for _ in range(depth):
         members = F.try_variant_get(F.col("value"), "$", "map<string,variant>")
         children = F.transform(
             F.coalesce(F.map_entries(members), F.array().cast("array<struct<key:string,value:variant>>")),
@@ -78,6 +80,18 @@ def field_profile(df: DataFrame, body_col: str = "body", max_depth: int = MAX_PR
     return present.groupBy("field").agg(F.count("*").alias("documents"))
 
 
+def _nesting_depth(schema: str | None) -> int:
+    """Deepest bracket nesting in a merged variant schema: an upper bound on object depth."""
+    depth = best = 0
+    for ch in schema or "":
+        if ch == "<":
+            depth += 1
+            best = max(best, depth)
+        elif ch == ">":
+            depth -= 1
+    return best
+
+
 def write_clustered(df: DataFrame, path: str, key: str, partitions: int | None = None) -> None:
     """Store ``df`` range-partitioned and sorted by ``key`` (fails if ``path`` exists).
 
