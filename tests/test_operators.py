@@ -73,3 +73,18 @@ def test_explode_tokens(spark):
 
     df = spark.createDataFrame([("a  b",)], "t string")
     assert [r.word for r in explode_tokens(df, space_tokens(F.col("t"))).collect()] == ["a", "", "b"]
+
+
+def test_kafka_source_options():
+    from lumbung.sources.topic import kafka_source_options
+
+    opts = kafka_source_options("kafka://b1:9092,b2:9092", "store-transactions", "latest", 500)
+    assert opts == {
+        "kafka.bootstrap.servers": "b1:9092,b2:9092",
+        "subscribe": "store-transactions",
+        "startingOffsets": "latest",
+        "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": "500",
+    }
+    with pytest.raises(ValueError):
+        kafka_source_options("kafka://b:1", "t", "middle")
