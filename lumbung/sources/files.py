@@ -131,14 +131,25 @@ def read_quoted_csv(spark: SparkSession, folder: str, schema: str = CSV_SCHEMA,
     """Read every CSV file below ``folder`` with a header and RFC 4180 quoting.
 
     ``multiLine`` lets quoted fields hold line breaks (each file is then read
-    by one task, files in parallel).  A field that does not fit its declared
-    type becomes null on its own; the row is kept.  ``file_path`` names the
-    source file.
+    by one task, files in parallel).  An empty unquoted field is null and an
+    empty quoted field (``""``) is the empty string: the null marker is set
+    to a NUL character, which does not occur in text.  A field that does not
+    fit its declared type becomes null on its own; the row is kept.
+    ``file_path`` names the source file.
     """
     return (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .csv(folder, schema=schema, header=True, multiLine=True, escape='"', mode="PERMISSIVE")
+        .csv(
+            folder,
+            schema=schema,
+            header=True,
+            multiLine=True,
+            escape='"',
+            mode="PERMISSIVE",
+            nullValue="\u0000",
+            emptyValue="",
+        )
         .withColumn("file_path", F.col("_metadata.file_path"))
     )
 

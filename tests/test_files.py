@@ -57,14 +57,15 @@ def test_made_up_csv_quirks(spark, scratch):
     # break, empty quoted and unquoted text, a bad id and a repeated record.
     content = (
         "﻿id,text\r\n1,\"a, b\"\r\n2,\"say \"\"hi\"\"\"\r\n3,\"two\nlines\"\r\nx4,bad id\r\n5,\r\n1,\"a, b\"\r\n"
+        "6,\"\"\r\n"
     ).encode("utf-8")
     files = spark.createDataFrame([("/in/dataset/made-up.csv", bytearray(content))], "path string, content binary")
     got = ingest.land_and_read_csv(spark, files, os.path.join(scratch, "land")).collect()
-    assert sorted((r.id if r.id is not None else -1, r.text or "") for r in got) == sorted(
-        [(1, "a, b"), (2, 'say "hi"'), (3, "two\nlines"), (-1, "bad id"), (5, ""), (1, "a, b")]
+    assert Counter((r.id, r.text) for r in got) == Counter(
+        [(1, "a, b"), (2, 'say "hi"'), (3, "two\nlines"), (None, "bad id"), (5, None), (1, "a, b"), (6, "")]
     )
     manifest = file_manifest(files).first()
-    assert manifest.records == 6 and manifest.size_bytes == len(content)
+    assert manifest.records == 7 and manifest.size_bytes == len(content)
 
 
 def test_manifest_matches_python(spark, odd):
