@@ -89,7 +89,8 @@ def file_manifest(files: DataFrame, csv_marker: str = "/dataset/") -> DataFrame:
     )
 
 
-def _filesystem(target: str):
+def filesystem_for(target: str):
+    """A pyarrow file system and path for a local path or a URI (file, hdfs, s3 and others)."""
     from pyarrow import fs
 
     if target.startswith("file:"):
@@ -109,7 +110,7 @@ def land_files(files: DataFrame, target: str, path_col: str = "path", content_co
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(target)
+        filesystem, root = filesystem_for(target)
         for pdf in batches:
             landed, sizes = [], []
             for rel, data in zip(pdf[path_col], pdf[content_col]):

@@ -9,7 +9,11 @@ output instead of adding to it.
   it, so readers always see one complete version.
 * ``ChangelogUpserter`` (update mode): each batch holds only the keys that
   changed; batches accumulate as a changelog and ``read_upserted`` resolves
-  the latest row per key with one grouped aggregate (merge on read).
+  the latest row per key with one grouped aggregate (merge on read).  Every
+  ``compact_every`` batches the resolved table is written as a snapshot;
+  readers start from the newest complete snapshot and read only the batch
+  folders after it (partition pruning on the batch id), so reads do not
+  grow with the age of the stream.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lumbung.operators.keyed import latest_by_key
@@ -59,28 +64,75 @@ class TablePublisher:
 
 
 class ChangelogUpserter:
-    """``foreachBatch`` function that appends each batch of changed keys under its batch id."""
+    """``foreachBatch`` function that appends each batch of changed keys under its batch id.
 
-    def __init__(self, folder: str):
+    With ``keys`` and ``schema``, every ``compact_every`` batches it also
+    writes the resolved table as a snapshot (see :func:`read_upserted`).
+    """
+
+    def __init__(self, folder: str, keys: Sequence[str] | None = None, schema: str | None = None,
+                 compact_every: int = 100):
         self.folder = folder.rstrip("/")
+        self.keys = list(keys) if keys else None
+        self.schema = schema
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.folder}/{BATCH_COLUMN}={batch_id}")
+        if self.keys and batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = batch.sparkSession
+            resolved = _resolved_log(spark, self.folder, self.keys, self.schema)
+            resolved.write.mode("overwrite").parquet(f"{self.folder}/{SNAPSHOTS}/upto={batch_id}")
+
+
+SNAPSHOTS = "_snapshots"
+
+
+def _latest_snapshot(folder: str) -> int | None:
+    """Batch id covered by the newest snapshot that finished writing (has ``_SUCCESS``)."""
+    from pyarrow import fs
+
+    from lumbung.sources.files import filesystem_for
+
+    filesystem, root = filesystem_for(f"{folder}/{SNAPSHOTS}")
+    try:
+        entries = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    except (OSError, ValueError):
+        return None
+    done = []
+    for entry in entries:
+        name = entry.base_name
+        if entry.type == fs.FileType.Directory and name.startswith("upto="):
+            marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
+            if marker.type == fs.FileType.File:
+                done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
+def _resolved_log(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Latest row per key, with the batch id it came from."""
+    full = f"{schema}, {BATCH_COLUMN} BIGINT"
+    log = spark.read.schema(full).parquet(folder)
+    upto = _latest_snapshot(folder)
+    if upto is not None:
+        snapshot = spark.read.schema(full).parquet(f"{folder}/{SNAPSHOTS}/upto={upto}")
+        log = snapshot.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(upto)))
+    return latest_by_key(log, keys, [BATCH_COLUMN])
 
 
 def read_upserted(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The keyed table behind a changelog: for each key, its row from the latest batch.
 
-    While no batch has been written yet the table is empty.
+    Reads the newest complete snapshot and the batches after it.  While no
+    batch has been written yet the table is empty.
     """
     try:
-        log = spark.read.schema(f"{schema}, {BATCH_COLUMN} BIGINT").parquet(folder)
-        log.schema  # resolves the path now
+        spark.read.schema(f"{schema}, {BATCH_COLUMN} BIGINT").parquet(folder).schema
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    return latest_by_key(log, keys, [BATCH_COLUMN]).drop(BATCH_COLUMN)
+    return _resolved_log(spark, folder, keys, schema).drop(BATCH_COLUMN)
 
 
 def read_table_or_empty(spark: SparkSession, name: str, schema: str) -> DataFrame:
