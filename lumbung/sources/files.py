@@ -128,11 +128,14 @@ def land_files(files: DataFrame, target: str, path_col: str = "path", content_co
     return files.select(path_col, content_col).mapInPandas(write, "path string, landed string, size_bytes bigint")
 
 
-def read_quoted_csv(spark: SparkSession, folder: str, schema: str = CSV_SCHEMA, glob: str = "*.csv") -> DataFrame:
+def read_quoted_csv(
+    spark: SparkSession, folder: str, schema: str = CSV_SCHEMA, glob: str = "*.csv", multi_line: bool = True
+) -> DataFrame:
     """Read every CSV file below ``folder`` with a header and RFC 4180 quoting.
 
-    ``multiLine`` lets quoted fields hold line breaks (each file is then read
-    by one task, files in parallel).  An empty unquoted field is null and an
+    ``multi_line`` lets quoted fields hold line breaks; each file is then read
+    by one task (files in parallel).  Without it Spark splits large files
+    across tasks, which is only right when no quoted field spans lines.  An empty unquoted field is null and an
     empty quoted field (``""``) is the empty string: the null marker is set
     to a NUL character, which does not occur in text.  A field that does not
     fit its declared type becomes null on its own; the row is kept.
@@ -145,7 +148,7 @@ def read_quoted_csv(spark: SparkSession, folder: str, schema: str = CSV_SCHEMA,
             folder,
             schema=schema,
             header=True,
-            multiLine=True,
+            multiLine=multi_line,
             escape='"',
             mode="PERMISSIVE",
             nullValue="\u0000",
