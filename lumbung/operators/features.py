@@ -168,11 +168,13 @@ def idf_weights(df: DataFrame, tf_col: str, num_features: int) -> list[float]:
     aggregate over the non-zero buckets (partial per task); only
     ``num_features`` numbers reach the driver, as in a fitted IDF model.
     """
-    counts = df.select(vector_to_array(F.col(tf_col)).alias("tf"))
-    n = counts.count()
-    present = counts.select(F.posexplode("tf").alias("b", "w")).where(F.col("w") > 0)
-    freq = {r.b: r.c for r in present.groupBy("b").agg(F.count("*").alias("c")).collect()}
-    return [math.log((n + 1) / (freq.get(b, 0) + 1)) for b in range(num_features)]
+    # Position 0 carries a 1 for every row, so one grouped count yields N
+    # (position 0) and every df_b (position b + 1) in a single pass.
+    marked = F.concat(F.array(F.lit(1.0)), vector_to_array(F.col(tf_col)))
+    present = df.select(F.posexplode(marked).alias("p", "w")).where(F.col("w") > 0)
+    freq = {r.p: r.c for r in present.groupBy("p").agg(F.count("*").alias("c")).collect()}
+    n = freq.get(0, 0)
+    return [math.log((n + 1) / (freq.get(b + 1, 0) + 1)) for b in range(num_features)]
 
 
 def weighted_array(tf_col: str, weights: list[float]) -> Column:
