@@ -1,4 +1,4 @@
-"""Customer cleaning on the ten-row course example, with values worked out by hand."""
+"""Customer cleaning on a ten-row example with planted defects, with values worked out by hand."""
 
 from __future__ import annotations
 
