@@ -267,33 +267,34 @@ def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 30) -> D
     edges themselves, so a value equal to an edge lands above it.
     """
     values = _values(df, col)
-    rng = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
-    lo, hi = rng["lo"], rng["hi"]
+    rng = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    if rng.lo is None:
+        return spark.createDataFrame([], "bin int, low double, high double, rows bigint")
+    lo, hi = F.lit(rng.lo), F.lit(rng.hi)
+    nbins = 1 if rng.lo == rng.hi else bins
     width = (hi - lo) / F.lit(float(bins))
     v = F.col("v")
-    guess = F.least(F.floor((v - lo) / width).cast("int"), F.lit(bins - 1))
 
     def edge(i: Column) -> Column:
         return lo + i.cast("double") * width
 
+    guess = F.least(F.floor((v - lo) / width).cast("int"), F.lit(bins - 1))
     refined = (
-        F.when(hi == lo, F.lit(0))
-        .when(v < edge(guess), guess - 1)
+        F.when(v < edge(guess), guess - 1)
         .when((guess < F.lit(bins - 1)) & (v >= edge(guess + 1)), guess + 1)
         .otherwise(guess)
     )
-    counts = values.select(refined.alias("bin")).groupBy("bin").agg(F.count("*").alias("rows"))
-    nbins = F.when(hi == lo, F.lit(1)).otherwise(F.lit(bins))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).where(lo.isNotNull() & (F.col("bin") < nbins))
+    assign = F.lit(0) if nbins == 1 else refined
+    counts = values.select(assign.alias("bin")).groupBy("bin").agg(F.count("*").alias("rows"))
+    grid = spark.range(nbins).select(F.col("id").cast("int").alias("bin"))
     last = F.col("bin") == nbins - 1
-    return (
-        grid.join(counts, "bin", "left")
-        .select(
-            "bin",
-            F.when(hi == lo, lo).otherwise(edge(F.col("bin"))).alias("low"),
-            F.when(last, hi).otherwise(edge(F.col("bin") + 1)).alias("high"),
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        )
+    low = lo if nbins == 1 else edge(F.col("bin"))
+    high = F.when(last, hi).otherwise(edge(F.col("bin") + 1))
+    return grid.join(counts, "bin", "left").select(
+        "bin",
+        low.alias("low"),
+        high.alias("high"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
 
 
@@ -308,13 +309,21 @@ def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """
     values = _values(df, col)
     stats = values.agg(
-        F.struct(
-            F.count("*").alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi")
-        )
-    ).scalar()
-    n, sd, lo, hi = (stats[c] for c in ("n", "sd", "lo", "hi"))
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
+        F.count("*").alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi")
+    ).first()
+    if stats.n == 0:
+        return values.sparkSession.createDataFrame([], "point int, x double, density double")
+    n, lo, hi = F.lit(float(stats.n)), F.lit(stats.lo), F.lit(stats.hi)
     step = (hi - lo) / F.lit(float(points - 1))
+    if not stats.sd:
+        # Zero or undefined spread: no bandwidth, so no density.
+        grid_rows = values.sparkSession.range(points).select(F.col("id").cast("int").alias("point"))
+        return grid_rows.select(
+            "point",
+            (lo + F.col("point").cast("double") * step).alias("x"),
+            F.lit(None).cast("double").alias("density"),
+        )
+    h = F.lit(stats.sd * stats.n ** -0.2)
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     weights = values.groupBy("v").agg(F.count("*").alias("c"))
     spread = weights.select("v", "c", F.posexplode(grid).alias("point", "_"))
@@ -322,11 +331,11 @@ def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     z = (x - F.col("v")) / h
     contrib = F.col("c") * F.exp(F.lit(-0.5) * z * z)
     summed = spread.groupBy("point").agg(F.sum(contrib).alias("s"))
-    norm = n.cast("double") * h * F.lit(math.sqrt(2 * math.pi))
+    norm = n * h * F.lit(math.sqrt(2 * math.pi))
     return summed.select(
         F.col("point").cast("int").alias("point"),
         (lo + F.col("point").cast("double") * step).alias("x"),
-        F.when((h > 0), F.col("s") / norm).alias("density"),
+        (F.col("s") / norm).alias("density"),
     )
 
 

@@ -123,3 +123,9 @@ def test_describe_handles_all_null_column(spark):
     rows = {r.column: r for r in stats.describe_columns(df, ["a", "b"]).collect()}
     assert rows["a"]["count"] == 0 and rows["a"].mean is None
     assert rows["b"]["count"] == 2 and rows["b"].stddev == pytest.approx(math.sqrt(0.5))
+
+
+def test_density_of_constant_column_is_null(spark):
+    df = spark.createDataFrame([(4.0,), (4.0,)], "v double")
+    rows = stats.kernel_density(df, "v", 5).collect()
+    assert len(rows) == 5 and all(r.density is None and r.x == 4.0 for r in rows)
