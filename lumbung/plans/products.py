@@ -55,6 +55,20 @@ def prepare_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_product_rows(read_products(spark, data_dir))
 
 
+def summarize_products(prepared: DataFrame) -> DataFrame:
+    """Products, units sold and mean rating per category and stock status (nulls form groups)."""
+    return prepared.groupBy("kategori", "status_stok").agg(
+        F.count("*").alias("products"),
+        F.sum("terjual").alias("units_sold"),
+        F.avg(F.col("rating").cast("double")).alias("mean_rating"),
+    )
+
+
+def product_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the prepared products per category and normalized stock status."""
+    return summarize_products(prepare_products(spark, data_dir))
+
+
 def run_prepare_products(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Job: prepare the product records and write the table."""
     prepare_products(spark, data_dir).write.mode("errorifexists").parquet(output_dir)
@@ -71,6 +85,22 @@ SELECT kategori, count(*) AS rows,
 FROM produk WHERE kategori IS NOT NULL GROUP BY kategori
 """
 
+PREPARED_ROWS_CTE = """
+WITH means AS (SELECT CAST(trunc(avg(terjual)) AS BIGINT) AS t, CAST(avg(rating) AS FLOAT) AS r FROM produk),
+filled AS (
+  SELECT id_produk, nama_produk, kategori, harga, coalesce(rating, (SELECT r FROM means)) AS rating,
+         coalesce(terjual, (SELECT t FROM means)) AS terjual, tgl_rilis, status_stok FROM produk),
+d AS (SELECT DISTINCT * FROM filled),
+c AS (SELECT id_produk, nama_produk, kategori, harga, abs(rating) AS rating, terjual, tgl_rilis,
+             lower(status_stok) AS status_stok FROM d)
+"""
+
+CATEGORY_STATUS_SUMMARY_SQL = PREPARED_ROWS_CTE + """
+SELECT kategori, status_stok, count(*) AS products, sum(terjual) AS units_sold,
+       avg(CAST(rating AS DOUBLE)) AS mean_rating
+FROM c GROUP BY kategori, status_stok
+"""
+
 PREPARED_PRODUCTS_SQL = """
 WITH means AS (SELECT CAST(trunc(avg(terjual)) AS BIGINT) AS t, CAST(avg(rating) AS FLOAT) AS r FROM produk),
 filled AS (

@@ -25,6 +25,7 @@ CHECKS = [
     (products.prepare_products, products.PREPARED_PRODUCTS_SQL),
     (products.product_null_profile, products.PRODUCT_NULL_COUNTS_SQL),
     (products.product_category_index, products.CATEGORY_FREQUENCY_INDEX_SQL),
+    (products.product_status_summary, products.CATEGORY_STATUS_SUMMARY_SQL),
     (gems.gem_describe, gems.GEM_COLUMN_SUMMARY_SQL),
     (gems.gem_price_moments, gems.PRICE_MOMENTS_SQL),
     (gems.gem_carat_stats, gems.CARAT_STATS_SQL),
