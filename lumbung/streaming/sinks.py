@@ -49,11 +49,19 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True, i
 
 
 class TablePublisher:
-    """``foreachBatch`` function that republishes a complete result as catalog table ``name``."""
+    """``foreachBatch`` function that republishes a complete result as catalog table ``name``.
 
-    def __init__(self, name: str, folder: str):
+    Each batch's result becomes a new version folder and the table is
+    re-pointed to it.  Versions this publisher wrote itself are removed once
+    ``keep`` newer ones exist, so a long-running stream does not accumulate
+    a folder per batch while readers of the previous version can finish.
+    """
+
+    def __init__(self, name: str, folder: str, keep: int = 2):
         self.name = name
         self.folder = folder.rstrip("/")
+        self.keep = max(keep, 2)
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = f"{self.folder}/{BATCH_COLUMN}={batch_id}"
@@ -64,6 +72,12 @@ class TablePublisher:
             spark.sql(f"REFRESH TABLE {self.name}")
         else:
             spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{version}'")
+        if version not in self.written:
+            self.written.append(version)
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            filesystem, path = filesystem_for(old)
+            filesystem.delete_dir(path)
 
 
 class ChangelogUpserter:
