@@ -84,7 +84,9 @@ class ChangelogUpserter:
     """``foreachBatch`` function that appends each batch of changed keys under its batch id.
 
     With ``keys`` and ``schema``, every ``compact_every`` batches it also
-    writes the resolved table as a snapshot (see :func:`read_upserted`).
+    writes the resolved table as a snapshot (see :func:`read_upserted`) and
+    removes the batch folders and snapshots it wrote itself that only an
+    older snapshot could still need.
     """
 
     def __init__(self, folder: str, keys: Sequence[str] | None = None, schema: str | None = None,
@@ -93,13 +95,35 @@ class ChangelogUpserter:
         self.keys = list(keys) if keys else None
         self.schema = schema
         self.compact_every = compact_every
+        self.batches: list[int] = []
+        self.snapshots: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.folder}/{BATCH_COLUMN}={batch_id}")
+        if batch_id not in self.batches:
+            self.batches.append(batch_id)
         if self.keys and batch_id > 0 and batch_id % self.compact_every == 0:
             spark = batch.sparkSession
             resolved = _resolved_log(spark, self.folder, self.keys, self.schema)
             resolved.write.mode("overwrite").parquet(f"{self.folder}/{SNAPSHOTS}/upto={batch_id}")
+            if batch_id not in self.snapshots:
+                self.snapshots.append(batch_id)
+            self._prune()
+
+    def _prune(self) -> None:
+        # Readers start from the newest or the previous snapshot; anything this
+        # sink wrote that only older snapshots could need is removed.
+        if len(self.snapshots) < 2:
+            return
+        previous = self.snapshots[-2]
+        for b in [b for b in self.batches if b <= previous]:
+            filesystem, path = filesystem_for(f"{self.folder}/{BATCH_COLUMN}={b}")
+            filesystem.delete_dir(path)
+            self.batches.remove(b)
+        for u in self.snapshots[:-2]:
+            filesystem, path = filesystem_for(f"{self.folder}/{SNAPSHOTS}/upto={u}")
+            filesystem.delete_dir(path)
+            self.snapshots.remove(u)
 
 
 SNAPSHOTS = "_snapshots"
