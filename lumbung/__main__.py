@@ -31,13 +31,13 @@ def _jobs():
             s, a.url, a.output, a.table or "employees", a.split_by, a.partitions
         ).count(),
         "sales-totals-stream": lambda s, a: sales.run_sales_totals_stream(
-            s, a.input, a.output, a.checkpoint, max_per_batch=a.max_per_batch
+            s, a.input, a.output, a.checkpoint, glob=a.glob, max_per_batch=a.max_per_batch
         ).count(),
         "sales-changed-totals": lambda s, a: sales.run_sales_changed_totals(
-            s, a.input, a.output, a.checkpoint, max_per_batch=a.max_per_batch
+            s, a.input, a.output, a.checkpoint, glob=a.glob, max_per_batch=a.max_per_batch
         ).count(),
         "sales-windowed-totals": lambda s, a: sales.run_sales_windowed_totals(
-            s, a.input, a.output, a.checkpoint, max_per_batch=a.max_per_batch
+            s, a.input, a.output, a.checkpoint, glob=a.glob, max_per_batch=a.max_per_batch
         ).count(),
         "log-sink": lambda s, a: lines.run_log_sink(s, a.input, a.output, a.checkpoint, a.max_per_batch or 1).count(),
         "word-count-stream": lambda s, a: lines.run_word_count_stream(
@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="output folder; must not exist for batch jobs")
     parser.add_argument("--checkpoint", help="checkpoint folder for streaming jobs")
     parser.add_argument("--max-per-batch", type=int, default=None, help="files or offsets per micro-batch")
+    parser.add_argument("--glob", help="file-name pattern selecting the topic files inside a topic folder")
     parser.add_argument("--url", help="JDBC URL for the employee import")
     parser.add_argument("--table", help="source table for the employee import")
     parser.add_argument("--split-by", help="numeric column splitting the import into ranges")

@@ -21,3 +21,10 @@ def test_reduce_pair_counts_job_writes_tab_lines(spark, odd, scratch):
     main(["reduce-pair-counts", "--input", odd, "--output", out])
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines and all(len(line.split("\t")) == 2 for line in lines)
+
+
+def test_changed_totals_stream_job(spark, odd, scratch):
+    out, ckpt = os.path.join(scratch, "changed"), os.path.join(scratch, "ckpt")
+    main(["sales-changed-totals", "--input", odd, "--glob", "txn_messages.parquet", "--output", out,
+          "--checkpoint", ckpt])
+    assert os.path.isdir(os.path.join(out, "batch_id=0"))
