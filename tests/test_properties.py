@@ -91,3 +91,59 @@ def test_encode_then_decode_is_identity(spark, data):
     want = sorted((tuple(d[f] for f in SALE_FIELDS) for d in data), key=repr)
     assert sorted(map(tuple, again.collect()), key=repr) == want
     assert again.where(F.col("product").isNull()).count() == sum(1 for d in data if d["product"] is None)
+
+
+csv_text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r')), max_size=12)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 99), csv_text), max_size=12), st.sampled_from(["\n", "\r\n"]),
+       st.booleans())
+def test_csv_record_count_matches_written_records(spark, records, line_end, final_break):
+    import csv
+    import io
+
+    from lumbung.sources.files import file_manifest
+
+    buf = io.StringIO(newline="")
+    writer = csv.writer(buf, lineterminator=line_end, quoting=csv.QUOTE_MINIMAL)
+    writer.writerow(["id", "text"])
+    writer.writerows(records)
+    content = buf.getvalue()
+    if not final_break and content.endswith(line_end):
+        content = content[: -len(line_end)]
+    files = spark.createDataFrame([("/x/dataset/g.csv", bytearray(content.encode("utf-8")))], "path string, content binary")
+    assert file_manifest(files).first().records == len(records)
+
+
+count_text = st.sampled_from(["1", " 2 ", "+3", "-1", "x", "", "1.5", "NaN", "\t4", "007"])
+pair_lines = st.lists(
+    st.one_of(
+        st.tuples(st.sampled_from(["a", "b", "A", "", "a b"]), count_text).map(lambda t: f"{t[0]}\t{t[1]}"),
+        st.sampled_from(["a", "lonely", ""]),
+    ),
+    max_size=25,
+)
+
+
+@SETTINGS
+@given(pair_lines)
+def test_reduce_counts_matches_python(spark, lines):
+    import re
+
+    from lumbung.plans.text import reduce_counts
+
+    sums, bad = {}, set()
+    for line in lines:
+        if "\t" not in line:
+            bad.add(line)
+            continue
+        key, rest = line.split("\t", 1)
+        m = re.fullmatch(r"[ \t\n\x0b\f\r]*([+-]?[0-9]+)[ \t\n\x0b\f\r]*", rest)
+        if m is None:
+            bad.add(key)
+        else:
+            sums[key] = sums.get(key, 0) + int(m.group(1))
+    want = {k: v for k, v in sums.items() if k not in bad}
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r.word: r["count"] for r in reduce_counts(df).collect()} == want
