@@ -86,3 +86,49 @@ def test_all_null_age_drops_every_row(spark):
     rows = [(i, "x", None, 1, "L", "2022-01-01", "A", "r") for i in range(3)]
     cleaned = customers.clean_customer_rows(spark.createDataFrame(rows, SCHEMA))
     assert cleaned.count() == 0
+
+
+def test_feature_table_matches_python_on_odd_rows(spark, odd):
+    import datetime
+    import math
+    from collections import Counter
+
+    from compare import duck_tables
+    from test_text import java_split_tokens, murmur3_32
+
+    cleaned = duck_tables(odd, customers.CLEANED_CUSTOMERS_SQL)
+    cols = customers.COLUMNS
+    rows = [dict(zip(cols, r)) for r in cleaned]
+
+    def index_of(col):
+        counts = Counter(r[col] for r in rows if r[col] is not None)
+        order = sorted(counts, key=lambda v: (-counts[v], v.encode("utf-8")))
+        return {v: float(i) for i, v in enumerate(order)}, len(order)
+
+    jk, k_jk = index_of("jenis_kelamin")
+    kota, k_kota = index_of("kota")
+
+    def ohe(idx, k):
+        return None if idx is None else [1.0 if i == idx else 0.0 for i in range(k - 1)]
+
+    tfs = {r["id_pelanggan"]: Counter(murmur3_32(t.encode("utf-8")) % 20 for t in java_split_tokens(r["ulasan"]))
+           for r in rows}
+    n = len(rows)
+    df = Counter(b for tf in tfs.values() for b in tf)
+    got = {r.id_pelanggan: r for r in customers.customer_features(spark, odd).collect()}
+    assert len(got) == n
+    for r in rows:
+        g = got[r["id_pelanggan"]]
+        try:
+            d = datetime.datetime.strptime(r["tgl_registrasi"], "%Y-%m-%d").date()
+            ok = len(r["tgl_registrasi"]) == 10
+        except (TypeError, ValueError):
+            d, ok = None, False
+        want_parts = (d.year, d.month, d.isoweekday() % 7 + 1) if ok else (None, None, None)
+        assert (g.tahun_reg, g.bulan_reg, g.hari_dalam_minggu) == want_parts
+        assert g.jk_index == jk.get(r["jenis_kelamin"]) and g.kota_index == kota.get(r["kota"])
+        assert g.jk_ohe == ohe(jk.get(r["jenis_kelamin"]), k_jk)
+        assert g.kota_ohe == ohe(kota.get(r["kota"]), k_kota)
+        tf = tfs[r["id_pelanggan"]]
+        want = [tf.get(b, 0) * math.log((n + 1) / (df.get(b, 0) + 1)) for b in range(20)]
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(g.tfidf, want))
