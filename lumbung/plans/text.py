@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lumbung.functions.text import explode_tokens, ml_tokens, space_tokens, whitespace_words
 from lumbung.operators.features import hashed_term_counts, idf_weights
+from lumbung.operators.stats import top_k
 from lumbung.sources.files import binary_lines, write_tab_lines
 from lumbung.sources.tables import read_table, scan_text
 
@@ -50,7 +51,7 @@ def word_count_top10(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) ->
     lines = read_lines(spark, data_dir)
     tokens = explode_tokens(lines, space_tokens(F.col("value"))).where(F.col("word") != "")
     counts = tokens.groupBy("word").agg(F.count("*").alias("count"))
-    top = counts.orderBy(F.desc("count"), F.asc("word")).limit(k)
+    top = top_k(counts, [F.desc("count"), F.asc("word")], k)
     rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("word")))
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
