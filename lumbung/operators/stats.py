@@ -183,15 +183,36 @@ def _order_statistics(values: DataFrame, ranks: Iterable[int], first_size) -> di
         splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
         bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(part)
         counts = sorted((int(r.b), r.c) for r in bucketed.groupBy("b").agg(F.count("*").alias("c")).collect())
+        stalled = {}
         for r, target in group.items():
             seen = 0
             for b, c in counts:
                 if seen + c >= target:
                     new_lo = splits[b] if splits[b] != -math.inf else lo
                     new_hi = splits[b + 1] if splits[b + 1] != math.inf else hi
-                    pending[r] = (new_lo, new_hi, target - seen)
+                    if (new_lo, new_hi) == (lo, hi):
+                        stalled[r] = target
+                    else:
+                        pending[r] = (new_lo, new_hi, target - seen)
                     break
                 seen += c
+        if stalled:
+            # One value holds nearly every row of the range, so every cut
+            # equals it; rank that value directly and go on strictly below
+            # or above it.
+            heavy = sorted(cuts)[len(cuts) // 2]
+            v = F.col("v")
+            split = part.agg(
+                F.count_if(v < F.lit(heavy)).alias("below"), F.count_if(v == F.lit(heavy)).alias("equal")
+            ).first()
+            for r, target in stalled.items():
+                if target <= split.below:
+                    pending[r] = (lo, heavy, target)
+                elif target <= split.below + split.equal:
+                    out[r] = heavy
+                    pending.pop(r)
+                else:
+                    pending[r] = (math.nextafter(heavy, math.inf), hi, target - split.below - split.equal)
         size = None
     return out
 

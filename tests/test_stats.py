@@ -129,3 +129,15 @@ def test_density_of_constant_column_is_null(spark):
     df = spark.createDataFrame([(4.0,), (4.0,)], "v double")
     rows = stats.kernel_density(df, "v", 5).collect()
     assert len(rows) == 5 and all(r.density is None and r.x == 4.0 for r in rows)
+
+
+def test_order_statistics_with_one_dominant_value(spark, monkeypatch):
+    # Made-up values: one value holds 99% of the rows and the rest are more
+    # distinct values than the exact step accepts, so every cut equals it.
+    monkeypatch.setattr(stats, "EXACT_DISTINCT_LIMIT", 50)
+    monkeypatch.setattr(stats, "NARROWING_RANGES", 10)
+    values = [7.0] * 20000 + [float(i) for i in range(200)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    ordered = sorted(values)
+    ranks = [1, 5, 8, 100, 10000, 20107, 20200]
+    assert stats.order_statistics(df, "v", ranks) == {r: ordered[r - 1] for r in ranks}
