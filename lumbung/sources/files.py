@@ -2,8 +2,8 @@
 
 A landed file arrives as one row ``(path, content)`` holding its bytes.  Line
 splitting and record counting run as JVM expressions over that row; landing
-the bytes as real files is the one place Python writes from tasks, because
-Spark has no writer for raw bytes.
+the bytes as real files is the one place Python writes from tasks (from the
+Arrow buffers), because Spark has no writer for raw bytes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,29 +103,37 @@ def filesystem_for(target: str):
 def land_files(files: DataFrame, target: str, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """Write each row's bytes unchanged to ``target`` + its path; return what was written.
 
-    Runs in the tasks that hold the rows.  Each file is written under a
-    hidden temporary name and then renamed, so a retried task overwrites
-    cleanly and readers never see half a file.  The result is lazy: an
-    action on it performs the writes.
+    Runs in the tasks that hold the rows, writing straight from the Arrow
+    buffers (no per-file copy into Python objects).  Each file is written
+    under a hidden temporary name and then renamed, so a retried task
+    overwrites cleanly and readers never see half a file.  The result is
+    lazy: an action on it performs the writes.
     """
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = filesystem_for(target)
-        for pdf in batches:
+        for batch in batches:
+            paths, contents = batch.column(0), batch.column(1)
             landed, sizes = [], []
-            for rel, data in zip(pdf[path_col], pdf[content_col]):
+            for i in range(batch.num_rows):
+                rel = paths[i].as_py()
+                data = contents[i].as_buffer()
                 dest = posixpath.join(root.rstrip("/"), rel.lstrip("/"))
                 folder, name = posixpath.split(dest)
                 filesystem.create_dir(folder, recursive=True)
                 tmp = posixpath.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
                 with filesystem.open_output_stream(tmp) as out:
-                    out.write(bytes(data))
+                    if data is not None:
+                        out.write(data)
                 filesystem.move(tmp, dest)
                 landed.append(dest)
-                sizes.append(len(data))
-            yield pd.DataFrame({"path": pdf[path_col], "landed": landed, "size_bytes": sizes})
+                sizes.append(0 if data is None else data.size)
+            yield pa.RecordBatch.from_arrays(
+                [paths, pa.array(landed, pa.string()), pa.array(sizes, pa.int64())],
+                names=["path", "landed", "size_bytes"],
+            )
 
-    return files.select(path_col, content_col).mapInPandas(write, "path string, landed string, size_bytes bigint")
+    return files.select(path_col, content_col).mapInArrow(write, "path string, landed string, size_bytes bigint")
 
 
 def read_quoted_csv(
