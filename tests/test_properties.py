@@ -147,3 +147,28 @@ def test_reduce_counts_matches_python(spark, lines):
     want = {k: v for k, v in sums.items() if k not in bad}
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     assert {r.word: r["count"] for r in reduce_counts(df).collect()} == want
+
+
+JAVA_WHITE_SPACE = "[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+token_text = st.text(
+    alphabet=st.sampled_from(list("aZ \u0130\u03a3\u03c2\u00df\u01c5.,") + [" ", "\t", "\n", "\r", "\x0b", "\x0c", "\xa0", "\u3000"]),
+    max_size=16,
+)
+
+
+@SETTINGS
+@given(st.lists(token_text, min_size=1, max_size=10))
+def test_tokenizers_match_python(spark, texts):
+    import re
+
+    from lumbung.functions.text import ml_tokens, space_tokens, whitespace_words
+    from test_text import java_split_tokens
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(
+        whitespace_words(F.lower("t")).alias("w"), space_tokens(F.col("t")).alias("s"), ml_tokens(F.col("t")).alias("m")
+    ).collect()
+    for t, row in zip(texts, got):
+        assert row.w == [w for w in re.split(JAVA_WHITE_SPACE, t.lower()) if w]
+        assert row.s == t.split(" ")
+        assert row.m == java_split_tokens(t)
