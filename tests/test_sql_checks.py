@@ -52,6 +52,7 @@ CHECKS = [
     (sales_streams.sales_totals_stream, sales.PRODUCT_TOTALS_SQL),
     (sales_streams.sales_changed_totals, sales.PRODUCT_TOTALS_SQL),
     (sales_streams.sales_windowed_totals, sales.HOURLY_PRODUCT_TOTALS_SQL),
+    (sales_streams.sales_hourly_batch, sales.HOURLY_PRODUCT_TOTALS_SQL),
     (students.student_contact_flatten, students.STUDENT_CONTACTS_SQL),
     (students.student_keyed_upsert, students.LATEST_WRITE_PER_NIM_SQL),
 ]
