@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lumbung.plans import customers, gems, products, sales, students, text
+from lumbung.plans import customers, gems, products, sales, sales_streams, students, text
 
 
 def plan(df) -> str:
@@ -17,14 +17,17 @@ JVM_ONLY = [
     customers.customer_cleaning_row_counts,
     customers.review_tokens,
     products.prepare_products,
+    products.product_status_summary,
     gems.gem_price_histogram,
     gems.gem_price_density,
     text.word_count_mapreduce,
     text.text_token_rows,
     text.text_tfidf,
     text.reduce_pair_counts,
+    text.word_count_comparison,
     sales.sales_totals_batch,
     sales.transaction_time_parts,
+    sales_streams.sales_hourly_batch,
     students.student_docs_field_profile,
     students.student_keyed_upsert,
 ]
