@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.llm import byte_bpe, exact_dedup, line_dedup, mixing, quality, sharding
+from lumbung.llm import byte_bpe, exact_dedup, language_model, line_dedup, mixing, quality, set_join, sharding, vector_dedup
 from lumbung.sources.tables import read_table
 
 
@@ -61,3 +61,29 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which copy of its text stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-equal embeddings."""
+    return vector_dedup.similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return set_join.similar_documents(read_table(spark, data_dir, "documents"), percent=85, width=4)
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = language_model.held_out(F.col("doc_id"))
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
