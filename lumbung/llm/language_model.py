@@ -24,8 +24,8 @@ from lumbung.llm.words import Words, mix, words_of
 from lumbung.session import materialize
 
 #: The most frequent tokens have a class each; the others share classes by their last two bytes.
-OWN_CLASSES = 32
-SHARED_CLASSES = 32
+OWN_CLASSES = 16
+SHARED_CLASSES = 16
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 
 #: Rows of the weight table; features are hashed into them.
@@ -71,9 +71,9 @@ def contexts_of(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def log_chances(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Natural logarithms of every class's chance in the given contexts."""
-    scores = weights[rows[0]]
+    scores = weights.take(rows[0], axis=0)
     for more in rows[1:]:
-        scores += weights[more]
+        scores += weights.take(more, axis=0)
     scores += bias
     scores -= scores.max(axis=1, keepdims=True)
     scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
@@ -85,11 +85,11 @@ def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rows: np.nda
     gradient = np.exp(log_chances(weights, bias, rows))
     gradient[np.arange(len(classes)), classes] -= 1
     for feature in rows:
-        order = np.argsort(feature, kind="stable")
+        order = np.argsort(feature.astype(np.int16), kind="stable")
         starts = np.flatnonzero(np.diff(feature[order], prepend=-1))
         touched = feature[order[starts]]
-        total = np.add.reduceat(gradient[order], starts, axis=0)
-        seen[touched] += (total**2).sum(axis=1)
+        total = np.add.reduceat(gradient.take(order, axis=0), starts, axis=0)
+        seen[touched] += np.einsum("ij,ij->i", total, total)
         weights[touched] -= (STEP / np.sqrt(seen[touched] / CLASSES + 1e-2))[:, None] * total
 
 

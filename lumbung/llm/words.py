@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time; a word that is longer is hashed whole all the same.
-BLOCK = 1 << 20
+BLOCK = 1 << 16
 
 _BYTES = np.arange(256)
 IS_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
