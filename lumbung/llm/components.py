@@ -35,7 +35,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = moves[0]
     for move in moves[1:]:
-        later = move.withColumnsRenamed({"node": "to", "to": "_next"})
+        later = move.select(F.col("node").alias("to"), F.col("to").alias("_next"))
         found = found.join(later, "to", "left").select("node", F.coalesce("_next", "to").alias("to"))
     found = materialize(found)
     smallest = found.groupBy("to").agg(F.min("node").alias("component"))

@@ -26,7 +26,7 @@ from lumbung.session import materialize
 #: So many of the most frequent shingles are ordered by their counts, the others by hash.  Any order
 #: gives the same pairs; with this one, index lists stay short.
 COUNTED_SHINGLES = 1 << 17
-#: Sets of a list compared at a time.
+#: Sets of a run compared at a time.
 BLOCK = 256
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -135,9 +135,8 @@ def similar_documents(
     equal = materialize(equal)
     entries = equal.select(F.col("_same").alias("_id"), "_size", F.posexplode("_firsts").alias("_at", "_shingle"))
     lists = entries.repartition("_shingle").sortWithinPartitions("_shingle", "_size", "_id")
-    kind = f"_shingle long, _id {id_type}, _size long, _at int, _lead {id_type}, _lead_size long"
-    shared = materialize(lists.mapInArrow(_with_leaders, kind))
-
+    kind = f"_shingle long, _id {id_type}, _size long, _at int, _lead {id_type}"
+    shared = materialize(lists.mapInArrow(_leading(percent), kind))
     wanted = shared.select("_id").distinct()
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,29 +152,29 @@ def similar_documents(
         return both.select("_lead", "_id", F.size("_set").alias("_size"), F.size("_lead_set").alias("_lead_size"), F.size(F.array_intersect("_set", "_lead_set")).alias("_common"))
 
     similar = F.expr(f"100 * _common >= {percent} * (_size + _lead_size - _common)")
-    reachable = F.col("_size") * percent <= F.col("_lead_size") * 100
-    reachable &= F.col("_lead_size") * percent <= F.col("_size") * 100
-    answers = materialize(overlaps(shared.where(reachable & (F.col("_id") != F.col("_lead"))).select("_lead", "_id").distinct()))
+    answers = materialize(overlaps(shared.where("_id != _lead").select("_lead", "_id").distinct()))
     links = answers.where(similar).select("_lead", "_id")
-    groups = connected_components(links, "_lead", "_id").withColumnsRenamed({"node": "_id", "component": "_group"})
+    groups = connected_components(links, "_lead", "_id")
     rest = (
         shared.join(answers.select("_lead", "_id", "_common"), ["_lead", "_id"], "left")
-        .join(groups, "_id", "left")
-        .withColumn("_group", F.coalesce("_group", "_id"))
+        .join(groups.withColumnRenamed("node", "_id"), "_id", "left")
+        .withColumn("_group", F.coalesce("component", "_id"))
     )
-    open_lists = rest.groupBy("_shingle").agg(F.min("_group").alias("_a"), F.max("_group").alias("_b")).where("_a != _b")
-    rest = rest.join(open_lists.select("_shingle"), "_shingle", "left_semi")
+    run = ["_shingle", "_lead"]
+    open_runs = rest.groupBy(*run).agg(F.min("_group").alias("_a"), F.max("_group").alias("_b")).where("_a != _b")
+    rest = rest.join(open_runs.select(*run), run, "left_semi")
     known = F.when(F.col("_id") == F.col("_lead"), F.col("_size")).otherwise(F.coalesce("_common", F.lit(-1)))
-    rest = rest.select("_shingle", "_size", "_at", "_id", "_group", known.alias("_common"))
-    rest = rest.repartition("_shingle").sortWithinPartitions("_shingle", "_size", "_at")
+    rest = rest.select(*run, "_size", "_at", "_id", "_group", known.alias("_common"))
+    rest = rest.repartition(*run).sortWithinPartitions(*run, "_size", "_at")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in _lists(batches):
+        for members in _runs(batches):
             yield from _open_pairs(members, percent)
 
     others = rest.mapInArrow(pair, f"_lead {id_type}, _id {id_type}").distinct()
-    more = overlaps(others).where(similar).select("_lead", "_id")
-    groups = connected_components(links.unionByName(more), "_lead", "_id")
+    more = materialize(overlaps(others).where(similar).select("_lead", "_id"))
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more), "_lead", "_id")
     linked = indexed.select("_id", "_size", "_digest").join(equal.select("_digest", "_same"), "_digest", "left")
     linked = linked.join(groups.withColumnRenamed("node", "_same"), "_same", "left")
     return linked.select(
@@ -185,55 +184,49 @@ def similar_documents(
     )
 
 
-def _with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries of the lists with two sets or more, each with the list's first set."""
-    held = None  # the last entry so far, and whether its list has a leader already
-    leader = None
-    for batch in batches:
-        columns = {name: batch.column(name).to_numpy() for name in ("_shingle", "_id", "_size", "_at")}
-        if held is not None:
-            columns = {name: np.concatenate([held[name], values]) for name, values in columns.items()}
-        yield from _led(columns, leader, final=False)
-        shingles = columns["_shingle"]
-        start = int(np.searchsorted(shingles, shingles[-1]))
-        if leader is None or leader[0] != shingles[-1]:
-            leader = (shingles[-1], columns["_id"][start], columns["_size"][start], len(shingles) - start > 1)
-        else:
-            leader = (*leader[:3], True)
-        held = {name: values[-1:] for name, values in columns.items()}
-    if held is not None:
-        yield from _led(held, leader, final=True)
-
-
-def _led(columns: dict[str, np.ndarray], leader: tuple | None, final: bool) -> Iterator[pa.RecordBatch]:
-    """Entries but the last, which the next batch decides on unless this is the end."""
-    shingles = columns["_shingle"]
-    same = shingles[1:] == shingles[:-1]
-    shared = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-    starts = np.searchsorted(shingles, shingles)
-    lead, lead_size = columns["_id"][starts], columns["_size"][starts]
-    if leader is not None:
-        mine = shingles == leader[0]
-        lead, lead_size = np.where(mine, leader[1], lead), np.where(mine, leader[2], lead_size)
-        shared |= mine & leader[3]
-    if not final:
-        shared[-1] = False
-    if shared.any():
-        arrays = [columns[name][shared] for name in ("_shingle", "_id", "_size", "_at")]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(a) for a in (*arrays, lead[shared], lead_size[shared])],
-            names=["_shingle", "_id", "_size", "_at", "_lead", "_lead_size"],
-        )
-
-
-def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    """The index lists of a partition that is sorted by shingle, one after the other."""
+def _leading(percent: int):
+    """The task that keeps the entries which share their shingle with a set of similar size.
+
+    Sets stand in order of size, so a list falls into runs where each set is
+    close enough in size to the one before; pairs lie within runs.  The first
+    set of a run leads it.
+    """
+    names = ("_shingle", "_id", "_size", "_at")
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, leader, tied = None, None, False  # the entry held back, its leader, and whether it follows another
+        for batch in batches:
+            columns = [batch.column(name).to_numpy() for name in names]
+            if last is not None:
+                columns = [np.concatenate([held, column]) for held, column in zip(last, columns, strict=True)]
+            shingle, ids, size, _ = columns
+            follows = np.zeros(len(ids), bool)
+            follows[1:] = (shingle[1:] == shingle[:-1]) & (size[1:] * percent <= size[:-1] * 100)
+            starts = np.maximum.accumulate(np.where(follows, 0, np.arange(len(ids))))
+            leaders = ids[starts]
+            if leader is not None:
+                leaders = np.where(starts == 0, leader, leaders)
+                follows[0] = tied
+            shared = follows[:-1] | follows[1:]
+            if shared.any():
+                arrays = [pa.array(column[:-1][shared]) for column in (*columns, leaders)]
+                yield pa.RecordBatch.from_arrays(arrays, names=[*names, "_lead"])
+            last, leader, tied = [column[-1:] for column in columns], leaders[-1], follows[-1]
+        if tied:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*last, np.array([leader]))], names=[*names, "_lead"])
+
+    return lead
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The runs of a partition that is sorted by shingle and leader, one after the other."""
     rest = None
     for batch in batches:
         columns = {name: batch.column(name).to_numpy() for name in batch.schema.names}
         if rest is not None:
             columns = {name: np.concatenate([rest[name], values]) for name, values in columns.items()}
-        starts = np.flatnonzero(np.diff(columns["_shingle"])) + 1
+        shingle, lead = columns["_shingle"], columns["_lead"]
+        starts = np.flatnonzero((shingle[1:] != shingle[:-1]) | (lead[1:] != lead[:-1])) + 1
         bounds = [0, *starts.tolist()]
         for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
             yield {name: values[begin:end] for name, values in columns.items()}
@@ -243,11 +236,11 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]
 
 
 def _open_pairs(members: dict[str, np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of one list that could be similar and that the leader's answers leave open."""
+    """Pairs of one run that could be similar and that the leader's answers leave open."""
     size, at, ids, group, common = (members[name] for name in ("_size", "_at", "_id", "_group", "_common"))
     for begin in range(0, len(ids), BLOCK):
         left = slice(begin, begin + BLOCK)
-        # Sizes rise along the list: no set beyond this one is close enough in size.
+        # Sizes rise along the run: no set beyond this one is close enough in size.
         stop = int(np.searchsorted(size, size[left][-1] * 100 // percent, "right"))
         for start in range(begin, stop, BLOCK):
             right = slice(start, min(start + BLOCK, stop))
