@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.llm.components import connected_components
@@ -29,6 +29,9 @@ COUNTED_SHINGLES = 1 << 17
 #: Sets of a run compared at a time.
 BLOCK = 256
 
+#: Documents that take part in a comparison are marked in a table of 2 ** MARK_BITS places, built in parts.
+MARK_BITS, MARK_PART_BITS = 23, 17
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -132,19 +135,22 @@ def similar_documents(
     indexed = materialize(docs.mapInArrow(index, f"_id {id_type}, _size long, _digest binary, _firsts array<long>"))
     # Equal sets have equal answers: one of them is joined for all.
     equal = indexed.where("_size > 0").groupBy("_digest").agg(F.min("_id").alias("_same"), F.min_by("_firsts", "_id").alias("_firsts"), F.first("_size").alias("_size"))
-    equal = materialize(equal)
     entries = equal.select(F.col("_same").alias("_id"), "_size", F.posexplode("_firsts").alias("_at", "_shingle"))
     lists = entries.repartition("_shingle").sortWithinPartitions("_shingle", "_size", "_id")
     kind = f"_shingle long, _id {id_type}, _size long, _at int, _lead {id_type}"
     shared = materialize(lists.mapInArrow(_leading(percent), kind))
-    wanted = shared.select("_id").distinct()
+    wanted = docs.sparkSession.sparkContext.broadcast(_marked_ids(shared))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches):
-            sets = [s.tolist() for s in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["_id", "_set"])
+            batch = batch.filter(pa.array(wanted.value[batch.column(2).to_numpy()] == 1))
+            sets = shingle_sets(batch.column(1), width)
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            sets = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *sets]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["_id", "_set"])
 
-    sets = materialize(docs.join(wanted, "_id", "left_semi").mapInArrow(spell, f"_id {id_type}, _set array<long>"))
+    # Made anew for each use from the few texts concerned, which is cheaper than to keep them.
+    sets = docs.withColumn("_mark", _mark("_id")).mapInArrow(spell, f"_id {id_type}, _set array<long>")
 
     def overlaps(pairs: DataFrame) -> DataFrame:
         with_left = pairs.join(sets.select(F.col("_id").alias("_lead"), F.col("_set").alias("_lead_set")), "_lead")
@@ -184,6 +190,34 @@ def similar_documents(
     )
 
 
+def _mark(column: str) -> Column:
+    """A row's place in the table of marks."""
+    return F.shiftrightunsigned(F.xxhash64(column), 64 - MARK_BITS)
+
+
+def _marked_ids(rows: DataFrame) -> np.ndarray:
+    """A byte per mark: 1 if one of the ids has it.  The table's size does not depend on the data.
+
+    It lets all ids pass that occur in ``rows``, and some others, which do no harm.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            part, at = np.divmod(batch.column(0).to_numpy(), 1 << MARK_PART_BITS)
+            for number in np.unique(part).tolist():
+                parts.setdefault(number, np.zeros(1 << MARK_PART_BITS, bool))[at[part == number]] = True
+        for number, marks in parts.items():
+            yield pa.RecordBatch.from_pydict({"part": [number], "marks": [np.packbits(marks).tobytes()]})
+
+    marks = rows.select(_mark("_id").alias("mark")).distinct()
+    parts = marks.repartition(F.shiftright("mark", MARK_PART_BITS)).mapInArrow(mark, "part long, marks binary")
+    table = np.zeros((1 << (MARK_BITS - MARK_PART_BITS), 1 << MARK_PART_BITS), np.uint8)
+    for number, marks in parts.collect():
+        table[number] = np.unpackbits(np.frombuffer(marks, np.uint8))
+    return table.ravel()
+
+
 def _leading(percent: int):
     """The task that keeps the entries which share their shingle with a set of similar size.
 
