@@ -25,7 +25,7 @@ from lumbung.session import materialize
 
 #: So many of the most frequent shingles are ordered by their counts, the others by hash.  Any order
 #: gives the same pairs; with this one, index lists stay short.
-COUNTED_SHINGLES = 1 << 17
+COUNTED_SHINGLES = 1 << 18
 #: Sets of a run compared at a time.
 BLOCK = 256
 
@@ -69,14 +69,14 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(held: list[np.ndarray]) -> pa.RecordBatch:
             shingles, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times > 3
+            often = times > 1
             return pa.RecordBatch.from_arrays([pa.array(shingles[often]), pa.array(times[often])], names=["shingle", "times"])
 
         held, size = [], 0
         for batch in _batches(batches):
             held += shingle_sets(batch.column(0), width)
             size = sum(map(len, held))
-            if size > 4_000_000:
+            if size > 8_000_000:
                 yield counted(held)
                 held = []
         if held:
