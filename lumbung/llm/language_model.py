@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.llm.words import Words, mix, words_of
+from lumbung.llm.words import Words, mix, slices, words_of
 from lumbung.session import materialize
 
 #: The most frequent tokens have a class each; the others share classes by their last two bytes.
@@ -108,12 +108,6 @@ def _class_of(tokens: np.ndarray, endings: np.ndarray, own: np.ndarray) -> np.nd
     return np.where(own[at] == tokens, at, endings)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, batch.num_rows, rows):
-            yield batch.slice(first, rows)
-
-
 def count_tokens(docs: DataFrame) -> DataFrame:
     """``token``, ``ending`` and ``count`` of every distinct token of the texts in the first column."""
 
@@ -124,7 +118,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(endings), pa.array(times)], names=["token", "ending", "count"])
 
         held, size = [], 0
-        for piece in _pieces(batches):
+        for piece in slices(batches):
             tokens, endings, _ = tokens_of(piece.column(0))
             held.append((tokens, endings))
             size += len(tokens)
@@ -162,7 +156,7 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
         seen, learnt = np.zeros(FEATURE_ROWS, np.float32), 0
-        for piece in _pieces(batches):
+        for piece in slices(batches):
             tokens, endings, offsets = tokens_of(piece.column(0))
             rows, classes = contexts_of(tokens, offsets), _class_of(tokens, endings, own)
             for first in range(0, len(tokens), TOKENS_A_STEP):
@@ -207,7 +201,7 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias, own, mass, known, times = shared.value
-        for piece in _pieces(batches):
+        for piece in slices(batches):
             tokens, endings, offsets = tokens_of(piece.column(1))
             rows, classes = contexts_of(tokens, offsets), _class_of(tokens, endings, own)
             chance = np.empty(len(tokens))

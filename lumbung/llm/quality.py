@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.llm.words import Words, per_text, words_of
+from lumbung.llm.words import SLICE_ROWS, Words, per_text, slices, words_of
 
 #: The scorer is fitted on about so many documents at most, drawn by their id's hash; votes are counted on all.
 TRAINING_DOCUMENTS = 5_000
@@ -163,7 +163,7 @@ def count_votes(docs: DataFrame, text_column: str = "text") -> dict[tuple[int, .
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
-        for batch in batches:
+        for batch in slices(batches):
             patterns, times = np.unique(votes(text_statistics(words_of(batch.column(0)))), axis=0, return_counts=True)
             seen.update(dict(zip(map(tuple, patterns.tolist()), times.tolist(), strict=True)))
         if seen:
@@ -211,7 +211,10 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
-        words = words_of(texts)
-        return pa.array(1 / (1 + np.exp(-linear_scores(shared.value, *features(words), words.offsets))))
+        scores = [np.zeros(0)]
+        for first in range(0, len(texts), SLICE_ROWS):
+            words = words_of(texts.slice(first, SLICE_ROWS))
+            scores.append(linear_scores(shared.value, *features(words), words.offsets))
+        return pa.array(1 / (1 + np.exp(-np.concatenate(scores))))
 
     return docs.withColumn("quality", quality(text_column)).withColumn("good", F.col("quality") >= LEAST_QUALITY)

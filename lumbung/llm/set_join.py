@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.llm.components import connected_components
-from lumbung.llm.words import mix, words_of
+from lumbung.llm.words import mix, slices, words_of
 from lumbung.session import materialize
 
 #: So many of the most frequent shingles are ordered by their counts, the others by hash.  Any order
@@ -57,12 +57,6 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, batch.num_rows, rows):
-            yield batch.slice(first, rows)
-
-
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """The most frequent shingles of all documents, rarest first."""
 
@@ -73,7 +67,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
             return pa.RecordBatch.from_arrays([pa.array(shingles[often]), pa.array(times[often])], names=["shingle", "times"])
 
         held, size = [], 0
-        for batch in _batches(batches):
+        for batch in slices(batches):
             held += shingle_sets(batch.column(0), width)
             size = sum(map(len, held))
             if size > 8_000_000:
@@ -110,7 +104,7 @@ def similar_documents(
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place = order.value
-        for batch in _batches(batches):
+        for batch in slices(batches):
             sets = shingle_sets(batch.column(1), width)
             firsts = []
             for shingles in sets:
@@ -142,7 +136,7 @@ def similar_documents(
     wanted = docs.sparkSession.sparkContext.broadcast(_marked_ids(shared))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
+        for batch in slices(batches):
             batch = batch.filter(pa.array(wanted.value[batch.column(2).to_numpy()] == 1))
             sets = shingle_sets(batch.column(1), width)
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)

@@ -7,6 +7,7 @@ string is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,9 @@ import pyarrow as pa
 #: Bytes hashed at a time; a word that is longer is hashed whole all the same.
 BLOCK = 1 << 16
 
+#: Texts handled at a time; arrays over their bytes take several times their size.
+SLICE_ROWS = 500
+
 _BYTES = np.arange(256)
 IS_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 0x20, _BYTES)
@@ -93,6 +97,13 @@ def words_of(texts: pa.Array) -> Words:
     return Words(mix(hashes), np.searchsorted(starts, bounds), data, bounds, ends)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` within each text; 0 where it has none."""
     sums = np.concatenate([[0], np.cumsum(values, dtype=np.float64)])

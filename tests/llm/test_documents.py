@@ -1,0 +1,189 @@
+"""Operators on single tables of documents, against plain Python over small rows."""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import os
+from collections import Counter, defaultdict
+
+import pytest
+import tiktoken
+from pyspark.sql import functions as F
+
+from lumbung.llm import byte_bpe, exact_dedup, language_model, line_dedup, mixing, quality, set_join, sharding
+
+SCHEMA = "doc_id long, text string, source string"
+
+# Made-up rows: nulls, empty and very long texts, ties and repeated texts.
+ODD = [
+    (1, None, "a"),
+    (2, "", None),
+    (3, "One two THREE four five.\nSix  seven\t eight", "a"),
+    (4, "one two three four five.\nsix  seven\t eight", "b"),
+    (5, "É é <|endoftext|> 12345   x" * 3, None),
+    (6, "word " * 60_000, "b"),
+    (7, "x" * 300_000, "a"),
+    (8, " \n\n ", "a"),
+]
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    return spark.createDataFrame(ODD, SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def no_docs(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def low(text):
+    return (text or "").encode().lower()
+
+
+@pytest.mark.parametrize("shards", [1, 3, 24])
+def test_shards_are_even_and_slots_gapless(documents, shards):
+    placed = sharding.shard_rows(documents.select("doc_id"), ["doc_id"], shards).collect()
+    slots = defaultdict(list)
+    for row in placed:
+        slots[row.shard].append(row.slot)
+    sizes = [len(s) for s in slots.values()]
+    assert len(placed) == documents.count() and max(sizes) - min(sizes) <= 1
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_one_more_shard_moves_few_rows(documents):
+    rows = documents.select("doc_id")
+    before = {r.doc_id: r.shard for r in sharding.shard_rows(rows, ["doc_id"], 10, slack=0.5).collect()}
+    after = {r.doc_id: r.shard for r in sharding.shard_rows(rows, ["doc_id"], 11, slack=0.5).collect()}
+    assert sum(before[k] != after[k] for k in before) < 0.35 * len(before)
+
+
+def test_tokens_equal_tiktoken_and_decode(odd_docs, vocabulary):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    known = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coded = byte_bpe.decode_tokens(byte_bpe.encode_texts(odd_docs, vocabulary), vocabulary)
+    for row in coded.where("doc_id != 7").collect():
+        ids = known.encode_ordinary(row.text or "")
+        assert bytes(row.tokens) == b"".join(i.to_bytes(4, "little") for i in ids)
+        assert bytes(row.decoded) == (row.text or "").encode()
+
+
+def test_targets_and_budgets():
+    targets = mixing.source_targets({"a": 10, "b": 100, None: 100}, (3, 1, 2), 1.5, 2)
+    assert targets["a"] == 20 and math.isclose(sum(targets.values()), 315)
+    lengths, counts = [3, 5, 8, 700], [4, 1, 2, 3]
+    for budget in range(0, 2133, 7):
+        take = mixing.fit_lengths(lengths, counts, budget)
+        total = sum(n * k for n, k in zip(lengths, take, strict=True))
+        assert all(k <= most for k, most in zip(take, counts, strict=True)) and total <= budget
+
+
+def test_mix_meets_its_targets_and_repeats(documents):
+    rows = mixing.mix_sources(documents, (3, 1, 2), 1.5, seed=1).collect()
+    taken, target = Counter(), {}
+    for row in rows:
+        assert 0 <= row.repeats <= 2
+        taken[row.source] += row.size * row.repeats
+        target[row.source] = row.target
+    assert all(abs(taken[s] - target[s]) <= max(5, 0.01 * target[s]) for s in target)
+    assert sorted(rows) == sorted(mixing.mix_sources(documents.repartition(7), (3, 1, 2), 1.5, seed=1).collect())
+
+
+def test_copies_keep_the_largest_id(odd_docs, documents):
+    for docs in (odd_docs, documents):
+        groups = defaultdict(list)
+        for row in docs.collect():
+            groups[low(row.text)].append(row.doc_id)
+        found = {r.doc_id: r for r in exact_dedup.exact_duplicates(docs).collect()}
+        for text, ids in groups.items():
+            for i in ids:
+                row = found[i]
+                assert (row.keep_id, row.group_size, row.kept) == (max(ids), len(ids), i == max(ids))
+                assert row.digest == hashlib.sha256(text).hexdigest()
+
+
+def test_repeated_passage_is_cut_once(spark):
+    # Made-up lines; the passage stands between different lines in each document.
+    passage = "\n".join(f"passage line {k} " + " ".join(f"p{k}w{j}" for j in range(45)) for k in range(4))
+    own = lambda i, part: "\n".join(f"document {i} {part} line {k} of its own" for k in range(5))
+    rows = [(i, f"{own(i, 'first')}\n{passage}\n{own(i, 'last')}", "s") for i in range(6)]
+    cleaned = {r.doc_id: r for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert cleaned[0].text == rows[0][1]
+    for i in range(1, 6):
+        assert cleaned[i].text == f"{own(i, 'first')}\n{own(i, 'last')}"
+
+
+def test_chunks_join_to_the_text(odd_docs):
+    chunks = line_dedup.line_chunks(F.col("text"))
+    joined = odd_docs.select("text", F.array_join(F.transform(chunks, lambda c: c["text"]), "\n").alias("again"))
+    assert all(row.text == row.again for row in joined.collect())
+
+
+def test_quality_agrees_with_held_back_labels(spark, documents):
+    labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet"))
+    judged = quality.score_quality(documents.select("doc_id", "text")).withColumnRenamed("quality", "score")
+    rows = judged.join(labels, "doc_id").collect()
+    good, bad = [r for r in rows if r.quality == 1], [r for r in rows if r.quality == 0]
+    assert sum(r.good for r in good) >= 0.98 * len(good)
+    assert sum(not r.good for r in bad) >= 0.9 * len(bad)
+
+
+def test_language_model_counts_and_gains(documents):
+    part = language_model.held_out(F.col("doc_id"))
+    model = language_model.train(documents.where(~part))
+    counts = Counter()
+    for row in documents.where(~part).collect():
+        counts.update([*low(row.text).split(), None])
+    total, space = sum(counts.values()), sum(counts.values()) + len(counts) + 1
+    texts = {r.doc_id: r.text for r in documents.collect()}
+    scored = language_model.score(documents, model).withColumn("held_out", part).collect()
+    assert model.train_tokens == total and len(scored) == len(texts)
+    for row in scored:
+        tokens = [*low(texts[row.doc_id]).split(), None]
+        assert (row.n_tokens, row.n_known) == (len(tokens), sum(counts[t] > 0 for t in tokens))
+        assert math.isclose(row.base_score, sum(math.log10((counts[t] + 1) / space) for t in tokens), rel_tol=1e-9)
+    assert sum(r.score for r in scored if r.held_out) > sum(r.base_score for r in scored if r.held_out)
+
+
+def shingles(text, width):
+    words = low(text).split()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
+
+
+@pytest.mark.parametrize("percent", [60, 85])
+def test_similar_documents_equal_brute_force(spark, percent):
+    # Made-up texts: chains of small changes, so that groups hold pairs that are not alike themselves.
+    words = [f"w{k}" for k in range(60)]
+    rows = [(i, " ".join(words[i % 7 * 2 :] + [f"z{i // 7}"] * (i // 7)), "s") for i in range(42)]
+    rows += [(100, None, "s"), (101, "", "s"), (102, "two words", "s"), (103, "Two  words", "s")]
+    sets = {i: shingles(text, 4) for i, text, _ in rows}
+    group = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = set_join.similar_documents(spark.createDataFrame(rows, SCHEMA), percent, 4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_empty_tables(no_docs, vocabulary):
+    assert sharding.shard_rows(no_docs, ["doc_id"], 4).count() == 0
+    assert byte_bpe.encode_texts(no_docs, vocabulary).count() == 0
+    assert mixing.mix_sources(no_docs, (1,), 1.5).count() == 0
+    assert exact_dedup.exact_duplicates(no_docs).count() == 0
+    assert line_dedup.drop_repeated_passages(no_docs).count() == 0
+    assert quality.score_quality(no_docs).count() == 0
+    assert set_join.similar_documents(no_docs).count() == 0
+    assert language_model.score(no_docs, language_model.train(no_docs)).count() == 0
+
+
+def test_odd_rows_everywhere(odd_docs):
+    assert quality.score_quality(odd_docs).count() == len(ODD)
+    assert mixing.mix_sources(odd_docs, (1, 2), 1.5).count() == len(ODD)
+    assert set_join.similar_documents(odd_docs).count() == len(ODD)
+    assert language_model.score(odd_docs, language_model.train(odd_docs)).count() == len(ODD)
+    cleaned = line_dedup.drop_repeated_passages(odd_docs.withColumn("removed_chunks", F.lit("x")))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {i: text for i, text, _ in ODD}
