@@ -107,7 +107,7 @@ def test_copies_keep_the_largest_id(odd_docs, documents):
 def test_repeated_passage_is_cut_once(spark):
     # Made-up lines; the passage stands between different lines in each document.
     passage = "\n".join(f"passage line {k} " + " ".join(f"p{k}w{j}" for j in range(45)) for k in range(4))
-    own = lambda i, part: "\n".join(f"document {i} {part} line {k} of its own" for k in range(5))
+    own = lambda i, part: "\n".join(f"document {i} {part} line {k} of its own" for k in range(5))
     rows = [(i, f"{own(i, 'first')}\n{passage}\n{own(i, 'last')}", "s") for i in range(6)]
     cleaned = {r.doc_id: r for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert cleaned[0].text == rows[0][1]
