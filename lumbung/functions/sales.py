@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumbung.functions.json_objects import STRICT, is_json_object
 from lumbung.operators.columns import encode_json, multiply_columns
 
 SALES_TOPIC = "store-transactions"
@@ -31,7 +32,8 @@ def decode_sale(value: Column) -> Column:
     makes that an all-null struct, and also keeps Spark's JSON rewrite (which
     assumes a non-null struct for non-null text) from applying.
     """
-    return F.coalesce(F.from_json(value.cast("string"), SALE_SCHEMA), _null_sale())
+    text = value.cast("string")
+    return F.coalesce(F.when(is_json_object(text), F.from_json(text, SALE_SCHEMA, STRICT)), _null_sale())
 
 
 def decode_sales(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

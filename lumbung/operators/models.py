@@ -52,31 +52,39 @@ def logistic_fit(df: DataFrame, features: Sequence[str], label: str) -> Pipeline
         featuresCol=FEATURES, labelCol=label, regParam=0.0, maxIter=200, tol=1e-10, family="binomial"
     )
     data = complete_rows(df, [*features, label]).withColumn(label, F.col(label).cast("double"))
-    return Pipeline(stages=[_assembler(features), lr]).fit(data)
+    model = Pipeline(stages=[_assembler(features), lr]).fit(data)
+    _check_converged(final_stage(model).summary.totalIterations, lr.getMaxIter())
+    return model
+
+
+def _check_converged(iterations: int, limit: int) -> None:
+    if iterations >= limit:
+        raise RuntimeError(f"the fit has not converged after {limit} iterations")
 
 
 def kmeans_fit(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 1) -> PipelineModel:
-    """Euclidean k-means on unscaled features, iterated until no centre moves."""
-    km = KMeans(featuresCol=FEATURES, k=k, seed=seed, maxIter=300, tol=0.0)
-    return Pipeline(stages=[_assembler(features), km]).fit(complete_rows(df, features))
+    """Euclidean k-means on unscaled features, iterated until the centres rest (moves below 1e-6)."""
+    km = KMeans(featuresCol=FEATURES, k=k, seed=seed, maxIter=300, tol=1e-6)
+    model = Pipeline(stages=[_assembler(features), km]).fit(complete_rows(df, features))
+    _check_converged(final_stage(model).summary.numIter, km.getMaxIter())
+    return model
 
 
 def final_stage(model: PipelineModel):
     return model.stages[-1]
 
 
-def kmeans_order(model: PipelineModel) -> list[int]:
-    """Fitted cluster ids ordered by ascending centre coordinates (a stable numbering)."""
-    centres = final_stage(model).clusterCenters()
-    return sorted(range(len(centres)), key=lambda i: tuple(float(x) for x in centres[i]))
+def numbered_centres(model: PipelineModel) -> list[tuple[float, ...]]:
+    """Fitted cluster centres by ascending coordinates (a stable numbering)."""
+    return sorted(tuple(float(x) for x in centre) for centre in final_stage(model).clusterCenters())
 
 
-def renumber(prediction: Column, order: Sequence[int]) -> Column:
-    """Map fitted cluster ids to their position in ``order``."""
-    expr = F.lit(None).cast("int")
-    for new, old in enumerate(order):
-        expr = F.when(prediction == F.lit(old), F.lit(new)).otherwise(expr)
-    return expr
+def nearest_centre(features: Sequence[str], centres: Sequence[tuple[float, ...]]) -> Column:
+    """Number of the nearest centre; of equally near ones the lowest."""
+    distances = F.array(
+        *[sum((F.pow(F.col(name) - F.lit(x), 2) for name, x in zip(features, centre)), F.lit(0.0)) for centre in centres]
+    )
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def probability_columns(df: DataFrame, prob_col: str = "probability") -> DataFrame:

@@ -63,36 +63,14 @@ def moments(df: DataFrame, col: str, prefix: str) -> DataFrame:
     )
 
 
-def _sketch_error(rank_error: float) -> float:
-    # Spark's sketch answers within ceil(eps * n) ranks, which can exceed
-    # eps * n by one; a sketch a hundred times finer stays inside
-    # rank_error * n once n * (rank_error - eps) >= 1.
-    return rank_error / 100.0
-
-
-def _sketch_safe_size(rank_error: float) -> float:
-    return 1.0 / (rank_error - _sketch_error(rank_error))
+def _accuracy(rank_error: float) -> int:
+    """Sketch accuracy that stays well inside ``rank_error * n`` ranks, small inputs included."""
+    return math.ceil(10 / rank_error)
 
 
 def quantile_approx(spark: SparkSession, df: DataFrame, col: str, prob: float, rank_error: float, out: str) -> DataFrame:
-    """A data value whose 1-based rank is within ``rank_error * n`` of ``ceil(prob * n)``.
-
-    Large inputs use Spark's mergeable quantile sketch (only sketches cross
-    the network); inputs too small for any sketch error to be allowed are
-    ranked exactly.
-    """
-    values = _values(df, col)
-    size = _size(values)
-    n = size.n
-    if n == 0:
-        value = None
-    elif n < _sketch_safe_size(rank_error):
-        rank = max(1, math.ceil(prob * n))
-        value = _order_statistics(values, [rank], size).get(rank)
-    else:
-        accuracy = int(math.ceil(1.0 / _sketch_error(rank_error)))
-        value = values.agg(F.percentile_approx("v", prob, accuracy)).first()[0]
-    return spark.createDataFrame([(value,)], f"{out} double")
+    """A data value whose 1-based rank is within ``rank_error * n`` of ``ceil(prob * n)``; null without values."""
+    return _values(df, col).agg(F.percentile_approx("v", prob, _accuracy(rank_error)).cast("double").alias(out))
 
 
 def summary_percentiles(
@@ -101,40 +79,21 @@ def summary_percentiles(
     """A summary table of percentiles: one row per percent (``"50%"``), one double column per input column.
 
     Each value is a data value within ``rank_error * n`` ranks of its target.
+    All columns and percents come from one pass.
     """
-    rows = []
-    for p in percents:
-        values = [quantile_approx(spark, df, c, p / 100.0, rank_error, "v").first().v for c in cols]
-        rows.append((f"{p}%", *values))
-    schema = "summary string, " + ", ".join(f"`{c}` double" for c in cols)
-    return spark.createDataFrame(rows, schema)
+    probs = [p / 100.0 for p in percents]
+    found = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, _accuracy(rank_error)).alias(c) for c in cols])
+    names = F.array(*[F.lit(f"{p}%") for p in percents])
+    rows = found.select("*", F.posexplode(names).alias("_at", "summary"))
+    return rows.select("summary", *[F.get(F.col(c), F.col("_at")).alias(c) for c in cols])
 
 
 def grouped_quantile_approx(
     df: DataFrame, keys: Sequence[str], col: str, prob: float, rank_error: float, out: str
 ) -> DataFrame:
-    """Per group: row count ``n`` and a value within ``rank_error * n`` ranks of ``ceil(prob * n)``.
-
-    Group sizes are counted first (one small table, one row per group,
-    joined back on the keys with null-safe equality).  Large groups use the
-    sketch; groups below the safe size collect their few values (at most
-    ``_sketch_safe_size`` of them) and take the exact one.
-    """
-    values = df.where(F.col(col).isNotNull())
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("n"))
-    sizes = sizes.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)], "n")
-    cond = [values[k].eqNullSafe(sizes[f"__key{i}"]) for i, k in enumerate(keys)]
-    tagged = values.join(sizes, cond, "inner").select(*keys, col, "n")
-    small = F.col("n") < F.lit(_sketch_safe_size(rank_error))
-    accuracy = int(math.ceil(1.0 / _sketch_error(rank_error)))
-    agg = tagged.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        F.percentile_approx(col, prob, accuracy).alias("sketch"),
-        F.sort_array(F.collect_list(F.when(small, F.col(col)))).alias("few"),
-    )
-    rank = F.ceil(F.lit(prob) * F.col("n")).cast("int")
-    exact = F.element_at(F.col("few"), F.greatest(rank, F.lit(1)))
-    return agg.select(*keys, "n", F.when(small, exact).otherwise(F.col("sketch")).alias(out))
+    """Per group: row count ``n`` and a value within ``rank_error * n`` ranks of ``ceil(prob * n)``."""
+    sketch = F.percentile_approx(col, prob, _accuracy(rank_error))
+    return df.where(F.col(col).isNotNull()).groupBy(*keys).agg(F.count("*").alias("n"), sketch.alias(out))
 
 
 def _size(part: DataFrame):

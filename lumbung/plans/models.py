@@ -23,7 +23,10 @@ def salary_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def salary_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients, intercept, training RMSE and training rows."""
-    model = salary_model(spark, data_dir)
+    return _salary_summary(spark, salary_model(spark, data_dir))
+
+
+def _salary_summary(spark: SparkSession, model: PipelineModel) -> DataFrame:
     lr = final_stage(model)
     s = lr.summary
     coef = [float(c) for c in lr.coefficients]
@@ -42,9 +45,10 @@ def salary_regression_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_salary_regression(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Job: fit the salary model, save it (assembler and feature order included), return its summary."""
-    salary_model(spark, data_dir).write().save(model_dir)
-    return salary_regression_fit(spark, data_dir)
+    """Job: fit the salary model once, save it (assembler and feature order included), return its summary."""
+    model = salary_model(spark, data_dir)
+    model.write().save(model_dir)
+    return _salary_summary(spark, model)
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -79,22 +83,17 @@ def shopper_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     return models.kmeans_fit(read_table(spark, data_dir, "mall_shoppers"), SHOPPER_FEATURES, CLUSTERS, CLUSTER_SEED)
 
 
-def _assign(model: PipelineModel, shoppers: DataFrame) -> DataFrame:
-    order = models.kmeans_order(model)
+def _assign(centres: list[tuple[float, ...]], shoppers: DataFrame) -> DataFrame:
     points = complete_rows(shoppers, SHOPPER_FEATURES)
-    return model.transform(points).withColumn("cluster", models.renumber(F.col("prediction"), order))
+    return points.withColumn("cluster", models.nearest_centre(SHOPPER_FEATURES, centres))
 
 
-def shopper_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster centres numbered by ascending income then score, with their sizes."""
-    model = shopper_model(spark, data_dir)
-    order = models.kmeans_order(model)
-    centres = final_stage(model).clusterCenters()
+def _centre_table(spark: SparkSession, data_dir: str, model: PipelineModel) -> DataFrame:
+    centres = models.numbered_centres(model)
     centre_rows = spark.createDataFrame(
-        [(new, float(centres[old][0]), float(centres[old][1])) for new, old in enumerate(order)],
-        "cluster int, income double, score double",
+        [(number, *centre) for number, centre in enumerate(centres)], "cluster int, income double, score double"
     )
-    sizes = _assign(model, read_table(spark, data_dir, "mall_shoppers")).groupBy("cluster").agg(
+    sizes = _assign(centres, read_table(spark, data_dir, "mall_shoppers")).groupBy("cluster").agg(
         F.count("*").alias("rows")
     )
     return centre_rows.join(sizes, "cluster", "left").select(
@@ -102,17 +101,23 @@ def shopper_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shopper_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster centres numbered by ascending income then score, with their sizes."""
+    return _centre_table(spark, data_dir, shopper_model(spark, data_dir))
+
+
 def shopper_kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest fitted centre for every shopper with both features."""
-    model = shopper_model(spark, data_dir)
-    assigned = _assign(model, read_table(spark, data_dir, "mall_shoppers"))
+    centres = models.numbered_centres(shopper_model(spark, data_dir))
+    assigned = _assign(centres, read_table(spark, data_dir, "mall_shoppers"))
     return assigned.select("customer_id", "income", "score", "cluster")
 
 
 def run_shopper_clustering(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Job: fit the shopper clusters, save the model, return the numbered centres."""
-    shopper_model(spark, data_dir).write().save(model_dir)
-    return shopper_kmeans_fit(spark, data_dir)
+    """Job: fit the shopper clusters once, save the model, return its numbered centres."""
+    model = shopper_model(spark, data_dir)
+    model.write().save(model_dir)
+    return _centre_table(spark, data_dir, model)
 
 
 # Reference SQL (DuckDB dialect): two-feature least squares in closed form

@@ -13,14 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Deepest nesting level walked by the field profile.
-MAX_PROFILE_DEPTH = 16
-
-
-def is_json_object(body: Column) -> Column:
-    """True for a well-formed JSON object (a JSON array, scalar, null or broken text is not)."""
-    return F.json_object_keys(body).isNotNull()
+from lumbung.functions.json_objects import is_json_object
+from lumbung.session import materialize
 
+# Levels of nesting expanded in one plan; deeper documents continue from a stored step.
+LEVELS_AT_ONCE = 12
 
 def parse_documents(df: DataFrame, schema: str, body_col: str = "body") -> DataFrame:
     """Parse the JSON-object bodies of ``df`` with ``schema``; other bodies give no row."""
@@ -45,22 +42,24 @@ def rejected_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
     return df.where(~is_json_object(F.col(body_col)) | F.col(body_col).isNull())
 
 
-def field_profile(df: DataFrame, body_col: str = "body", max_depth: int = MAX_PROFILE_DEPTH) -> DataFrame:
+def field_profile(df: DataFrame, body_col: str = "body") -> DataFrame:
     """For each dotted field path, the number of documents holding a non-null value there.
 
-    Bodies are parsed once into VARIANT values.  One aggregate pass merges
-    their schemas to bound the nesting depth; each round then expands the
+    Bodies are parsed once into VARIANT values.  One aggregate pass finds
+    the deepest nesting of any single document; each round then expands the
     object-valued rows into their members (one generator per level inside a
     single stage), and a grouped count over the paths finishes the job.
     Objects count at their own path as well as through their members.
     """
     value = F.try_parse_json(F.col(body_col))
-    docs = df.select(value.alias("value")).where(
+    docs = df.where(is_json_object(F.col(body_col))).select(value.alias("value")).where(
         F.col("value").isNotNull() & F.schema_of_variant("value").startswith("OBJECT")
     )
-    depth = min(max_depth, _nesting_depth(docs.agg(F.schema_of_variant_agg("value")).first()[0]))
+    depth = docs.agg(F.max(_nesting_depth(F.schema_of_variant("value")))).first()[0] or 0
     rows = docs.select(F.lit("").alias("field"), "value", F.lit(False).alias("done"))
-    for _ in range(depth):
+    for level in range(depth):
+        if level % LEVELS_AT_ONCE == LEVELS_AT_ONCE - 1:
+            rows = materialize(rows)
         members = F.try_variant_get(F.col("value"), "$", "map<string,variant>")
         children = F.transform(
             F.coalesce(F.map_entries(members), F.array().cast("array<struct<key:string,value:variant>>")),
@@ -80,16 +79,16 @@ def field_profile(df: DataFrame, body_col: str = "body", max_depth: int = MAX_PR
     return present.groupBy("field").agg(F.count("*").alias("documents"))
 
 
-def _nesting_depth(schema: str | None) -> int:
-    """Deepest bracket nesting in a merged variant schema: an upper bound on object depth."""
-    depth = best = 0
-    for ch in schema or "":
-        if ch == "<":
-            depth += 1
-            best = max(best, depth)
-        elif ch == ">":
-            depth -= 1
-    return best
+def _nesting_depth(schema: Column) -> Column:
+    """Deepest bracket nesting in a value's schema: an upper bound on its object depth."""
+    brackets = F.regexp_replace(F.regexp_replace(schema, "`[^`]*`", ""), "[^<>]", "")
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+
+    def step(depth: Column, bracket: Column) -> Column:
+        now = depth["now"] + F.when(bracket == "<", 1).when(bracket == ">", -1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(depth["most"], now).alias("most"))
+
+    return F.aggregate(F.split(brackets, ""), start, step, lambda depth: depth["most"])
 
 
 def write_clustered(df: DataFrame, path: str, key: str, partitions: int | None = None) -> None:

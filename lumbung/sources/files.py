@@ -178,6 +178,10 @@ def write_tab_lines(df: DataFrame, cols: Sequence[str], path: str) -> None:
     ).text(path)
 
 
+# Nulls are written as \\N and empty texts as "", a quote inside a text is doubled.
+EXACT_VALUES = {"nullValue": "\\N", "emptyValue": "", "escape": '"', "quoteAll": "true"}
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write delimited part files that read back to the same rows.
 
@@ -190,12 +194,13 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("header", "false")
+        .options(**EXACT_VALUES)
         .csv(path)
     )
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Read part files written by :func:`write_delimited`."""
-    return spark.read.csv(
-        path, schema=schema, sep=sep, header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    reader = spark.read.schema(schema).options(**EXACT_VALUES).option("sep", sep).option("header", "false")
+    reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    return reader.option("multiLine", "true").option("lineSep", "\n").csv(path)

@@ -66,12 +66,7 @@ class TablePublisher:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = f"{self.folder}/{BATCH_COLUMN}={batch_id}"
         batch.write.mode("overwrite").parquet(version)
-        spark = batch.sparkSession
-        if spark.catalog.tableExists(self.name):
-            spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{version}'")
-            spark.sql(f"REFRESH TABLE {self.name}")
-        else:
-            spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{version}'")
+        self._point_to(batch.sparkSession, version)
         if version not in self.written:
             self.written.append(version)
         while len(self.written) > self.keep:
@@ -80,6 +75,20 @@ class TablePublisher:
             filesystem.delete_dir(path)
 
 
+    def restore(self, spark: SparkSession) -> None:
+        """Point the table to the newest complete version, which another process may have written."""
+        newest = _newest_complete(self.folder, f"{BATCH_COLUMN}=")
+        if newest is not None:
+            self._point_to(spark, f"{self.folder}/{BATCH_COLUMN}={newest}")
+
+    def _point_to(self, spark: SparkSession, version: str) -> None:
+        if spark.catalog.tableExists(self.name):
+            spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{version}'")
+            spark.sql(f"REFRESH TABLE {self.name}")
+        else:
+            spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{version}'")
+
+
 class ChangelogUpserter:
     """``foreachBatch`` function that appends each batch of changed keys under its batch id.
 
@@ -130,8 +139,13 @@ SNAPSHOTS = "_snapshots"
 
 
 def _latest_snapshot(folder: str) -> int | None:
-    """Batch id covered by the newest snapshot that finished writing (has ``_SUCCESS``)."""
-    filesystem, root = filesystem_for(f"{folder}/{SNAPSHOTS}")
+    """Batch id covered by the newest snapshot that finished writing."""
+    return _newest_complete(f"{folder}/{SNAPSHOTS}", "upto=")
+
+
+def _newest_complete(folder: str, prefix: str) -> int | None:
+    """Highest number of the ``<prefix><number>`` folders that finished writing (have ``_SUCCESS``)."""
+    filesystem, root = filesystem_for(folder)
     try:
         entries = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
     except (OSError, ValueError):
@@ -139,10 +153,10 @@ def _latest_snapshot(folder: str) -> int | None:
     done = []
     for entry in entries:
         name = entry.base_name
-        if entry.type == fs.FileType.Directory and name.startswith("upto="):
+        if entry.type == fs.FileType.Directory and name.startswith(prefix):
             marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
             if marker.type == fs.FileType.File:
-                done.append(int(name[len("upto="):]))
+                done.append(int(name[len(prefix):]))
     return max(done) if done else None
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -21,22 +22,21 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lumbung-ckpt-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lumbung-ckpt-"))
     yield session
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
+def sf001(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
+def odd(data_root) -> str:
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lumbung.operators.keyed import latest_by_key, upsert_by_key
 from lumbung.plans import students
+from lumbung.sources import documents
 from lumbung.sources.documents import append_documents, read_collection, write_clustered
 
 
@@ -111,3 +112,20 @@ def test_apply_writes_twice_is_unchanged(spark, odd, scratch):
     once = students.apply_student_writes(spark, writes, os.path.join(scratch, "v1"))
     twice = students.apply_student_writes(spark, writes, os.path.join(scratch, "v2"), os.path.join(scratch, "v1"))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_profile_reaches_any_depth_and_mixed_types(spark):
+    # Made-up documents: one nested 20 levels deep, and a field that is an object here and text there.
+    deep = {"x": 1}
+    for level in range(20):
+        deep = {f"k{level}": deep}
+    bodies = [json.dumps(deep), '{"a": {"b": {"c": 1}}}', '{"a": "text"}']
+    found = {r.field: r.documents for r in documents.field_profile(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()}
+    assert {"a": 2, "a.b": 1, "a.b.c": 1}.items() <= found.items() and len(found) == 24
+
+
+def test_only_well_formed_objects_are_documents(spark):
+    # Made-up bodies, most of them deliberately broken.
+    bodies = ['{"a": 1}', '{"a": 1} junk', '{"a": 1}}', "{'a': 1}", "[1]", "1", "", None, "{}", '{"a": 1}, {"a": 2}']
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r.body for r in rows.where(documents.is_json_object(F.col("body"))).collect()] == ['{"a": 1}', "{}"]

@@ -90,3 +90,12 @@ def test_delimited_round_trip_keeps_spaces_and_nulls(spark, scratch):
     back = read_delimited(spark, path, "id BIGINT, name STRING").collect()
     assert sorted((r.id, r.name) for r in back) == rows
     assert df.where(F.col("id") > 0).count() == 4
+
+
+def test_delimited_files_give_back_every_value(spark, scratch):
+    # Made-up names with the characters that delimited files use themselves.
+    names = ["", None, 'a"b', "back\\slash\\", "line\nbreak", " spaces ", "a,b", '\\"x', '"', "null"]
+    rows = spark.createDataFrame(list(enumerate(names)), "id long, name string")
+    write_delimited(rows, f"{scratch}/names")
+    again = read_delimited(spark, f"{scratch}/names", "id long, name string")
+    assert sorted(map(tuple, again.collect())) == list(enumerate(names))

@@ -6,6 +6,8 @@ rows, repeated keys).  Results are compared as multisets.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import assert_same_rows, duck_tables
@@ -60,12 +62,8 @@ CHECKS = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CHECKS, ids=[q.__name__ for q, _ in CHECKS])
-def test_query_matches_sql(spark, query, sql, folder):
-    import os
-
-    from conftest import data_root
-
-    data_dir = os.path.join(data_root(), folder)
+def test_query_matches_sql(spark, data_root, query, sql, folder):
+    data_dir = os.path.join(data_root, folder)
     got = query(spark, data_dir).collect()
     assert_same_rows(got, duck_tables(data_dir, sql))
 

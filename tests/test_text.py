@@ -10,7 +10,6 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from lumbung.functions.text import ml_tokens, space_tokens, whitespace_words
 from lumbung.plans import text
 from lumbung.plans.customers import review_tokens
@@ -58,7 +57,7 @@ def java_split_tokens(s: str) -> list[str]:
 
 
 def lines(folder: str) -> list[dict]:
-    return pq.read_table(os.path.join(data_root(), folder, "text_lines.parquet")).to_pylist()
+    return pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], folder, "text_lines.parquet")).to_pylist()
 
 
 # Made-up lines covering tabs, double spaces, no-break spaces, blanks and case.
