@@ -120,36 +120,44 @@ def similar_documents(
                     "_id": batch.column(0),
                     "_size": pa.array([len(s) for s in sets], pa.int64()),
                     "_digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    "_outline": pa.array([outline(s) for s in sets], pa.binary()),
                     "_firsts": pa.ListArray.from_arrays(
                         np.cumsum([0, *map(len, firsts)]).astype(np.int32), np.concatenate([np.zeros(0, np.int64), *firsts])
                     ),
                 }
             )
 
-    indexed = materialize(docs.mapInArrow(index, f"_id {id_type}, _size long, _digest binary, _firsts array<long>"))
+    indexed = materialize(docs.mapInArrow(index, f"_id {id_type}, _size long, _digest binary, _outline binary, _firsts array<long>"))
     # Equal sets have equal answers: one of them is joined for all.
     equal = indexed.where("_size > 0").groupBy("_digest").agg(F.min("_id").alias("_same"), F.min_by("_firsts", "_id").alias("_firsts"), F.first("_size").alias("_size"))
     entries = equal.select(F.col("_same").alias("_id"), "_size", F.posexplode("_firsts").alias("_at", "_shingle"))
     lists = entries.repartition("_shingle").sortWithinPartitions("_shingle", "_size", "_id")
     kind = f"_shingle long, _id {id_type}, _size long, _at int, _lead {id_type}"
     shared = materialize(lists.mapInArrow(_leading(percent), kind))
-    wanted = docs.sparkSession.sparkContext.broadcast(_marked_ids(shared))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            batch = batch.filter(pa.array(wanted.value[batch.column(2).to_numpy()] == 1))
-            sets = shingle_sets(batch.column(1), width)
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            sets = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *sets]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["_id", "_set"])
-
-    # Made anew for each use from the few texts concerned, which is cheaper than to keep them.
-    sets = docs.withColumn("_mark", _mark("_id")).mapInArrow(spell, f"_id {id_type}, _set array<long>")
+    outlines = indexed.select("_id", "_outline")
 
     def overlaps(pairs: DataFrame) -> DataFrame:
-        with_left = pairs.join(sets.select(F.col("_id").alias("_lead"), F.col("_set").alias("_lead_set")), "_lead")
-        both = with_left.join(sets, "_id")
-        return both.select("_lead", "_id", F.size("_set").alias("_size"), F.size("_lead_set").alias("_lead_size"), F.size(F.array_intersect("_set", "_lead_set")).alias("_common"))
+        """Sizes and common shingles of the pairs that can be similar at all."""
+        drawn = pairs.join(outlines.withColumnsRenamed({"_id": "_lead", "_outline": "_lead_outline"}), "_lead")
+        drawn = drawn.join(outlines, "_id").select("_lead", "_id", "_lead_outline", "_outline")
+        possible = materialize(drawn.mapInArrow(_possible(percent), f"_lead {id_type}, _id {id_type}"))
+        ids = possible.select("_id").union(possible.select("_lead"))
+        wanted = docs.sparkSession.sparkContext.broadcast(_marked_ids(ids))
+
+        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                batch = batch.filter(pa.array(wanted.value[batch.column(2).to_numpy()] == 1))
+                sets = shingle_sets(batch.column(1), width)
+                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                sets = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *sets]))
+                yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["_id", "_set"])
+
+        # Made from the few texts concerned, which is cheaper than to keep all sets.
+        sets = docs.withColumn("_mark", _mark("_id")).mapInArrow(spell, f"_id {id_type}, _set array<long>")
+        leads = sets.withColumnsRenamed({"_id": "_lead", "_set": "_lead_set"})
+        both = possible.join(leads, "_lead").join(sets, "_id")
+        common = F.size(F.array_intersect("_set", "_lead_set")).alias("_common")
+        return both.select("_lead", "_id", F.size("_set").alias("_size"), F.size("_lead_set").alias("_lead_size"), common)
 
     similar = F.expr(f"100 * _common >= {percent} * (_size + _lead_size - _common)")
     answers = materialize(overlaps(shared.where("_id != _lead").select("_lead", "_id").distinct()))
@@ -184,6 +192,35 @@ def similar_documents(
     )
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each part of the hash range, about one a part; a byte each."""
+    bits = max(1, len(shingles).bit_length() - 1)
+    parts = (shingles.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+    return np.minimum(np.bincount(parts, minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def most_common(left: bytes, right: bytes) -> int:
+    """An upper bound of two sets' common shingles: part by part, the smaller count."""
+    a, b = (np.frombuffer(counts, np.uint8).astype(np.int64) for counts in sorted((left, right), key=len))
+    return int(np.minimum(a, b.reshape(len(a), -1).sum(axis=1)).sum())
+
+
+def _possible(percent: int):
+    """The task that drops pairs whose outlines rule out enough common shingles."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
+            fits = [most_common(a, b) >= needed_overlap(_count(a), _count(b), percent) for a, b in pairs]
+            yield batch.select([0, 1]).filter(pa.array(fits, pa.bool_()))
+
+    return keep
+
+
+def _count(counts: bytes) -> int:
+    return int(np.frombuffer(counts, np.uint8).sum(dtype=np.int64))
+
+
 def _mark(column: str) -> Column:
     """A row's place in the table of marks."""
     return F.shiftrightunsigned(F.xxhash64(column), 64 - MARK_BITS)
