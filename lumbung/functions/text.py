@@ -21,6 +21,11 @@ UNICODE_WHITESPACE_RUN = r"(?U)\s+"
 ASCII_WHITESPACE = r"[ \t\n\x0B\f\r]"
 
 
+def trim_whitespace(text: Column) -> Column:
+    """``text`` without Unicode white space at both ends."""
+    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
+
+
 def whitespace_words(text: Column) -> Column:
     """Non-empty pieces of ``text`` split at runs of Unicode white space."""
     return F.filter(F.split(text, UNICODE_WHITESPACE_RUN, -1), lambda w: w != F.lit(""))

@@ -8,7 +8,7 @@ salaries made non-negative and impossible ages dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.operators.aggregate import group_count_avg, group_extremes
@@ -29,7 +29,7 @@ from lumbung.operators.features import (
     scale,
     text_tfidf_array,
 )
-from lumbung.functions.text import ml_tokens
+from lumbung.functions.text import ml_tokens, trim_whitespace
 from lumbung.session import materialize
 from lumbung.sources.tables import read_table
 
@@ -40,6 +40,8 @@ COLUMNS = ["id_pelanggan", "nama", "usia", "gaji", "jenis_kelamin", "tgl_registr
 NO_REVIEW = "Tidak ada ulasan"
 # The one city alias the cleaning step recodes.
 CITY_ALIASES = {"JKT": "Jakarta"}
+# Short city names in lower case and the names they stand for.
+CITY_NAMES = {"jkt": "Jakarta", "bdg": "Bandung", "sby": "Surabaya"}
 # Ages above this are impossible and dropped.
 MAX_AGE = 100
 # Age bins: [0, 20), [20, 40), [40, inf).
@@ -220,6 +222,19 @@ def run_customer_features(spark: SparkSession, data_dir: str, output_dir: str) -
     customer_features(spark, data_dir).write.mode("errorifexists").parquet(output_dir)
 
 
+def city_name(city: Column) -> Column:
+    """One name for all spellings of a city: outer white space and case do not count, aliases are resolved."""
+    plain = F.lower(trim_whitespace(city))
+    known = F.create_map(*[F.lit(text) for pair in CITY_NAMES.items() for text in pair])
+    return F.when(plain != "", F.coalesce(known[plain], F.initcap(plain)))
+
+
+def customer_city_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of cleaned customers per city, under one name per city."""
+    cleaned = clean_customers(spark, data_dir)
+    return cleaned.groupBy(city_name(F.col("kota")).alias("kota")).agg(F.count("*").alias("jumlah_pelanggan"))
+
+
 # Reference SQL (DuckDB dialect) stating what the customer queries return.
 # Tests run each over the same tables and compare results as multisets.
 CLEANED_CUSTOMERS_CTE = """
@@ -294,3 +309,12 @@ FROM cleaned
 AGE_TIMES_SALARY_SQL = CLEANED_CUSTOMERS_CTE + """
 SELECT id_pelanggan, usia, gaji, CAST(usia AS BIGINT) * gaji AS usia_x_gaji FROM cleaned
 """
+
+CUSTOMERS_PER_CITY_NAME_SQL = r"""
+WITH c AS (SELECT lower(regexp_replace(kota, '^[\x09-\x0D\x{85}\pZ]+|[\x09-\x0D\x{85}\pZ]+$', '', 'g')) AS k
+           FROM (""" + CLEANED_CUSTOMERS_SQL + """))
+SELECT CASE k WHEN '' THEN NULL WHEN 'jkt' THEN 'Jakarta' WHEN 'bdg' THEN 'Bandung' WHEN 'sby' THEN 'Surabaya'
+       ELSE array_to_string(list_transform(string_split(k, ' '), lambda w: upper(w[1]) || w[2:]), ' ') END AS kota,
+       count(*) AS jumlah_pelanggan
+FROM c GROUP BY 1
+"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
+MEASURES = ["carat", "depth", "table_pct"]
+GRADES = ["cut", "color", "clarity"]
 
 
 def read_gems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +95,48 @@ def gem_price_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.sample_rows(read_gems(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED, key="gem_id")
 
 
+def gem_price_quartiles_by_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles, whiskers and outlier count of the price within each cut grade."""
+    return stats.grouped_box_stats(read_gems(spark, data_dir), "cut", "price")
+
+
+def fit_price(gems: DataFrame) -> PipelineModel:
+    """Least squares of price on the measures and an effect per grade; the rarest level of a grade has effect 0."""
+    whole = gems
+    for name in MEASURES:
+        whole = whole.where(F.col(name).isNotNull() & ~F.isnan(name))
+    numbers, effects = [f"{g}_number" for g in GRADES], [f"{g}_effect" for g in GRADES]
+    stages = [
+        StringIndexer(inputCols=GRADES, outputCols=numbers, stringOrderType="frequencyDesc"),
+        OneHotEncoder(inputCols=numbers, outputCols=effects, dropLast=True),
+        VectorAssembler(inputCols=MEASURES + effects, outputCol="features"),
+        LinearRegression(labelCol="price", solver="normal"),
+    ]
+    return Pipeline(stages=stages).fit(whole.withColumn("price", F.col("price").cast("double")))
+
+
+def price_effects(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """One row per term of the fitted price model."""
+    levels, fitted = model.stages[0].labelsArray, model.stages[-1]
+    terms = [(name, "") for name in MEASURES]
+    terms += [(grade, level) for grade, found in zip(GRADES, levels, strict=True) for level in found[:-1]]
+    rows = [(*term, float(value)) for term, value in zip(terms, fitted.coefficients, strict=True)]
+    rows += [(grade, found[-1], 0.0) for grade, found in zip(GRADES, levels, strict=True)]
+    rows.append(("intercept", "", float(fitted.intercept)))
+    return spark.createDataFrame(rows, "attribute string, level string, coefficient double")
+
+
+def gem_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_effects(spark, fit_price(read_gems(spark, data_dir)))
+
+
+def run_gem_price_regression(spark: SparkSession, data_dir: str, model_dir: str) -> dict[str, float]:
+    """Job: fit the price model, save it with its encodings, return the root mean squared training error."""
+    model = fit_price(read_gems(spark, data_dir))
+    model.write().save(model_dir)
+    return {"rmse": model.stages[-1].summary.rootMeanSquaredError}
+
+
 # Reference SQL (DuckDB dialect) for the gem queries with one exact answer.
 GEM_COLUMN_SUMMARY_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
@@ -152,3 +199,14 @@ g AS (SELECT CAST(i AS INTEGER) AS point, lo + i * step AS gx, n, h FROM p, rang
 SELECT point, gx AS x, sum(exp(-0.5 * ((gx - price) / h) * ((gx - price) / h))) / (n * h * sqrt(2 * pi())) AS density
 FROM g, gems WHERE price IS NOT NULL GROUP BY point, gx, n, h
 """
+
+PRICE_BOX_BY_CUT_SQL = """
+WITH q AS (SELECT cut, count(*) AS n, quantile_cont(CAST(price AS DOUBLE), 0.25) AS q1,
+                  quantile_cont(CAST(price AS DOUBLE), 0.5) AS median, quantile_cont(CAST(price AS DOUBLE), 0.75) AS q3
+           FROM gems GROUP BY cut)
+SELECT cut, n AS rows, q1, median, q3,
+       CAST(min(price) FILTER (price >= q1 - 1.5 * (q3 - q1)) AS DOUBLE) AS lower_whisker,
+       CAST(max(price) FILTER (price <= q3 + 1.5 * (q3 - q1)) AS DOUBLE) AS upper_whisker,
+       count(*) FILTER (price < q1 - 1.5 * (q3 - q1) OR price > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM gems JOIN q USING (cut) GROUP BY ALL
+"""

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,10 @@ CHURN_FEATURES = ["usage_duration", "complaints"]
 SHOPPER_FEATURES = ["income", "score"]
 CLUSTERS = 3
 CLUSTER_SEED = 1
+FOLDS = 5
+MOST_CLUSTERS = 8
+# Starts tried for a clustering that must not cost more than one with fewer clusters.
+CLUSTER_STARTS = 20
 
 
 def salary_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -79,6 +87,31 @@ def churn_logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold of accounts: how well a model fitted to the other folds predicts their churn.
+
+    ``auc`` is null when the fold lacks a class.  Equal probabilities count half.
+    """
+    accounts = complete_rows(read_table(spark, data_dir, "churn_accounts"), CHURN_FEATURES)
+    accounts = accounts.withColumn("fold", F.pmod("account_id", F.lit(FOLDS)).cast("int"))
+    sizes = {r.fold: r for r in accounts.groupBy("fold").agg(F.count("*").alias("rows"), F.sum("churn").alias("churned")).collect()}
+    total = sum(r.rows for r in sizes.values())
+    # All distinct scores are thresholds, so the area under the curve is exact.
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
+    rows = []
+    for fold, size in sorted(sizes.items()):
+        model = models.logistic_fit(accounts.where(F.col("fold") != fold), CHURN_FEATURES, "churn")
+        scored = model.transform(accounts.where(F.col("fold") == fold)).select(
+            vector_to_array("rawPrediction")[1].alias("score"), F.col("churn").cast("double").alias("label")
+        )
+        # -ln of the actual class's probability, from the log odds of that class.
+        odds = F.when(F.col("label") == 1, F.col("score")).otherwise(-F.col("score"))
+        loss = scored.agg(F.avg(F.log1p(F.exp(-F.abs(odds))) + F.greatest(-odds, F.lit(0.0)))).first()[0]
+        auc = area.evaluate(scored) if 0 < size.churned < size.rows else None
+        rows.append((fold, total - size.rows, size.rows, auc, loss))
+    return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, auc double, log_loss double")
+
+
 def shopper_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     return models.kmeans_fit(read_table(spark, data_dir, "mall_shoppers"), SHOPPER_FEATURES, CLUSTERS, CLUSTER_SEED)
 
@@ -113,6 +146,52 @@ def shopper_kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("customer_id", "income", "score", "cluster")
 
 
+def _cheapest_start(shoppers: DataFrame, clusters: int, limit: float) -> tuple[list[tuple[float, ...]], float]:
+    """Centres and cost of the first start that costs at most ``limit``."""
+    for seed in range(CLUSTER_SEED, CLUSTER_SEED + CLUSTER_STARTS):
+        model = models.kmeans_fit(shoppers, SHOPPER_FEATURES, clusters, seed)
+        cost = models.final_stage(model).summary.trainingCost
+        if cost <= limit:
+            return models.numbered_centres(model), cost
+    raise RuntimeError(f"no clustering with {clusters} clusters costs less than one with fewer")
+
+
+def shopper_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusterings with two to eight clusters, and the number of clusters that separates shoppers best.
+
+    ``ratio`` compares the spread between clusters with the spread within
+    them, each per degree of freedom; the greatest one is ``chosen``.
+    """
+    points = complete_rows(read_table(spark, data_dir, "mall_shoppers"), SHOPPER_FEATURES).select(*SHOPPER_FEATURES)
+    distinct = points.distinct().limit(MOST_CLUSTERS + 1).count()
+    fitted, cost = {}, float("inf")
+    for k in range(2, min(MOST_CLUSTERS + 1, distinct)):
+        fitted[k], cost = _cheapest_start(points, k, cost)
+    schema = "k int, cluster int, income double, score double"
+    centres = spark.createDataFrame([(k, i, *c) for k, found in fitted.items() for i, c in enumerate(found)], schema)
+    if not fitted:
+        return centres.selectExpr("*", "0L AS rows", "0D AS cost", "0D AS ratio", "false AS chosen")
+    # One pass assigns every point in all clusterings.
+    places = [F.struct(F.lit(k).alias("k"), models.nearest_centre(SHOPPER_FEATURES, c).alias("cluster")) for k, c in fitted.items()]
+    assigned = points.select(*SHOPPER_FEATURES, F.inline(F.array(*places)))
+    assigned = assigned.groupBy("k", "cluster").agg(
+        F.count("*").alias("rows"), *[F.sum(F.col(c).cast("double")).alias(f"sum_{c}") for c in SHOPPER_FEATURES],
+        *[F.var_pop(c).alias(f"var_{c}") for c in SHOPPER_FEATURES],
+    )
+    parts = centres.join(assigned, ["k", "cluster"])
+    spread = [F.col("rows") * (F.col(f"var_{c}") + F.pow(F.col(f"sum_{c}") / F.col("rows") - F.col(c), 2)) for c in SHOPPER_FEATURES]
+    costs = parts.withColumn("spread", reduce(lambda a, b: a + b, spread)).groupBy("k").agg(F.sum("spread").alias("cost"))
+    whole = points.agg(
+        F.count("*").alias("n"), reduce(lambda a, b: a + b, [F.var_pop(c) for c in SHOPPER_FEATURES]).alias("variance")
+    ).first()
+    between = (F.lit(whole.n * whole.variance) - F.col("cost")) / (F.col("k") - 1)
+    costs = costs.withColumn("ratio", between / (F.col("cost") / (F.lit(whole.n) - F.col("k"))))
+    best = costs.agg(F.max_by("k", F.struct("ratio", -F.col("k"))).alias("best"))
+    return parts.join(costs, "k").select(
+        "k", "cluster", "income", "score", "rows", "cost", "ratio", (F.col("k") == best.scalar()).alias("chosen")
+    )
+
+
 def run_shopper_clustering(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Job: fit the shopper clusters once, save the model, return its numbered centres."""
     model = shopper_model(spark, data_dir)

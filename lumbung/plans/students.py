@@ -71,6 +71,47 @@ def student_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_by_key(writes, ["nim"], WRITE_ORDER)
 
 
+def reconcile_students(docs: DataFrame, table: DataFrame) -> DataFrame:
+    """Per student number: its documents, and whether they all agree with the keyed table.
+
+    Documents are summarised per number before the join, so one that is
+    repeated many times stays one row.
+    """
+
+    def summary(name: str) -> list:
+        return [F.min(name).alias(f"{name}_low"), F.max(name).alias(f"{name}_high"), F.count(name).alias(f"{name}_set")]
+
+    found = docs.where(F.col("nim").isNotNull()).groupBy("nim").agg(
+        F.count("*").alias("documents"), *summary("nama"), *summary("jurusan")
+    )
+    both = found.join(table.withColumn("in_table", F.lit(True)), "nim", "full")
+    matched = F.col("in_table").isNotNull() & F.col("documents").isNotNull()
+
+    def equal(name: str):
+        uniform = F.col(f"{name}_set").isin(0, F.col("documents"))
+        same = F.col(name).eqNullSafe(F.col(f"{name}_low")) & F.col(name).eqNullSafe(F.col(f"{name}_high"))
+        return F.when(matched, uniform & same)
+
+    compared = both.select(
+        "nim",
+        F.coalesce("documents", F.lit(0)).alias("documents"),
+        equal("nama").alias("nama_equal"),
+        equal("jurusan").alias("jurusan_equal"),
+        "in_table",
+    )
+    status = (
+        F.when(F.col("in_table").isNull(), "only_documents")
+        .when(F.col("documents") == 0, "only_table")
+        .when(F.col("nama_equal") & F.col("jurusan_equal"), "equal")
+        .otherwise("different")
+    )
+    return compared.withColumn("status", status).drop("in_table")
+
+
+def student_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile_students(student_docs_ingest(spark, data_dir), student_keyed_upsert(spark, data_dir))
+
+
 def run_student_docs_ingest(spark: SparkSession, data_dir: str, output_dir: str) -> int:
     """Job: store the documents clustered by nim, set rejected bodies aside, return their count."""
     raw = read_table(spark, data_dir, "mahasiswa_docs")
@@ -116,3 +157,16 @@ FROM d)
 """
 
 STUDENT_CONTACTS_SQL = STUDENT_DOCUMENTS_CTE + "SELECT _id, nim, nama, alamat, email, telepon FROM s"
+
+STUDENTS_BY_STORE_SQL = STUDENT_DOCUMENTS_CTE + """
+, k AS (""" + LATEST_WRITE_PER_NIM_SQL + """),
+g AS (SELECT coalesce(s.nim, k.nim) AS nim, count(s.nim) AS documents,
+             CASE WHEN count(s.nim) > 0 AND count(k.nim) > 0 THEN bool_and(s.nama IS NOT DISTINCT FROM k.nama) END AS nama_equal,
+             CASE WHEN count(s.nim) > 0 AND count(k.nim) > 0 THEN bool_and(s.jurusan IS NOT DISTINCT FROM k.jurusan) END
+               AS jurusan_equal, count(k.nim) AS stored
+      FROM (SELECT * FROM s WHERE nim IS NOT NULL) s FULL JOIN k ON s.nim = k.nim GROUP BY 1)
+SELECT nim, documents, nama_equal, jurusan_equal,
+       CASE WHEN stored = 0 THEN 'only_documents' WHEN documents = 0 THEN 'only_table'
+            WHEN nama_equal AND jurusan_equal THEN 'equal' ELSE 'different' END AS status
+FROM g
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lumbung.functions.text import explode_tokens, ml_tokens, space_tokens, whitespace_words
 from lumbung.operators.features import hashed_term_counts, idf_weights
 from lumbung.operators.stats import top_k
+from lumbung.session import materialize
+from lumbung.sources.documents import write_clustered
 from lumbung.sources.files import binary_lines, write_tab_lines
 from lumbung.sources.tables import read_table, scan_text
 
@@ -157,6 +159,27 @@ def run_reduce_pair_counts(spark: SparkSession, data_dir: str, output_dir: str)
     write_tab_lines(reduce_pair_counts(spark, data_dir), ["word", "count"], output_dir)
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """Per word and file: how often and in which lines it occurs, and how many files hold the word."""
+    words = lines.select("file_name", "line_no", F.explode(whitespace_words(F.lower("value"))).alias("word"))
+    by_line = words.groupBy("word", "file_name", "line_no").agg(F.count("*").alias("times"))
+    index = materialize(
+        by_line.groupBy("word", "file_name").agg(
+            F.sum("times").alias("occurrences"), F.sort_array(F.collect_list("line_no")).alias("lines")
+        )
+    )
+    return index.join(index.groupBy("word").agg(F.count("*").alias("files")), "word")
+
+
+def log_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_index(read_lines(spark, data_dir))
+
+
+def run_log_search_index(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Job: write the index sorted by word, so that a lookup reads a small part of one file."""
+    write_clustered(log_search_index(spark, data_dir), output_dir, "word")
+
+
 # Reference SQL (DuckDB dialect).  The class below is Java's Unicode white space.
 _WS = r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
@@ -207,3 +230,10 @@ SELECT word, CAST(sum(CASE WHEN good THEN CAST(trim(rest, chr(32) || chr(9) || c
                                             AS HUGEINT) END) AS BIGINT) AS count
 FROM g GROUP BY word HAVING bool_and(good)
 """
+
+WORD_PLACES_SQL = f"""
+WITH w AS (SELECT file_name, line_no, unnest(string_split_regex(lower(value), '{_WS}')) AS word FROM text_lines),
+i AS (SELECT word, file_name, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS lines
+      FROM w WHERE word <> '' GROUP BY word, file_name)
+SELECT *, count(*) OVER (PARTITION BY word) AS files FROM i
+"""

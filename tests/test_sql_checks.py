@@ -11,7 +11,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck_tables
-from lumbung.plans import customers, gems, models, products, sales, sales_streams, students, text
+from lumbung.plans import customers, gems, ledger, models, products, sales, sales_streams, students, text
 
 CHECKS = [
     (customers.clean_customers, customers.CLEANED_CUSTOMERS_SQL),
@@ -57,6 +57,13 @@ CHECKS = [
     (sales_streams.sales_hourly_batch, sales.HOURLY_PRODUCT_TOTALS_SQL),
     (students.student_contact_flatten, students.STUDENT_CONTACTS_SQL),
     (students.student_keyed_upsert, students.LATEST_WRITE_PER_NIM_SQL),
+    (students.student_store_reconcile, students.STUDENTS_BY_STORE_SQL),
+    (customers.customer_city_canonical, customers.CUSTOMERS_PER_CITY_NAME_SQL),
+    (gems.gem_price_quartiles_by_cut, gems.PRICE_BOX_BY_CUT_SQL),
+    (text.log_search_index, text.WORD_PLACES_SQL),
+    (ledger.sales_clean_ledger, ledger.FIRST_MESSAGE_PER_SALE_SQL),
+    (ledger.sales_daily_trend, ledger.DAILY_PRODUCT_TREND_SQL),
+    (ledger.sales_late_records, ledger.LATE_BY_WINDOW_AND_PRODUCT_SQL),
 ]
 
 
