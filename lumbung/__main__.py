@@ -12,7 +12,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from lumbung.plans import customers, ingest, models, products, students, text
+from lumbung.plans import customers, gems, ingest, ledger, models, products, students, text
 from lumbung.streaming import lines, sales
 
 
@@ -27,6 +27,15 @@ def _jobs():
         "reduce-pair-counts": lambda s, a: text.run_reduce_pair_counts(s, a.input, a.output),
         "csv-ingest": lambda s, a: ingest.run_csv_dataset_ingest(s, a.input, a.output),
         "student-docs-ingest": lambda s, a: {"rejected": students.run_student_docs_ingest(s, a.input, a.output)},
+        "student-writes": lambda s, a: students.run_student_writes(s, a.input, a.output, a.current),
+        "sales-ledger": lambda s, a: ledger.run_sales_ledger(s, a.input, a.output),
+        "log-index": lambda s, a: text.run_log_search_index(s, a.input, a.output),
+        "gem-prices": lambda s, a: gems.run_gem_price_regression(s, a.input, a.output),
+        "topic-replay": lambda s, a: sales.run_topic_replay(s, a.input, a.output, a.checkpoint, a.glob).count(),
+        "publish-sales": lambda s, a: sales.run_transaction_publish(s, a.input, a.output, a.checkpoint, a.glob, a.topic),
+        "sales-monitor": lambda s, a: sales.monitor_sales(
+            s, a.input, a.output, a.checkpoint, a.start, a.seconds, glob=a.glob
+        ),
         "employee-import": lambda s, a: ingest.import_employees(
             s, a.url, a.output, a.table or "employees", a.split_by, a.partitions
         ).count(),
@@ -54,6 +63,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", help="checkpoint folder for streaming jobs")
     parser.add_argument("--max-per-batch", type=int, default=None, help="files or offsets per micro-batch")
     parser.add_argument("--glob", help="file-name pattern selecting the topic files inside a topic folder")
+    parser.add_argument("--topic", help="broker topic that publish-sales writes to")
+    parser.add_argument("--start", choices=["latest", "earliest"], default="latest", help="where sales-monitor begins")
+    parser.add_argument("--seconds", type=int, default=5, help="interval of sales-monitor")
+    parser.add_argument("--current", help="stored student table that student-writes continues")
     parser.add_argument("--url", help="JDBC URL for the employee import")
     parser.add_argument("--table", help="source table for the employee import")
     parser.add_argument("--split-by", help="numeric column splitting the import into ranges")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions.text import ml_tokens
+from lumbung.session import store
 
 
 def column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, Column]]:
@@ -142,12 +143,17 @@ def index_and_one_hot(
     """Add the frequency-ordered index of ``col`` and, optionally, its one-hot array.
 
     Nulls get a null index and a null array.  The index table is joined on
-    the value with a left join (null values never match).
+    the value with a left join (null values never match).  It is stored
+    first: the planner then knows that it is small and broadcasts it, instead
+    of moving all rows of a frequent value to one task.
     """
-    table = category_index_table(df, col).select(
-        F.col(col).alias("__value"),
-        F.col("index").alias(index_col),
-        F.col("categories").alias("__categories"),
+    table = store(
+        category_index_table(df, col).select(
+            F.col(col).alias("__value"),
+            F.col("index").alias(index_col),
+            F.col("categories").alias("__categories"),
+        ),
+        "categories",
     )
     out = df.join(table, df[col] == table["__value"], "left")
     if ohe_col is not None:

@@ -30,7 +30,7 @@ from lumbung.operators.features import (
     text_tfidf_array,
 )
 from lumbung.functions.text import ml_tokens, trim_whitespace
-from lumbung.session import materialize
+from lumbung.session import store
 from lumbung.sources.tables import read_table
 
 TABLE = "pelanggan"
@@ -190,7 +190,7 @@ def customer_feature_table(cleaned: DataFrame) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_feature_table(materialize(clean_customers(spark, data_dir)))
+    return customer_feature_table(store(clean_customers(spark, data_dir), "customers"))
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lumbung.operators.cleaning import drop_duplicates, impute_mean, lower_case, null_profile, repair_sign
 from lumbung.operators.features import category_index_table, index_and_one_hot, scale_unit_variance
-from lumbung.session import materialize
+from lumbung.session import store
 from lumbung.sources.tables import read_table
 
 TABLE = "produk"
@@ -39,10 +39,15 @@ def product_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("kategori", "rows", F.col("index").alias("kategori_index"))
 
 
+def clean_product_rows(raw: DataFrame) -> DataFrame:
+    """Fill units and ratings, drop repeated rows, repair rating signs, lower-case the stock status."""
+    filled = impute_mean(raw, ["terjual", "rating"])
+    return lower_case(repair_sign(drop_duplicates(filled), ["rating"]), ["status_stok"])
+
+
 def prepare_product_rows(raw: DataFrame) -> DataFrame:
     """The product preparation pipeline over a product DataFrame."""
-    filled = impute_mean(raw, ["terjual", "rating"])
-    cleaned = materialize(lower_case(repair_sign(drop_duplicates(filled), ["rating"]), ["status_stok"]))
+    cleaned = store(clean_product_rows(raw), "products")
     scaled = scale_unit_variance(cleaned, ["harga", "rating", "terjual"], "_s")
     month = F.month(F.try_to_date(F.col("tgl_rilis"), "yyyy-MM-dd"))
     dated = scaled.withColumn("bulan_rilis", month)
@@ -55,9 +60,9 @@ def prepare_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_product_rows(read_products(spark, data_dir))
 
 
-def summarize_products(prepared: DataFrame) -> DataFrame:
+def summarize_products(cleaned: DataFrame) -> DataFrame:
     """Products, units sold and mean rating per category and stock status (nulls form groups)."""
-    return prepared.groupBy("kategori", "status_stok").agg(
+    return cleaned.groupBy("kategori", "status_stok").agg(
         F.count("*").alias("products"),
         F.sum("terjual").alias("units_sold"),
         F.avg(F.col("rating").cast("double")).alias("mean_rating"),
@@ -66,7 +71,7 @@ def summarize_products(prepared: DataFrame) -> DataFrame:
 
 def product_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the prepared products per category and normalized stock status."""
-    return summarize_products(prepare_products(spark, data_dir))
+    return summarize_products(clean_product_rows(read_products(spark, data_dir)))
 
 
 def run_prepare_products(spark: SparkSession, data_dir: str, output_dir: str) -> None:

@@ -132,6 +132,11 @@ def apply_student_writes(spark: SparkSession, writes: DataFrame, target: str, cu
     return spark.read.parquet(target)
 
 
+def run_student_writes(spark: SparkSession, data_dir: str, output_dir: str, current: str | None = None) -> int:
+    """Job: apply the table of writes to the student table at ``current``, if any; store the result, return its rows."""
+    return apply_student_writes(spark, read_table(spark, data_dir, "mahasiswa_writes"), output_dir, current).count()
+
+
 # Reference SQL (DuckDB dialect): latest write per key with the stated tie-breaks.
 LATEST_WRITE_PER_NIM_SQL = """
 SELECT nim, nama, jurusan, write_time FROM (

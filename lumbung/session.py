@@ -46,3 +46,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet to the shared folder and continue from the written copy.
+
+    Unlike :func:`materialize`, later jobs read only the columns they need,
+    and the planner knows the copy's true size, so it can broadcast a small one.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,3 +28,11 @@ def test_changed_totals_stream_job(spark, odd, scratch):
     main(["sales-changed-totals", "--input", odd, "--glob", "txn_messages.parquet", "--output", out,
           "--checkpoint", ckpt])
     assert os.path.isdir(os.path.join(out, "batch_id=0"))
+
+
+def test_student_writes_continue_a_stored_table(spark, odd, scratch):
+    first, second = os.path.join(scratch, "first"), os.path.join(scratch, "second")
+    main(["student-writes", "--input", odd, "--output", first])
+    main(["student-writes", "--input", odd, "--output", second, "--current", first])
+    stored = spark.read.parquet(first)
+    assert stored.count() > 0 and stored.exceptAll(spark.read.parquet(second)).isEmpty()

@@ -55,3 +55,19 @@ def test_aggregations_are_partial_before_the_shuffle(spark, sf001):
     p = plan(text.word_count_mapreduce(spark, sf001))
     assert "partial_count" in p or "HashAggregate(keys=[word" in p
     assert p.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "query,categories",
+    [(customers.customer_features, ["jenis_kelamin", "kota"]), (products.prepare_products, ["kategori", "status_stok"])],
+    ids=["customers", "products"],
+)
+def test_rows_are_not_shuffled_by_category(spark, sf001, query, categories):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        p = plan(query(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+    assert not any(f"hashpartitioning({name}" in p for name in categories)
