@@ -37,7 +37,7 @@ def _mean_input(df: DataFrame, col: str) -> Column:
 def column_means(df: DataFrame, cols: Iterable[str]) -> dict[str, Column]:
     """Means of the non-null values of each column, from one aggregate job, as literals.
 
-    NaN is treated as missing so that one NaN cannot poison a fill value.
+    NaN is left out so that one NaN cannot poison a fill value.
     """
     cols = list(cols)
     row = df.agg(*[F.avg(_mean_input(df, c)).alias(c) for c in cols]).first()
@@ -49,11 +49,11 @@ def impute_mean(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
     Integer columns take the mean truncated toward zero (the cast truncates);
     float columns keep their own type.  A column with no values stays null.
-    NaN counts as missing, as it does for ``DataFrame.na.fill``.
+    NaN is a value and stays, but does not count towards the mean.
     """
     cols = list(cols)
     means = column_means(df, cols)
-    fills = {c: F.coalesce(_mean_input(df, c), means[c].cast(df.schema[c].dataType)) for c in cols}
+    fills = {c: F.coalesce(F.col(c), means[c].cast(df.schema[c].dataType)) for c in cols}
     return df.withColumns(fills)
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumbung.operators import aggregate, columns, stats
+from lumbung.operators.cleaning import impute_mean
 from lumbung.sources.documents import read_documents
 from lumbung.sources.tables import scan_table, scan_text
 
@@ -88,3 +89,9 @@ def test_kafka_source_options():
     }
     with pytest.raises(ValueError):
         kafka_source_options("kafka://b:1", "t", "middle")
+
+
+def test_mean_fills_nulls_and_leaves_nan(spark):
+    rows = spark.createDataFrame([(1, 2.0), (2, None), (3, float("nan")), (4, 4.0)], "id int, rating float")
+    filled = {r.id: r.rating for r in impute_mean(rows, ["rating"]).collect()}
+    assert filled[2] == 3.0 and filled[3] != filled[3]

@@ -43,6 +43,13 @@ def test_cross_validation_matches_pairwise_comparison(spark, data_root):
     assert got[2].auc == pytest.approx(auc, rel=1e-9) and got[2].log_loss == pytest.approx(loss, rel=1e-6)
 
 
+def test_cross_validation_covers_odd_accounts(spark, odd):
+    accounts = spark.read.parquet(f"{odd}/churn_accounts.parquet").dropna(subset=models.CHURN_FEATURES)
+    rows = models.churn_cross_validation(spark, odd).collect()
+    assert sum(r.test_rows for r in rows) == accounts.count()
+    assert all(r.train_rows + r.test_rows == accounts.count() for r in rows)
+
+
 def test_cluster_counts_keep_their_laws(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     rows = models.shopper_cluster_count(spark, data_dir).collect()

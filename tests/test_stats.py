@@ -141,3 +141,12 @@ def test_order_statistics_with_one_dominant_value(spark, monkeypatch):
     ordered = sorted(values)
     ranks = [1, 5, 8, 100, 10000, 20107, 20200]
     assert stats.order_statistics(df, "v", ranks) == {r: ordered[r - 1] for r in ranks}
+
+
+def test_preview_shows_five_different_whole_rows(spark, odd):
+    every = gems.read_gems(spark, odd)
+    shown = gems.gem_preview_rows(spark, odd)
+    assert shown.columns == every.columns and shown.count() == 5
+    rows = shown.collect()
+    assert len({r.gem_id for r in rows}) == 5
+    assert set(map(tuple, rows)) <= set(map(tuple, every.collect()))
