@@ -1,9 +1,10 @@
 """Remove passages of several lines that repeat anywhere in the corpus.
 
-A text is cut into chunks of lines where a rolling hash over the lines' hashes
-says so.  Boundaries depend on nearby lines only, so a passage that is pasted
-elsewhere is cut in the same places there.  Of each repeated chunk the first
-occurrence stays.
+Every passage that is just long enough is looked up by the hash of its lines:
+the shortest one that begins at each line, and the shortest one that ends
+there.  Any longer repeated stretch is the union of such passages, so together
+they cover it from its first line to its last, wherever it stands.  Of each
+passage the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -11,94 +12,129 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: One line in so many ends a chunk, on average.
-MEAN_LINES = 3
-#: A line of so many words is a chunk by itself.
+#: A line of so many words is a passage by itself.
 LONG_LINE = 40
-#: Chunks of fewer words than this always stay: headings and short stock phrases are no passages.
+#: Stretches of fewer words than this always stay: headings and short stock phrases are no passages.
 LEAST_WORDS = 25
 
+#: A line break before a line with words.
+BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
+
 
 def line_chunks(text: Column) -> Column:
-    """The text's chunks in order, as ``array<struct<lines int, words int, text string>>``.
+    """The text's lines in order, each with the blank lines after it, as ``array<struct<words int, text string>>``.
 
-    A chunk starts at the first line, around each long line, and after every
-    pair of lines whose joint hash falls on a boundary.  Joined by line
-    breaks, the chunks give the text again.
+    Blank lines at the start of the text are a chunk of their own.  Joined by
+    line breaks, the chunks give the text again.
     """
-    lines = F.split(text, "\n", -1)
-    marked = F.transform(
-        lines, lambda line: F.struct(line.alias("line"), F.xxhash64(line).alias("mark"), _words(line).alias("words"))
+    words = F.lit(r"[^\x20\x09-\x0D]+")
+    return F.transform(
+        F.split(text, BREAK, -1), lambda chunk: F.struct(F.regexp_count(chunk, words).alias("words"), chunk.alias("text"))
     )
 
-    def starts(all_lines: Column) -> Column:
-        def begins(i: Column) -> Column:
-            last, before = F.get(all_lines, i - 1), F.get(all_lines, i - 2)
-            rolling = F.xxhash64(before["mark"], last["mark"])
-            long_line = F.greatest(last["words"], F.get(all_lines, i)["words"]) >= LONG_LINE
-            return (i == 0) | long_line | (F.pmod(rolling, F.lit(MEAN_LINES)) == 0)
 
-        return F.filter(F.sequence(F.lit(0), F.size(all_lines) - 1), begins)
+def _is_passage(lines: Column, words: Column) -> Column:
+    return (words >= LEAST_WORDS) & ((lines > 1) | (words >= LONG_LINE))
+
+
+def _passage_size(words: Column) -> Column:
+    """How many of the chunks with these word counts, from the first on, make up a passage; 0 if all are too few."""
+    start = F.struct(F.lit(0).alias("size"), F.lit(0).alias("lines"), F.lit(0).alias("words"))
+
+    def grow(part: Column, more: Column) -> Column:
+        longer = F.struct(
+            (part["size"] + 1).alias("size"),
+            (part["lines"] + F.when(more > 0, 1).otherwise(0)).alias("lines"),
+            (part["words"] + more).alias("words"),
+        )
+        return F.when(_is_passage(part["lines"], part["words"]), part).otherwise(longer)
 
-    def cut(bound: Column) -> Column:
-        def chunk(start: Column, k: Column) -> Column:
-            end = F.coalesce(F.get(bound["starts"], k + 1), F.size(bound["lines"]))
-            part = F.slice(bound["lines"], start + 1, end - start)
+    return F.aggregate(words, start, grow, lambda part: F.when(_is_passage(part["lines"], part["words"]), part["size"]).otherwise(0))
+
+
+def shortest_passages(text: Column) -> Column:
+    """The shortest passages that begin or end at each chunk, as ``array<struct<start, size, hash, check>>``.
+
+    ``start`` and ``size`` count chunks.  Two hashes of the lines, 128 bits
+    together, stand for the passage; blank lines after a line do not count.
+    """
+    # All chunks but a blank first one hold a word, so no passage needs more chunks than this.
+    most = LEAST_WORDS + 1
+
+    def ahead(chunks: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(chunks["words"]) - 1)
+        sizes = F.transform(every, lambda i: _passage_size(F.slice(chunks["words"], i + 1, most)))
+        return F.struct(chunks["words"].alias("words"), chunks["marks"].alias("marks"), every.alias("every"), sizes.alias("ahead"))
+
+    def back(chunks: Column, i: Column) -> Column:
+        before = F.greatest(i + 1 - most, F.lit(0))
+        size = _passage_size(F.reverse(F.slice(chunks["words"], before + 1, i + 1 - before)))
+        return F.struct((i + 1 - size).alias("start"), size.alias("size"))
+
+    def passages(chunks: Column) -> Column:
+        begun = F.transform(chunks["every"], lambda i: F.struct(i.alias("start"), F.get(chunks["ahead"], i).alias("size")))
+        ended = F.filter(
+            F.transform(chunks["every"], lambda i: back(chunks, i)),
+            lambda part: (part["size"] > 0) & (F.get(chunks["ahead"], part["start"]) != part["size"]),
+        )
+
+        def hashed(part: Column) -> Column:
+            marks = F.slice(chunks["marks"], part["start"] + 1, part["size"])
             return F.struct(
-                F.size(part).alias("lines"),
-                F.aggregate(part, F.lit(0), lambda sum_, line: sum_ + line["words"]).alias("words"),
-                F.array_join(F.transform(part, lambda line: line["line"]), "\n").alias("text"),
+                part["start"].alias("start"), part["size"].alias("size"), F.xxhash64(marks).alias("hash"), F.xxhash64(F.lit(1), marks).alias("check")
             )
 
-        return F.transform(bound["starts"], chunk)
-
-    # Each step binds its input to a lambda's variable, so that it is computed once and not for every line.
-    bound = F.transform(F.array(marked), lambda all_lines: F.struct(all_lines.alias("lines"), starts(all_lines).alias("starts")))
-    return F.get(F.transform(bound, cut), F.lit(0))
+        return F.transform(F.concat(F.filter(begun, lambda part: part["size"] > 0), ended), hashed)
 
+    def marked(chunks: Column) -> Column:
+        marks = F.transform(chunks, lambda chunk: F.xxhash64(F.substring_index(chunk["text"], "\n", 1)))
+        return F.struct(F.transform(chunks, lambda chunk: chunk["words"]).alias("words"), marks.alias("marks"))
 
-def _words(line: Column) -> Column:
-    return F.size(F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda word: word != ""))
+    # Each step binds its input to a lambda's variable, so that it is computed once and not for every line.
+    bound = F.array(line_chunks(text))
+    for step in (marked, ahead, passages):
+        bound = F.transform(bound, step)
+    return F.get(bound, F.lit(0))
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with repeated passages cut out of the text, and ``removed_chunks``, their number.
+    """``docs`` with repeated passages cut out of the text, and ``removed_chunks``, the number of lines with words cut.
 
-    A passage is a chunk of at least two lines or one long line with
-    ``LEAST_WORDS`` words or more.  Chunks are compared by their whole text.
+    A passage is a stretch of whole lines with ``LEAST_WORDS`` words or more:
+    at least two lines, or one line of ``LONG_LINE`` words.  Repeated ones are
+    cut from their first line to their last, with the blank lines after them.
     The occurrence in the smallest id stays, and there the first one.  A
     document made of nothing but repeated passages ends with an empty text;
     null texts stay null, and rows with a null id stay as they are.  Ids must
     be unique.  A column named ``removed_chunks`` is replaced.
     """
     docs = docs.drop("removed_chunks")
-    chunks = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("_id"), F.posexplode(line_chunks(F.col(text_column))).alias("_at", "_chunk")
-    )
-    passages = chunks.where(
-        (F.col("_chunk.words") >= LEAST_WORDS) & ((F.col("_chunk.lines") > 1) | (F.col("_chunk.words") >= LONG_LINE))
-    ).select("_id", "_at", F.col("_chunk.text").alias("_text"), F.sha2("_chunk.text", 256).alias("_digest"))
-    repeated = (
-        passages.groupBy("_digest", "_text")
-        .agg(F.min("_id").alias("_first"), F.count("*").alias("_times"))
-        .where(F.col("_times") > 1)
-        .select("_digest", "_first")
+    passages = docs.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("_id"), F.inline(shortest_passages(F.col(text_column))).alias("_start", "_size", "_hash", "_check")
     )
-    found = passages.select("_id", "_at", "_digest").join(repeated, "_digest")
-    in_document = Window.partitionBy("_id", "_digest").orderBy("_at")
-    extra = found.withColumn("_nth", F.row_number().over(in_document)).where(
-        (F.col("_id") != F.col("_first")) | (F.col("_nth") > 1)
+    so_far = Window.partitionBy("_hash", "_check").orderBy("_id", "_start").rowsBetween(Window.unboundedPreceding, 0)
+    # A passage that overlaps its own first occurrence, as in a run of equal lines, is no second one.
+    repeated = passages.select(
+        "_id", "_start", (F.col("_start") + F.col("_size")).alias("_end"), F.first("_id").over(so_far).alias("_first"), F.first("_start").over(so_far).alias("_at"), "_size"
+    ).where((F.col("_id") != F.col("_first")) | (F.col("_start") >= F.col("_at") + F.col("_size")))
+    before = Window.partitionBy("_id").orderBy("_start", "_end").rowsBetween(Window.unboundedPreceding, -1)
+    cut = repeated.select("_id", "_start", "_end", F.coalesce(F.max("_end").over(before), F.lit(0)).alias("_cut_to"))
+    gap = F.struct(F.col("_cut_to").alias("start"), (F.col("_start") - F.col("_cut_to")).alias("size"))
+    removals = cut.groupBy("_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_start") > F.col("_cut_to"), gap))).alias("_kept"),
+        F.max("_end").alias("_rest"),
     )
-    removals = extra.groupBy("_id").agg(F.collect_set("_at").alias("_removed"))
     joined = docs.join(removals, F.col(id_column) == F.col("_id"), "left")
-    left = F.filter(
-        F.transform(line_chunks(F.col(text_column)), lambda chunk, at: F.struct(at.alias("at"), chunk["text"].alias("text"))),
-        lambda chunk: ~F.array_contains("_removed", chunk["at"]),
-    )
-    text = F.when(F.col("_removed").isNull(), F.col(text_column)).otherwise(
-        F.array_join(F.transform(left, lambda chunk: chunk["text"]), "\n")
-    )
+
+    def keep(chunks: Column) -> Column:
+        rest = F.struct(F.col("_rest").alias("start"), (F.size(chunks) - F.col("_rest")).alias("size"))
+        parts = F.transform(F.concat("_kept", F.array(rest)), lambda part: F.slice(chunks, part["start"] + 1, part["size"]))
+        kept = F.flatten(parts)
+        return F.struct(F.array_join(kept, "\n").alias("text"), (F.size(chunks) - F.size(kept)).alias("removed"))
+
+    left = F.when(F.col("_rest").isNotNull(), F.get(F.transform(F.array(F.split(text_column, BREAK, -1)), keep), F.lit(0)))
+    joined = joined.withColumn("_left", left)
     return joined.select(
-        *[text.alias(name) if name == text_column else F.col(name) for name in docs.columns],
-        F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).alias("removed_chunks"),
+        *[F.when(F.col("_rest").isNull(), F.col(name)).otherwise(F.col("_left.text")).alias(name) if name == text_column else F.col(name) for name in docs.columns],
+        F.coalesce("_left.removed", F.lit(0)).alias("removed_chunks"),
     )

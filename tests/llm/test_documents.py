@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 import tiktoken
@@ -115,6 +116,40 @@ def test_repeated_passage_is_cut_once(spark):
         assert cleaned[i].text == f"{own(i, 'first')}\n{own(i, 'last')}"
 
 
+@pytest.mark.parametrize(("lines", "words"), [(6, 10), (3, 20), (13, 2), (2, 13), (1, 45)])
+def test_repeated_passage_of_short_lines_is_cut_whole(spark, lines, words):
+    # Made-up lines; every document has its own ones around the passage, the last two are copies.
+    passage = "\n".join(" ".join(f"p{k}w{j}" for j in range(words)) for k in range(lines))
+    own = lambda i, part: "\n".join(f"document {i} {part} line {k} of its own" for k in range(i % 3 + 1))
+    rows = [(i, f"{own(i, 'first')}\n{passage}\n\n{own(i, 'last')}", "s") for i in range(20)]
+    rows += [(i, f"\n{own(30, 'long')}\n{passage}\nshort end\n \n", "s") for i in (30, 31)]
+    cleaned = {r.doc_id: r for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert cleaned[0].text == rows[0][1] and cleaned[0].removed_chunks == 0
+    for i in range(1, 20):
+        assert (cleaned[i].text, cleaned[i].removed_chunks) == (f"{own(i, 'first')}\n{own(i, 'last')}", lines)
+    assert cleaned[30].text == f"\n{own(30, 'long')}\nshort end\n \n" and cleaned[31].text == ""
+
+
+def test_cut_lines_equal_brute_force(spark):
+    # Made-up texts from few lines, so that passages repeat, overlap and follow each other.
+    random = Random(3)
+    lines = [" ".join(f"l{k}w{j}" for j in range(random.choice([1, 4, 9, 14, 30, 41]))) for k in range(12)]
+    texts = {i: [random.choice(lines) for _ in range(random.randrange(1, 9))] for i in range(60)}
+    first, expected = {}, {}
+    for i, text in texts.items():
+        cut = set()
+        for a in range(len(text)):
+            for b in range(a + 1, len(text) + 1):
+                count = len(" ".join(text[a:b]).split())
+                if count >= (25 if b - a > 1 else 40):
+                    doc, at = first.setdefault(tuple(text[a:b]), (i, a))
+                    if doc != i or a >= at + b - a:
+                        cut.update(range(a, b))
+        expected[i] = "\n".join(line for k, line in enumerate(text) if k not in cut)
+    docs = spark.createDataFrame([(i, "\n".join(text), "s") for i, text in texts.items()], SCHEMA)
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs).collect()} == expected
+
+
 def test_chunks_join_to_the_text(odd_docs):
     chunks = line_dedup.line_chunks(F.col("text"))
     joined = odd_docs.select("text", F.array_join(F.transform(chunks, lambda c: c["text"]), "\n").alias("again"))
