@@ -23,7 +23,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts; a document made of nothing else goes."""
     cleaned = line_dedup.drop_repeated_passages(docs)
-    return cleaned.where("removed_chunks = 0 or text != ''").select(*docs.columns)
+    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return cleaned.where((F.col("removed_chunks") == 0) | has_words).select(*docs.columns)
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
