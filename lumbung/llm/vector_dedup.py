@@ -3,8 +3,9 @@
 A rotation learnt from a sample turns vectors into balanced binary codes
 (iterative quantisation).  The code is cut into pieces, one hash table each;
 vectors that agree in a piece are compared by their exact cosine.  The number
-of pieces follows from the threshold and the wanted recall, their length from
-the number of vectors, so buckets keep their size as the table grows.
+of pieces follows from the wanted recall and the angle that vectors at the
+threshold have after centring, their length from the number of vectors too, so
+buckets keep their size as the table grows.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from lumbung.session import materialize
 SAMPLE = 10_000
 #: Chance to find a pair that lies right at the threshold; closer pairs are found more often.
 RECALL = 0.98
+#: Moving a vector to one more table costs about as much as so many comparisons.
+ENTRY = 100
 #: Vectors compared in one block; a larger bucket is compared block by block in many tasks.
 BLOCK = 1024
 
@@ -38,7 +41,7 @@ def fit_codes(sample: np.ndarray, bits: int, rounds: int = 30, seed: int = 0) ->
     centred = sample - mean
     _, axes = np.linalg.eigh(centred.T @ centred)
     reduced = centred @ axes
-    random, parts = np.random.default_rng(seed), []
+    random, parts = np.random.default_rng(seed), [axes[:, :0]]
     while sum(part.shape[1] for part in parts) < bits:
         turn, _ = np.linalg.qr(random.normal(size=axes.shape))
         for _ in range(rounds):
@@ -48,11 +51,34 @@ def fit_codes(sample: np.ndarray, bits: int, rounds: int = 30, seed: int = 0) ->
     return mean, np.hstack(parts)[:, :bits]
 
 
-def table_sizes(vectors: int, threshold: float) -> tuple[int, int]:
-    """Bits per table and number of tables for so many vectors."""
-    bits = min(31, max(6, math.ceil(math.log2(max(vectors, 2))) - 4))
-    agree = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - RECALL) / math.log(1 - agree))
+def bit_agreement(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """For each sampled vector, the chance that it shares a bit with another right at the threshold.
+
+    Bits are signs of centred vectors.  Where the vectors share a direction,
+    centring shortens them but not the distance between two, so their angle widens.
+    """
+    lengths = ((sample - sample.mean(axis=0)) ** 2).sum(axis=1)
+    cosine = 1 - (1 - threshold) / np.maximum(lengths, 1e-12)
+    return 1 - np.arccos(np.clip(cosine, -1, 1)) / math.pi
+
+
+def table_sizes(vectors: int, agreement: np.ndarray) -> tuple[int, int]:
+    """Bits per table and number of tables for so many vectors, the cheapest that reach ``RECALL``.
+
+    Wider angles need more tables; shorter codes need fewer, but their buckets
+    are larger.  One table of no bits compares all vectors.
+    """
+
+    def tables(bits: int) -> int:
+        missed = 1 - agreement**bits
+        enough = 1
+        while np.mean(missed**enough) > 1 - RECALL and enough * ENTRY <= ENTRY + vectors:
+            enough = max(enough + 1, enough * 17 // 16)
+        return enough
+
+    most = min(31, max(6, math.ceil(math.log2(max(vectors, 2))) - 4))
+    sizes = [(bits, tables(bits)) for bits in range(most + 1)]
+    return min(sizes, key=lambda size: size[1] * (ENTRY + vectors / 2 ** size[0]))
 
 
 def unit_rows(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +130,9 @@ def similar_vectors(
         sample = usable.limit(SAMPLE).select("_vector").toArrow().column(0).combine_chunks()
     if not len(sample):
         return alone
-    bits, tables = table_sizes(total, threshold)
-    model = vectors.sparkSession.sparkContext.broadcast(fit_codes(unit_rows(sample)[1], bits * tables))
+    drawn_units = unit_rows(sample)[1]
+    bits, tables = table_sizes(total, bit_agreement(drawn_units, threshold))
+    model = vectors.sparkSession.sparkContext.broadcast(fit_codes(drawn_units, bits * tables))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mean, projections = model.value

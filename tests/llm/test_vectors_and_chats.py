@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -27,6 +28,29 @@ def test_vector_links_and_odd_vectors(spark):
     assert vector_dedup.similar_vectors(table.where("vec_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("common", [0.0, 0.7, 0.85])
+def test_links_are_found_among_vectors_with_a_common_direction(spark, common):
+    # Half of the vectors have a partner at a cosine of 0.95 to 0.96.
+    random = np.random.default_rng(2)
+    own = random.normal(size=(4000, 64))
+    own[:, 0] = 0
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    units = np.sqrt(1 - common) * own
+    units[:, 0] = np.sqrt(common)
+    turn = random.normal(size=(2000, 64))
+    turn[:, 0] = 0
+    turn -= (turn * own[:2000]).sum(axis=1, keepdims=True) * own[:2000]
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    cosine = (random.uniform(0.95, 0.96, size=(2000, 1)) - common) / (1 - common)
+    partners = np.sqrt(1 - common) * (cosine * own[:2000] + np.sqrt(1 - cosine**2) * turn)
+    partners[:, 0] = np.sqrt(common)
+    units = np.vstack([units, partners])
+    true = (units @ units.T >= 0.95).sum() - len(units)
+    table = spark.createDataFrame([(i, row) for i, row in enumerate(units.tolist())], "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in vector_dedup.similar_vectors(table).collect())
+    assert 0.95 * true <= found <= true
+
+
 @given(st.text(alphabet="<|\\\na>im_start"))
 def test_escapes_are_reversible(text):
     assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
