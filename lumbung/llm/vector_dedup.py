@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -112,27 +113,38 @@ def similar_vectors(
 
     Vectors link when their cosine is at least ``threshold``.  A vector that is
     null, zero, or has a null or non-finite component links with nothing, and
-    so does one whose length differs from most.  ``component_id`` is the
-    smallest id reachable over links; that vector is the one kept.  Ids must be
-    unique and not null.  An empty table gives no rows.
+    vectors link only with others of as many dimensions.  ``component_id`` is
+    the smallest id reachable over links; that vector is the one kept.  Ids
+    must be unique and not null.  An empty table gives no rows.
     """
     vectors = vectors.select(F.col(id_column).alias("_id"), F.col(vector_column).cast("array<double>").alias("_vector"))
-    sizes = vectors.groupBy(F.size("_vector").alias("size")).count().where("size > 0").orderBy(F.desc("count"), "size").head(1)
-    alone = vectors.select(F.col("_id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("_id").alias("component_id"), F.lit(True).alias("kept"))
+    square = F.aggregate("_vector", F.lit(0.0), lambda sum_, x: sum_ + x * x)
+    usable = vectors.where((square > 0) & (square < float("inf")))
+    sizes = usable.groupBy(F.size("_vector").alias("size")).count().where("count > 1").orderBy("size").collect()
     if not sizes:
-        return alone
-    dimensions, total = sizes[0]
-    bad = F.exists("_vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = vectors.where((F.size("_vector") == dimensions) & ~bad & F.exists("_vector", lambda x: x != 0))
+        return vectors.select(F.col("_id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("_id").alias("component_id"), F.lit(True).alias("kept"))
+    found = reduce(DataFrame.unionByName, [_links(usable.where(F.size("_vector") == size), total, threshold) for size, total in sizes])
+    counts = found.groupBy("_id").agg(F.sum("_links").alias("_links"))
+    groups = connected_components(found, "_id", "_root").withColumnRenamed("node", "_id")
+    joined = vectors.select("_id").join(counts, "_id", "left").join(groups, "_id", "left")
+    component = F.coalesce("component", "_id")
+    return joined.select(
+        F.col("_id").alias(id_column),
+        F.coalesce("_links", F.lit(0)).alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("_id")).alias("kept"),
+    )
+
+
+def _links(usable: DataFrame, total: int, threshold: float) -> DataFrame:
+    """``_id``, ``_root`` and ``_links`` for each bucket's linked vectors; all ``total`` vectors have one length."""
     drawn = F.pmod(F.xxhash64(F.lit("sample"), "_id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / total) * (1 << 30))
     sample = usable.where(drawn).select("_vector").toArrow().column(0).combine_chunks()
     if len(sample) < 2:
         sample = usable.limit(SAMPLE).select("_vector").toArrow().column(0).combine_chunks()
-    if not len(sample):
-        return alone
     drawn_units = unit_rows(sample)[1]
     bits, tables = table_sizes(total, bit_agreement(drawn_units, threshold))
-    model = vectors.sparkSession.sparkContext.broadcast(fit_codes(drawn_units, bits * tables))
+    model = usable.sparkSession.sparkContext.broadcast(fit_codes(drawn_units, bits * tables))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mean, projections = model.value
@@ -149,7 +161,7 @@ def similar_vectors(
                     }
                 )
 
-    id_type = vectors.schema["_id"].dataType.simpleString()
+    id_type = usable.schema["_id"].dataType.simpleString()
     coded = materialize(usable.mapInArrow(encode, f"_id {id_type}, _unit binary, _codes array<int>"))
     entries = coded.select("*", F.posexplode("_codes").alias("_table", "_code"))
     # A bucket of more than BLOCK vectors is dealt out in blocks; each pair of blocks meets in one place.
@@ -176,17 +188,7 @@ def similar_vectors(
         if rest is not None and rest.num_rows:
             yield from _links_in(rest, np.array([0, rest.num_rows]), threshold, tables)
 
-    found = materialize(peers.mapInArrow(link, f"_id {id_type}, _root {id_type}, _links long"))
-    counts = found.groupBy("_id").agg(F.sum("_links").alias("_links"))
-    groups = connected_components(found, "_id", "_root").withColumnRenamed("node", "_id")
-    joined = vectors.select("_id").join(counts, "_id", "left").join(groups, "_id", "left")
-    component = F.coalesce("component", "_id")
-    return joined.select(
-        F.col("_id").alias(id_column),
-        F.coalesce("_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        (component == F.col("_id")).alias("kept"),
-    )
+    return materialize(peers.mapInArrow(link, f"_id {id_type}, _root {id_type}, _links long"))
 
 
 def _group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:

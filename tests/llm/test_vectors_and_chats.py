@@ -51,6 +51,14 @@ def test_links_are_found_among_vectors_with_a_common_direction(spark, common):
     assert 0.95 * true <= found <= true
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, i % 2, 0.01 * i]) for i in range(6)] + [(i, [float(i % 2), 1.0 - i % 2]) for i in range(10, 14)] + [(20, [1.0])]
+    found = vector_dedup.similar_vectors(spark.createDataFrame([(i, list(map(float, v))) for i, v in rows], "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.component_id, r.n_links) for r in found.collect()} == {
+        **{i: (i % 2, 2) for i in range(6)}, **{i: (10 + i % 2, 1) for i in range(10, 14)}, 20: (20, 0)
+    }
+
+
 @given(st.text(alphabet="<|\\\na>im_start"))
 def test_escapes_are_reversible(text):
     assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
