@@ -7,38 +7,55 @@ executor costs one stage's tasks at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.llm import byte_bpe, line_dedup, mixing, quality, set_join
-from lumbung.session import fresh_dir
+from lumbung.session import fresh_dir, store
 from lumbung.sources.tables import read_table
 
 
+#: The first stage writes a key for every row, as ids may be null or repeat; the mix, the last to join on it, drops it.
+ROW = "_row"
+
+
+def with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored unique key for every row."""
+    return docs if ROW in docs.columns else store(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def by_id() -> Column:
+    """Orders rows by their ids, those without one last, and tells equal ids apart."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.score_quality(docs).where("good").select(*docs.columns)
+    good = quality.score_quality(docs).where("good").select(*docs.columns)
+    return good.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts; a document made of nothing else goes."""
-    cleaned = line_dedup.drop_repeated_passages(docs)
+    cleaned = line_dedup.drop_repeated_passages(with_rows(docs).withColumn("_order", by_id()), "_order")
     has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
     return cleaned.where((F.col("removed_chunks") == 0) | has_words).select(*docs.columns)
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
-    return docs.join(set_join.similar_documents(docs).where("doc_id = component_id").select("doc_id"), "doc_id").select(
-        *docs.columns
-    )
+    rows = with_rows(docs)
+    groups = set_join.similar_documents(rows, id_column=ROW).select(ROW, "component_id")
+    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(by_id()).alias("_first"))
+    return rows.join(first.select(f"_first.{ROW}"), ROW).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources have the weights 3, 1, 2."""
-    chosen = mixing.mix_sources(docs, weights=(3, 1, 2), share=1.0, seed=42).where("repeats > 0")
-    copies = chosen.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("_copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    rows = with_rows(docs)
+    chosen = mixing.mix_sources(rows, weights=(3, 1, 2), share=1.0, seed=42, id_column=ROW).where("repeats > 0")
+    copies = chosen.select(ROW, F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("_copy"))
+    return rows.join(copies, ROW).select(*docs.drop(ROW).columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

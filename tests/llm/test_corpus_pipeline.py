@@ -14,3 +14,11 @@ def test_copies_leave_no_fragments(spark):
     rows = [(1, text, "s"), (2, text, "s"), (3, f" \n\n{text}\n \n", "s"), (4, "short and alone", "s"), (5, None, "s")]
     left = corpus_pipeline.cut_passages(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert sorted(tuple(row) for row in left) == [rows[0], rows[3], rows[4]]
+
+
+def test_null_and_repeated_ids_stay_single_rows(spark):
+    # Made-up texts of equal length without common words, so that the stages have nothing to remove or repeat.
+    ids = [None, None, 7, 7, 8, 9]
+    docs = spark.createDataFrame([(i, " ".join(f"d{k}w{j}" for j in range(30)), "s") for k, i in enumerate(ids)], SCHEMA)
+    for stage in (corpus_pipeline.cut_passages, corpus_pipeline.keep_one_of_alike, corpus_pipeline.mix):
+        assert sorted(map(str, stage(spark, docs, "").collect())) == sorted(map(str, docs.collect()))
