@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.llm import byte_bpe, exact_dedup, language_model, line_dedup, mixing, quality, set_join, sharding, vector_dedup
+from lumbung.llm import (
+    byte_bpe, decontamination, exact_dedup, language_model, line_dedup, mixing, quality, ranked_search, set_join, sharding, vector_dedup,
+)
 from lumbung.sources.tables import read_table
 
 
@@ -87,3 +89,25 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, read_table(spark, data_dir, "benchmark"), window=10)
+    items = F.array_sort(F.transform(F.array_distinct("passages.item"), lambda item: item.cast("string")))
+    hit = decontamination.covered_words()
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return ranked_search.rank_documents(docs, items, limit=50)
