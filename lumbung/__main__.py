@@ -28,6 +28,9 @@ def _jobs():
         "csv-ingest": lambda s, a: ingest.run_csv_dataset_ingest(s, a.input, a.output),
         "student-docs-ingest": lambda s, a: {"rejected": students.run_student_docs_ingest(s, a.input, a.output)},
         "student-writes": lambda s, a: students.run_student_writes(s, a.input, a.output, a.current),
+        "student-updates": lambda s, a: students.run_student_updates(s, a.input, a.output),
+        "student-history": lambda s, a: students.run_student_history(s, a.input, a.output),
+        "delivery-counts": lambda s, a: ledger.run_delivery_counts(s, a.input, a.output),
         "sales-ledger": lambda s, a: ledger.run_sales_ledger(s, a.input, a.output),
         "log-index": lambda s, a: text.run_log_search_index(s, a.input, a.output),
         "gem-prices": lambda s, a: gems.run_gem_price_regression(s, a.input, a.output),
@@ -48,7 +51,16 @@ def _jobs():
         "sales-windowed-totals": lambda s, a: sales.run_sales_windowed_totals(
             s, a.input, a.output, a.checkpoint, glob=a.glob, max_per_batch=a.max_per_batch
         ).count(),
+        "sales-live-ledger": lambda s, a: sales.run_sales_live_ledger(
+            s, a.input, a.output, a.checkpoint, a.glob, a.max_per_batch
+        ).count(),
+        "sales-bursts": lambda s, a: sales.run_sales_bursts(
+            s, a.input, a.output, a.checkpoint, a.pause, glob=a.glob, max_per_batch=a.max_per_batch
+        ).count(),
         "log-sink": lambda s, a: lines.run_log_sink(s, a.input, a.output, a.checkpoint, a.max_per_batch or 1).count(),
+        "frequent-words": lambda s, a: [
+            r.asDict() for r in lines.run_frequent_words(s, a.input, a.output, a.checkpoint, max_files=a.max_per_batch or 1).collect()
+        ],
         "word-count-stream": lambda s, a: lines.run_word_count_stream(
             s, a.input, a.output, a.checkpoint, max_files=a.max_per_batch or 1
         ).count(),
@@ -66,6 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", help="broker topic that publish-sales writes to")
     parser.add_argument("--start", choices=["latest", "earliest"], default="latest", help="where sales-monitor begins")
     parser.add_argument("--seconds", type=int, default=5, help="interval of sales-monitor")
+    parser.add_argument("--pause", default="10 minutes", help="longest time between two sales of one burst")
     parser.add_argument("--current", help="stored student table that student-writes continues")
     parser.add_argument("--url", help="JDBC URL for the employee import")
     parser.add_argument("--table", help="source table for the employee import")

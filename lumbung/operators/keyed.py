@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,3 +29,34 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 def upsert_by_key(base: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Apply ``updates`` to ``base``; re-applying the same updates changes nothing."""
     return latest_by_key(base.unionByName(updates), keys, order)
+
+
+def write_keyed(writes: DataFrame, folder: str, keys: Sequence[str], order: Sequence[str], parts: int = 64) -> None:
+    """Apply ``writes`` to the keyed table stored at ``folder``, rewriting only the parts that hold their keys.
+
+    A key's part follows from its hash.  The latest write of each key wins, as
+    in :func:`upsert_by_key`, so writes may be repeated and come in any order.
+    A table keeps the number of ``parts`` that it was begun with; choose it so
+    that a part fits into a few files.  While a job replaces its parts, readers
+    may see some of them old and some new, and a job that dies then can leave
+    one missing: keep the previous copy of a table that cannot be rebuilt.
+    """
+    part = f"part_of_{parts}"
+    new = latest_by_key(writes, keys, order).withColumn(part, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+    touched = [row[part] for row in new.select(part).distinct().collect()]  # at most ``parts`` numbers
+    try:
+        stored = writes.sparkSession.read.parquet(folder)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    else:
+        if part not in stored.columns:
+            raise ValueError(f"the table at {folder} has another number of parts than {parts}")
+        new = upsert_by_key(stored.where(F.col(part).isin(touched)), new, [*keys, part], order)
+    new.repartition(part).write.partitionBy(part).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+
+
+def read_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """The table written by :func:`write_keyed`."""
+    stored = spark.read.parquet(folder)
+    return stored.drop(*[name for name in stored.columns if name.startswith("part_of_")])

@@ -21,6 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumbung.operators.quantiles import grouped_quantiles
+
 # Largest number of distinct values ranked exactly in one task.
 EXACT_DISTINCT_LIMIT = 200_000
 # Ranges per narrowing round of an exact order statistic.
@@ -240,32 +242,16 @@ def box_stats(spark: SparkSession, df: DataFrame, col: str, whisker: float = 1.5
 
 
 def grouped_box_stats(df: DataFrame, key: str, col: str, whisker: float = 1.5) -> DataFrame:
-    """:func:`box_stats` within each group, exact, with the group's number of ``rows``.
-
-    Rows are first counted per distinct value, so a group is ranked over its
-    distinct values only: use it for columns that repeat, like whole prices.
-    """
-    runs = df.select(key, F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull()).groupBy(key, "v").agg(F.count("*").alias("c"))
-    whole = Window.partitionBy(key)
-    upto = whole.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    runs = runs.withColumns({"end": F.sum("c").over(upto), "rows": F.sum("c").over(whole)})
-
-    def quantile(prob: float) -> Column:
-        place = (F.col("rows") - 1) * F.lit(prob)
-
-        def at(rank: Column) -> Column:
-            return F.min(F.when(F.col("end") > rank, F.col("v"))).over(whole)
-
-        low = at(F.floor(place))
-        return low + (place - F.floor(place)) * (at(F.ceil(place)) - low)
-
-    runs = runs.withColumns({"q1": quantile(0.25), "median": quantile(0.5), "q3": quantile(0.75)})
+    """:func:`box_stats` within each group, exact, with the group's number of ``rows``."""
+    quartiles = grouped_quantiles(df, [key], col, {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumnRenamed(key, "_key")
+    v = F.col("_v")
+    values = df.select(key, F.col(col).cast("double").alias("_v")).where(v.isNotNull() & ~F.isnan(v))
     reach = (F.col("q3") - F.col("q1")) * whisker
-    above, below = F.col("v") >= F.col("q1") - reach, F.col("v") <= F.col("q3") + reach
-    return runs.groupBy(key, "rows", "q1", "median", "q3").agg(
-        F.min(F.when(above, F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(below, F.col("v"))).alias("upper_whisker"),
-        F.sum(F.when(above & below, 0).otherwise(F.col("c"))).alias("outliers"),
+    above, below = v >= F.col("q1") - reach, v <= F.col("q3") + reach
+    return values.join(quartiles, F.col(key).eqNullSafe(F.col("_key"))).groupBy(key, "rows", "q1", "median", "q3").agg(
+        F.min(F.when(above, v)).alias("lower_whisker"),
+        F.max(F.when(below, v)).alias("upper_whisker"),
+        F.count_if(~(above & below)).alias("outliers"),
     )
 
 

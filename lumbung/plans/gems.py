@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lumbung.operators import stats
 from lumbung.operators.aggregate import group_mean
+from lumbung.operators.quantiles import grouped_quantiles
+from lumbung.session import store
 from lumbung.sources.tables import read_table
 
 TABLE = "gems"
@@ -100,6 +104,56 @@ def gem_price_quartiles_by_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.grouped_box_stats(read_gems(spark, data_dir), "cut", "price")
 
 
+def gem_carat_quartiles_by_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of carat per cut grade."""
+    return stats.grouped_box_stats(read_gems(spark, data_dir), "cut", "carat")
+
+
+def price_cube(gems: DataFrame) -> DataFrame:
+    """Number, mean and median price of the gems for every combination of grades, all subtotals and the total.
+
+    The rows are counted per price and combination once; all levels add up
+    those counts.
+    """
+    counts = gems.groupBy(*GRADES, "price").agg(F.count("*").alias("n"))
+    sets = [[grade for k, grade in enumerate(GRADES) if level >> k & 1] + ["price"] for level in range(1 << len(GRADES))]
+    levels = counts.groupingSets(sets, *GRADES, "price").agg(F.grouping_id().alias("level"), F.sum("n").alias("n"))
+    levels = store(levels, "price-levels")
+    keys = ["level", *GRADES]
+    medians = grouped_quantiles(levels, keys, "price", {"median": 0.5}, between=False, times="n").alias("m")
+    means = levels.groupBy(*keys).agg(F.sum("n").alias("gems"), (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("mean_price"))
+    same = reduce(lambda a, b: a & b, [F.col(f"l.{key}").eqNullSafe(F.col(f"m.{key}")) for key in keys])
+    joined = means.alias("l").join(medians, same)
+    return joined.select(*[f"l.{grade}" for grade in GRADES], "gems", "mean_price", F.col("m.median").cast("bigint").alias("median_price"))
+
+
+def comparable_prices(gems: DataFrame, distance: float = 0.055) -> DataFrame:
+    """Every gem's price against the mean price of the others of equal grades and nearly equal carat.
+
+    The carats of two comparable gems differ by less than ``distance``.  Gems
+    are counted per carat first, so that a popular grade is one row per carat.
+    """
+    carat = F.col("carat")
+    finite = carat.isNotNull() & ~F.isnan(carat) & (F.abs(carat) < float("inf"))
+    sizes = gems.where(finite).groupBy(*GRADES, "carat").agg(F.count("*").alias("n"), F.sum("price").alias("sum"))
+    reach = distance - 1e-12  # a range holds its ends
+    near = f"OVER (PARTITION BY {', '.join(GRADES)} ORDER BY carat RANGE BETWEEN {reach}D PRECEDING AND {reach}D FOLLOWING)"
+    sizes = sizes.select(*GRADES, "carat", *[F.expr(f"sum({name}) {near}").alias(name) for name in ("n", "sum")])
+    others = F.coalesce(F.col("n") - 1, F.lit(0))
+    mean = F.when(others > 0, (F.col("sum") - F.col("price")) / others)
+    return gems.join(sizes, [*GRADES, "carat"], "left").select(
+        "gem_id", "price", others.alias("comparables"), mean.alias("comparable_price"), (F.col("price") - mean).alias("price_difference")
+    )
+
+
+def gem_comparable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparable_prices(read_gems(spark, data_dir))
+
+
+def gem_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_cube(read_gems(spark, data_dir))
+
+
 def fit_price(gems: DataFrame) -> PipelineModel:
     """Least squares of price on the measures and an effect per grade; the rarest level of a grade has effect 0."""
     whole = gems
@@ -210,3 +264,17 @@ SELECT cut, n AS rows, q1, median, q3,
        count(*) FILTER (price < q1 - 1.5 * (q3 - q1) OR price > q3 + 1.5 * (q3 - q1)) AS outliers
 FROM gems JOIN q USING (cut) GROUP BY ALL
 """
+
+CARAT_BOX_BY_CUT_SQL = PRICE_BOX_BY_CUT_SQL.replace("price", "carat")
+
+PRICE_BY_ALL_GRADES_SQL = """
+SELECT cut, color, clarity, count(*) AS gems, avg(price) AS mean_price, CAST(quantile_disc(price, 0.5) AS BIGINT) AS median_price
+FROM gems GROUP BY CUBE (cut, color, clarity) HAVING count(*) > 0
+"""
+
+MEAN_PRICE_OF_SIMILAR_GEMS_SQL = """
+SELECT a.gem_id, a.price, count(b.price) AS comparables, avg(b.price) AS comparable_price, a.price - avg(b.price) AS price_difference
+FROM gems a LEFT JOIN gems b ON a.cut = b.cut AND a.color = b.color AND a.clarity = b.clarity AND a.gem_id <> b.gem_id
+     AND isfinite(a.carat) AND isfinite(b.carat) AND abs(a.carat - b.carat) < 0.055
+GROUP BY a.gem_id, a.price
+"""

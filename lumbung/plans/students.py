@@ -8,11 +8,11 @@ latest write of a student number wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumbung.operators.columns import flatten_struct
-from lumbung.operators.keyed import latest_by_key
+from lumbung.operators.keyed import latest_by_key, read_keyed, write_keyed
 from lumbung.sources import documents
 from lumbung.sources.tables import read_table
 
@@ -137,6 +137,43 @@ def run_student_writes(spark: SparkSession, data_dir: str, output_dir: str, curr
     return apply_student_writes(spark, read_table(spark, data_dir, "mahasiswa_writes"), output_dir, current).count()
 
 
+def run_student_updates(spark: SparkSession, data_dir: str, table_dir: str) -> int:
+    """Job: apply the table of writes in place to the student table at ``table_dir``; return its rows."""
+    write_keyed(read_table(spark, data_dir, "mahasiswa_writes"), table_dir, ["nim"], WRITE_ORDER)
+    return read_keyed(spark, table_dir).count()
+
+
+def record_history(writes: DataFrame) -> DataFrame:
+    """Every version of each student record with the time from which and until which it held.
+
+    A write that changes nothing continues the version before it.
+    """
+    latest = latest_by_key(writes, ["nim", "write_time"], ["nama", "jurusan"])
+    by_time = Window.partitionBy("nim").orderBy("write_time")
+    record = F.struct("nama", "jurusan")
+    starts = latest.withColumn("_before", F.lag(record).over(by_time)).where(~F.col("_before").eqNullSafe(record))
+    return starts.select(
+        "nim", "nama", "jurusan", F.col("write_time").alias("valid_from"), F.lead("write_time").over(by_time).alias("valid_to")
+    )
+
+
+def records_at(history: DataFrame, time: str) -> DataFrame:
+    """The student table as it stood at ``time``."""
+    at = F.lit(time).cast("timestamp")
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).select(
+        "nim", "nama", "jurusan"
+    )
+
+
+def student_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return record_history(read_table(spark, data_dir, "mahasiswa_writes"))
+
+
+def run_student_history(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Job: store the history of all student records."""
+    student_record_history(spark, data_dir).write.parquet(output_dir)
+
+
 # Reference SQL (DuckDB dialect): latest write per key with the stated tie-breaks.
 LATEST_WRITE_PER_NIM_SQL = """
 SELECT nim, nama, jurusan, write_time FROM (
@@ -175,3 +212,12 @@ SELECT nim, documents, nama_equal, jurusan_equal,
             WHEN nama_equal AND jurusan_equal THEN 'equal' ELSE 'different' END AS status
 FROM g
 """
+
+RECORD_VERSIONS_SQL = """
+WITH w AS (SELECT * FROM mahasiswa_writes QUALIFY row_number() OVER
+             (PARTITION BY nim, write_time ORDER BY nama DESC NULLS LAST, jurusan DESC NULLS LAST) = 1),
+s AS (SELECT *, row_number() OVER t = 1 OR nama IS DISTINCT FROM lag(nama) OVER t
+                OR jurusan IS DISTINCT FROM lag(jurusan) OVER t AS new FROM w WINDOW t AS (PARTITION BY nim ORDER BY write_time))
+SELECT nim, nama, jurusan, write_time AS valid_from, lead(write_time) OVER (PARTITION BY nim ORDER BY write_time) AS valid_to
+FROM s WHERE new
+"""

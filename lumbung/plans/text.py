@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lumbung.functions.text import explode_tokens, ml_tokens, space_tokens, whitespace_words
 from lumbung.operators.features import hashed_term_counts, idf_weights
 from lumbung.operators.stats import top_k
-from lumbung.session import materialize
+from lumbung.session import materialize, store
 from lumbung.sources.documents import write_clustered
 from lumbung.sources.files import binary_lines, write_tab_lines
 from lumbung.sources.tables import read_table, scan_text
@@ -139,8 +139,8 @@ def reduce_counts(lines: DataFrame) -> DataFrame:
     key = F.when(tab > 0, F.substring_index(F.col("line"), "\t", 1)).otherwise(F.col("line"))
     rest = F.when(tab > 0, F.expr("substr(line, instr(line, '\t') + 1)"))
     good = rest.isNotNull() & rest.rlike(GOOD_COUNT)
-    value = F.when(good, F.regexp_extract(rest, GOOD_COUNT, 1).cast("decimal(38,0)"))
-    parsed = lines.select(key.alias("word"), good.alias("good"), value.alias("n"))
+    value = F.when(good, F.regexp_extract(rest, GOOD_COUNT, 1).try_cast("decimal(38,0)"))
+    parsed = lines.select(key.alias("word"), value.isNotNull().alias("good"), value.alias("n"))
     sums = parsed.groupBy("word").agg(F.bool_and("good").alias("ok"), F.sum("n").alias("total"))
     return sums.where("ok").select("word", F.col("total").cast("bigint").alias("count"))
 
@@ -180,6 +180,24 @@ def run_log_search_index(spark: SparkSession, data_dir: str, output_dir: str) ->
     write_clustered(log_search_index(spark, data_dir), output_dir, "word")
 
 
+def neighbour_pairs(lines: DataFrame) -> DataFrame:
+    """How often two words stand next to each other, and how much more often than by chance (``lift``)."""
+    words = lines.select(whitespace_words(F.lower("value")).alias("words")).where(F.size("words") > 1)
+    pairs = F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("first_word"), F.expr("slice(words, 2, size(words))").alias("second_word"))
+    counts = words.select(F.inline(pairs).alias("first_word", "second_word")).groupBy("first_word", "second_word")
+    counts = store(counts.agg(F.count("*").alias("occurrences")), "word-pairs")
+    total = counts.agg(F.sum("occurrences")).first()[0] or 0
+    firsts, seconds = (counts.groupBy(side).agg(F.sum("occurrences").alias(side[0])) for side in ("first_word", "second_word"))
+    lift = F.col("occurrences") * F.lit(float(total)) / (F.col("f").cast("double") * F.col("s"))
+    return counts.join(firsts, "first_word").join(seconds, "second_word").select(
+        "first_word", "second_word", "occurrences", lift.alias("lift")
+    )
+
+
+def log_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbour_pairs(read_lines(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect).  The class below is Java's Unicode white space.
 _WS = r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
@@ -237,3 +255,11 @@ i AS (SELECT word, file_name, count(*) AS occurrences, list_sort(list(DISTINCT l
       FROM w WHERE word <> '' GROUP BY word, file_name)
 SELECT *, count(*) OVER (PARTITION BY word) AS files FROM i
 """
+
+PAIRS_AGAINST_CHANCE_SQL = f"""
+WITH l AS (SELECT list_filter(string_split_regex(lower(value), '{_WS}'), lambda w: w <> '') AS w FROM text_lines),
+p AS (SELECT w[i] AS first_word, w[i + 1] AS second_word FROM (SELECT w, unnest(range(1, len(w))) AS i FROM l)),
+c AS (SELECT first_word, second_word, count(*) AS occurrences FROM p GROUP BY ALL)
+SELECT *, occurrences * CAST(sum(occurrences) OVER () AS DOUBLE)
+          / (sum(occurrences) OVER (PARTITION BY first_word) * sum(occurrences) OVER (PARTITION BY second_word)) AS lift FROM c
+"""

@@ -7,13 +7,9 @@ output instead of adding to it.
 * ``TablePublisher`` (complete mode): each batch holds the whole result; it
   is written as a new version and the named catalog table is re-pointed to
   it, so readers always see one complete version.
-* ``ChangelogUpserter`` (update mode): each batch holds only the keys that
-  changed; batches accumulate as a changelog and ``read_upserted`` resolves
-  the latest row per key with one grouped aggregate (merge on read).  Every
-  ``compact_every`` batches the resolved table is written as a snapshot;
-  readers start from the newest complete snapshot and read only the batch
-  folders after it (partition pruning on the batch id), so reads do not
-  grow with the age of the stream.
+* ``ChangeWriter`` (update mode): each batch holds only the keys that changed
+  and becomes one partition of the stored table; ``read_upserted`` takes the
+  latest row per key with one grouped aggregate.
 """
 
 from __future__ import annotations
@@ -22,7 +18,6 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pyarrow import fs
@@ -77,7 +72,7 @@ class TablePublisher:
 
     def restore(self, spark: SparkSession) -> None:
         """Point the table to the newest complete version, which another process may have written."""
-        newest = _newest_complete(self.folder, f"{BATCH_COLUMN}=")
+        newest = newest_complete(self.folder, f"{BATCH_COLUMN}=")
         if newest is not None:
             self._point_to(spark, f"{self.folder}/{BATCH_COLUMN}={newest}")
 
@@ -89,62 +84,18 @@ class TablePublisher:
             spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{version}'")
 
 
-class ChangelogUpserter:
-    """``foreachBatch`` function that appends each batch of changed keys under its batch id.
+class ChangeWriter:
+    """``foreachBatch`` function that stores each batch of changed keys as the partition of its batch id."""
 
-    With ``keys`` and ``schema``, every ``compact_every`` batches it also
-    writes the resolved table as a snapshot (see :func:`read_upserted`) and
-    removes the batch folders and snapshots it wrote itself that only an
-    older snapshot could still need.
-    """
-
-    def __init__(self, folder: str, keys: Sequence[str] | None = None, schema: str | None = None,
-                 compact_every: int = 100):
+    def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
-        self.keys = list(keys) if keys else None
-        self.schema = schema
-        self.compact_every = compact_every
-        self.batches: list[int] = []
-        self.snapshots: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.folder}/{BATCH_COLUMN}={batch_id}")
-        if batch_id not in self.batches:
-            self.batches.append(batch_id)
-        if self.keys and batch_id > 0 and batch_id % self.compact_every == 0:
-            spark = batch.sparkSession
-            resolved = _resolved_log(spark, self.folder, self.keys, self.schema)
-            resolved.write.mode("overwrite").parquet(f"{self.folder}/{SNAPSHOTS}/upto={batch_id}")
-            if batch_id not in self.snapshots:
-                self.snapshots.append(batch_id)
-            self._prune()
-
-    def _prune(self) -> None:
-        # Readers start from the newest or the previous snapshot; anything this
-        # sink wrote that only older snapshots could need is removed.
-        if len(self.snapshots) < 2:
-            return
-        previous = self.snapshots[-2]
-        for b in [b for b in self.batches if b <= previous]:
-            filesystem, path = filesystem_for(f"{self.folder}/{BATCH_COLUMN}={b}")
-            filesystem.delete_dir(path)
-            self.batches.remove(b)
-        for u in self.snapshots[:-2]:
-            filesystem, path = filesystem_for(f"{self.folder}/{SNAPSHOTS}/upto={u}")
-            filesystem.delete_dir(path)
-            self.snapshots.remove(u)
-
 
-SNAPSHOTS = "_snapshots"
 
-
-def _latest_snapshot(folder: str) -> int | None:
-    """Batch id covered by the newest snapshot that finished writing."""
-    return _newest_complete(f"{folder}/{SNAPSHOTS}", "upto=")
-
-
-def _newest_complete(folder: str, prefix: str) -> int | None:
-    """Highest number of the ``<prefix><number>`` folders that finished writing (have ``_SUCCESS``)."""
+def newest_complete(folder: str, prefix: str, below: int | None = None) -> int | None:
+    """Highest number, ``below`` the given one, of the ``<prefix><number>`` folders that finished writing."""
     filesystem, root = filesystem_for(folder)
     try:
         entries = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
@@ -157,33 +108,21 @@ def _newest_complete(folder: str, prefix: str) -> int | None:
             marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
             if marker.type == fs.FileType.File:
                 done.append(int(name[len(prefix):]))
-    return max(done) if done else None
-
-
-def _resolved_log(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Latest row per key, with the batch id it came from."""
-    full = f"{schema}, {BATCH_COLUMN} BIGINT"
-    log = spark.read.schema(full).parquet(folder)
-    upto = _latest_snapshot(folder)
-    if upto is not None:
-        snapshot = spark.read.schema(full).parquet(f"{folder}/{SNAPSHOTS}/upto={upto}")
-        log = snapshot.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(upto)))
-    return latest_by_key(log, keys, [BATCH_COLUMN])
+    return max((number for number in done if below is None or number < below), default=None)
 
 
 def read_upserted(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The keyed table behind a changelog: for each key, its row from the latest batch.
+    """The keyed table behind stored changes: for each key, its row from the latest batch.
 
-    Reads the newest complete snapshot and the batches after it.  While no
-    batch has been written yet the table is empty.
+    While no batch has been written yet the table is empty.
     """
     try:
-        spark.read.schema(f"{schema}, {BATCH_COLUMN} BIGINT").parquet(folder).schema
+        changes = spark.read.schema(f"{schema}, {BATCH_COLUMN} BIGINT").parquet(folder)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    return _resolved_log(spark, folder, keys, schema).drop(BATCH_COLUMN)
+    return latest_by_key(changes, keys, [BATCH_COLUMN]).drop(BATCH_COLUMN)
 
 
 def read_table_or_empty(spark: SparkSession, name: str, schema: str) -> DataFrame:

@@ -127,5 +127,6 @@ def test_profile_reaches_any_depth_and_mixed_types(spark):
 def test_only_well_formed_objects_are_documents(spark):
     # Made-up bodies, most of them deliberately broken.
     bodies = ['{"a": 1}', '{"a": 1} junk', '{"a": 1}}', "{'a': 1}", "[1]", "1", "", None, "{}", '{"a": 1}, {"a": 2}']
+    bodies += ['{"a": 1}]', '{"a": 1}] junk', '{"a": NaN}', '{"a": 1}, "b": {"c": 2}', '{"a": 1}]}']
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert [r.body for r in rows.where(documents.is_json_object(F.col("body"))).collect()] == ['{"a": 1}', "{}"]
