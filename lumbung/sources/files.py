@@ -166,9 +166,23 @@ def read_quoted_csv(
     )
 
 
+def percent_decoded(text: Column) -> Column:
+    """``text`` with its percent codes resolved; a plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(file_path: Column, root_name: str) -> Column:
-    """The part of a file URI after the folder named ``root_name``."""
-    return F.regexp_extract(file_path, "/" + root_name.replace(".", "\\.") + "(/.*)$", 1)
+    """The path after the folder named ``root_name``, from a file URI."""
+    return percent_decoded(F.regexp_extract(file_path, "/" + root_name.replace(".", "\\.") + "(/.*)$", 1))
+
+
+def visible_path(path: Column) -> Column:
+    """``path`` with percent codes for what makes Spark overlook a file: names that begin with ``_`` or ``.``.
+
+    :func:`percent_decoded` gives the path back.
+    """
+    coded = F.replace(path, F.lit("%"), F.lit("%25"))
+    return F.regexp_replace(F.regexp_replace(coded, "(^|/)_", "$1%5F"), r"(^|/)\.", "$1%2E")
 
 
 def write_tab_lines(df: DataFrame, cols: Sequence[str], path: str) -> None:

@@ -52,6 +52,15 @@ def test_landing_keeps_bytes(spark, odd, scratch):
                 assert fh.read() == f["content"]
 
 
+def test_csv_files_of_any_name_are_read(spark, scratch):
+    # Made-up names that Spark would overlook or write in another way.
+    names = ["a b+c%20.csv", "part-0", "_h.csv", ".hidden", "sub/_x/é=1.csv", "plain.csv"]
+    rows = [(f"/dataset/{name}", bytearray(f"id,text\n{k},x\n".encode())) for k, name in enumerate(names)]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    got = ingest.land_and_read_csv(spark, files, os.path.join(scratch, "land")).collect()
+    assert {r.path: r.id for r in got} == {f"/dataset/{name}": k for k, name in enumerate(names)}
+
+
 def test_made_up_csv_quirks(spark, scratch):
     # Made-up file: BOM, CRLF endings, quoted comma, doubled quote, inner line
     # break, empty quoted and unquoted text, a bad id and a repeated record.
