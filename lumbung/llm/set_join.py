@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumbung.llm.components import connected_components
@@ -77,8 +77,13 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
             yield counted(held)
 
     counts = docs.select("_text").mapInArrow(count, "shingle long, times long")
-    top = counts.groupBy("shingle").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(COUNTED_SHINGLES)
-    return top.toArrow().column(0).to_numpy()[::-1]
+    counts = materialize(counts.groupBy("shingle").agg(F.sum("times").alias("times")))
+    # How many shingles occur so often, from the most frequent on, tells where to cut.
+    upto = Window.orderBy(F.desc("times")).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = counts.groupBy("times").agg(F.count("*").alias("n")).withColumn("n", F.sum("n").over(upto))
+    least = sizes.where(F.col("n") <= COUNTED_SHINGLES).agg(F.min("times")).first()[0]
+    top = counts.where(F.col("times") >= F.lit(least)).toArrow()
+    return top.column("shingle").to_numpy()[np.lexsort((top.column("shingle").to_numpy(), top.column("times").to_numpy()))]
 
 
 def needed_overlap(left, right, percent: int):
@@ -128,6 +133,7 @@ def similar_documents(
             )
 
     indexed = materialize(docs.mapInArrow(index, f"_id {id_type}, _size long, _digest binary, _outline binary, _firsts array<long>"))
+    order.destroy()
     # Equal sets have equal answers: one of them is joined for all.
     equal = indexed.where("_size > 0").groupBy("_digest").agg(F.min("_id").alias("_same"), F.min_by("_firsts", "_id").alias("_firsts"), F.first("_size").alias("_size"))
     entries = equal.select(F.col("_same").alias("_id"), "_size", F.posexplode("_firsts").alias("_at", "_shingle"))
@@ -181,8 +187,9 @@ def similar_documents(
 
     others = rest.mapInArrow(pair, f"_lead {id_type}, _id {id_type}").distinct()
     more = materialize(overlaps(others).where(similar).select("_lead", "_id"))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), "_lead", "_id")
+    # The groups found so far stand for the links within them.
+    known = groups.select(F.col("component").alias("_lead"), F.col("node").alias("_id"))
+    groups = connected_components(known.unionByName(more), "_lead", "_id")
     linked = indexed.select("_id", "_size", "_digest").join(equal.select("_digest", "_same"), "_digest", "left")
     linked = linked.join(groups.withColumnRenamed("node", "_same"), "_same", "left")
     return linked.select(
@@ -261,7 +268,7 @@ def _leading(percent: int):
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, leader, tied = None, None, False  # the entry held back, its leader, and whether it follows another
         for batch in batches:
-            columns = [batch.column(name).to_numpy() for name in names]
+            columns = [batch.column(name).to_numpy(zero_copy_only=False) for name in names]
             if last is not None:
                 columns = [np.concatenate([held, column]) for held, column in zip(last, columns, strict=True)]
             shingle, ids, size, _ = columns
@@ -287,7 +294,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
     """The runs of a partition that is sorted by shingle and leader, one after the other."""
     rest = None
     for batch in batches:
-        columns = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+        columns = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
         if rest is not None:
             columns = {name: np.concatenate([rest[name], values]) for name, values in columns.items()}
         shingle, lead = columns["_shingle"], columns["_lead"]

@@ -90,13 +90,19 @@ def unit_rows(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return usable, np.array([row / norm for row, norm, fine in zip(rows, norms, usable, strict=True) if fine])
 
 
-def compare(near: np.ndarray, codes: np.ndarray, table: int, blocks: np.ndarray, split: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Links per vector that no earlier table has found, and each vector's smallest index reachable here."""
+def compare(
+    near: np.ndarray, codes: np.ndarray, times: np.ndarray, table: int, blocks: np.ndarray, split: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links per vector that no earlier table has found, and each vector's smallest index reachable here.
+
+    A vector that stands for several equal ones (``times``) counts as many links.
+    """
     if split:
         near = near & (blocks[:, None] != blocks[None, :])
     first, second = np.nonzero(np.triu(near, 1))
     new = ~(codes[first, :table] == codes[second, :table]).any(axis=1)
-    count = np.bincount(first[new], minlength=len(near)) + np.bincount(second[new], minlength=len(near))
+    first_new, second_new = first[new], second[new]
+    count = np.bincount(first_new, times[second_new], len(near)) + np.bincount(second_new, times[first_new], len(near))
     root, before = np.arange(len(near)), None
     while before is None or (root != before).any():
         before = root.copy()
@@ -118,15 +124,25 @@ def similar_vectors(
     must be unique and not null.  An empty table gives no rows.
     """
     vectors = vectors.select(F.col(id_column).alias("_id"), F.col(vector_column).cast("array<double>").alias("_vector"))
-    square = F.aggregate("_vector", F.lit(0.0), lambda sum_, x: sum_ + x * x)
-    usable = vectors.where((square > 0) & (square < float("inf")))
+    peak = F.array_max(F.transform("_vector", F.abs))
+    fine = (peak > 0) & (peak < float("inf")) & ~F.exists("_vector", lambda x: x.isNull())
+    # Scaled by a power of two, which rounds nothing, no vector is too long or too short to be measured.
+    scale = F.pow(F.lit(2.0), -F.floor(F.log2("_peak")))
+    scaled = F.get(F.transform(F.array(scale), lambda by: F.transform("_vector", lambda x: x * by)), F.lit(0))
+    vectors = vectors.withColumn("_peak", F.when(fine, peak)).select("_id", F.when(F.col("_peak").isNotNull(), scaled).alias("_vector"))
+    # Equal vectors have equal answers: one of them is compared for all.
+    usable = vectors.where(F.col("_vector").isNotNull()).groupBy("_vector").agg(F.min("_id").alias("_id"), F.count("*").alias("_times"))
+    usable = materialize(usable)
     sizes = usable.groupBy(F.size("_vector").alias("size")).count().where("count > 1").orderBy("size").collect()
-    if not sizes:
-        return vectors.select(F.col("_id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("_id").alias("component_id"), F.lit(True).alias("kept"))
-    found = reduce(DataFrame.unionByName, [_links(usable.where(F.size("_vector") == size), total, threshold) for size, total in sizes])
+    found = [_links(usable.where(F.size("_vector") == size), total, threshold) for size, total in sizes]
+    nothing = usable.limit(0).select("_id", F.col("_id").alias("_root"), F.col("_times").alias("_links"))
+    found = reduce(DataFrame.unionByName, found, nothing)
     counts = found.groupBy("_id").agg(F.sum("_links").alias("_links"))
     groups = connected_components(found, "_id", "_root").withColumnRenamed("node", "_id")
-    joined = vectors.select("_id").join(counts, "_id", "left").join(groups, "_id", "left")
+    answers = usable.join(counts, "_id", "left").join(groups, "_id", "left").select(
+        "_vector", (F.coalesce("_links", F.lit(0)) + F.col("_times") - 1).alias("_links"), F.coalesce("component", "_id").alias("component")
+    )
+    joined = vectors.join(answers, "_vector", "left")
     component = F.coalesce("component", "_id")
     return joined.select(
         F.col("_id").alias(id_column),
@@ -137,7 +153,7 @@ def similar_vectors(
 
 
 def _links(usable: DataFrame, total: int, threshold: float) -> DataFrame:
-    """``_id``, ``_root`` and ``_links`` for each bucket's linked vectors; all ``total`` vectors have one length."""
+    """``_id``, ``_root`` and ``_links`` for each bucket's linked vectors; all ``total`` vectors differ and have one length."""
     drawn = F.pmod(F.xxhash64(F.lit("sample"), "_id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / total) * (1 << 30))
     sample = usable.where(drawn).select("_vector").toArrow().column(0).combine_chunks()
     if len(sample) < 2:
@@ -156,13 +172,14 @@ def _links(usable: DataFrame, total: int, threshold: float) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(
                     {
                         "_id": batch.column(0).filter(pa.array(fine)),
+                        "_times": batch.column(2).filter(pa.array(fine)),
                         "_unit": pa.array([row.tobytes() for row in rows], pa.binary()),
                         "_codes": pa.array(codes.tolist(), pa.list_(pa.int32())),
                     }
                 )
 
     id_type = usable.schema["_id"].dataType.simpleString()
-    coded = materialize(usable.mapInArrow(encode, f"_id {id_type}, _unit binary, _codes array<int>"))
+    coded = materialize(usable.select("_id", "_vector", "_times").mapInArrow(encode, f"_id {id_type}, _times long, _unit binary, _codes array<int>"))
     entries = coded.select("*", F.posexplode("_codes").alias("_table", "_code"))
     # A bucket of more than BLOCK vectors is dealt out in blocks; each pair of blocks meets in one place.
     large = entries.groupBy("_table", "_code").count().where(F.col("count") > BLOCK)
@@ -172,7 +189,7 @@ def _links(usable: DataFrame, total: int, threshold: float) -> DataFrame:
     entries = entries.withColumn("_block", F.pmod(F.xxhash64("_id"), parts).cast("int"))
     entries = entries.withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
     place = [F.col("_table"), F.col("_code"), F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high")]
-    placed = entries.select("_id", "_unit", "_codes", *place, "_block")
+    placed = entries.select("_id", "_times", "_unit", "_codes", *place, "_block")
     keys = ["_table", "_code", "_low", "_high"]
     peers = placed.repartition(*keys).sortWithinPartitions(*keys, "_id")
 
@@ -207,14 +224,14 @@ def _links_in(table: pa.Table, starts: np.ndarray, threshold: float, tables: int
     ids = table.column("_id").combine_chunks()
     units = np.frombuffer(b"".join(table.column("_unit").to_pylist())).reshape(table.num_rows, -1)
     codes = table.column("_codes").combine_chunks().flatten().to_numpy().reshape(-1, tables)
-    number, low, high, block = (table.column(name).to_numpy() for name in ("_table", "_low", "_high", "_block"))
+    number, low, high, block, times = (table.column(name).to_numpy() for name in ("_table", "_low", "_high", "_block", "_times"))
     rows, roots, links = [], [], []
     for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
         if end - begin > 1:
             near = units[begin:end] @ units[begin:end].T >= threshold
             if near.sum() > end - begin:
                 split = low[begin] != high[begin]
-                count, root = compare(near, codes[begin:end], number[begin], block[begin:end], split)
+                count, root = compare(near, codes[begin:end], times[begin:end], number[begin], block[begin:end], split)
                 linked = np.flatnonzero((root != np.arange(len(root))) | (count > 0))
                 rows.append(linked + begin)
                 roots.append(root[linked] + begin)

@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from lumbung.llm import byte_bpe, exact_dedup, language_model, line_dedup, mixing, quality, set_join, sharding
+from lumbung.llm import byte_bpe, components, exact_dedup, language_model, line_dedup, mixing, quality, set_join, sharding
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -187,8 +187,9 @@ def shingles(text, width):
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-@pytest.mark.parametrize("percent", [60, 85])
-def test_similar_documents_equal_brute_force(spark, percent):
+@pytest.mark.parametrize(("percent", "links"), [(60, 1_000_000), (60, 3), (85, 1_000_000)])
+def test_similar_documents_equal_brute_force(spark, monkeypatch, percent, links):
+    monkeypatch.setattr(components, "TASK_LINKS", links)
     # Made-up texts: chains of small changes, so that groups hold pairs that are not alike themselves.
     words = [f"w{k}" for k in range(60)]
     rows = [(i, " ".join(words[i % 7 * 2 :] + [f"z{i // 7}"] * (i // 7)), "s") for i in range(42)]
@@ -200,8 +201,12 @@ def test_similar_documents_equal_brute_force(spark, percent):
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    found = set_join.similar_documents(spark.createDataFrame(rows, SCHEMA), percent, 4).collect()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = set_join.similar_documents(docs, percent, 4).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
+    named = docs.withColumn("doc_id", F.format_string("%04d", "doc_id"))
+    found = set_join.similar_documents(named, percent, 4).collect()
+    assert {int(r.doc_id): int(r.component_id) for r in found} == {i: group[i] for i in sets}
 
 
 def test_empty_tables(no_docs, vocabulary):

@@ -83,3 +83,13 @@ def test_conversations_come_back_from_packs(spark, vocabulary):
     assert found[5000].learnt == control and found[5001].learnt == "É\n<"
     tokens = sum(len(row.tokens) for row in packs.select("tokens").collect())
     assert tokens < 4 * 12 * 1200  # far less than every conversation by itself
+
+
+def test_equal_and_extreme_vectors_count_all_their_links(spark):
+    # Made-up vectors: 3,000 equal ones, some of the same direction at other lengths, and two near them.
+    rows = [(k, [3.0, 4.0, 0.0]) for k in range(3000)] + [(3000 + k, [3.0 * size, 4.0 * size, 0.0]) for k, size in enumerate([2.0**600, 2.0**-700])]
+    rows += [(4000, [3.0, 4.0, 1.0]), (4001, [3.0, 4.0, -1.4]), (4002, [0.0, 0.0, 1e300]), (4003, [1e-9, 0.0, 2e300])]
+    found = {r.vec_id: (r.component_id, r.n_links) for r in vector_dedup.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert all(found[k] == (0, 3003) for k in range(3002))
+    assert found[4000] == (0, 3002) and found[4001] == (0, 3002)
+    assert found[4002] == found[4003] == (4002, 1)
