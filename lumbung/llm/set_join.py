@@ -139,7 +139,11 @@ def similar_documents(
     entries = equal.select(F.col("_same").alias("_id"), "_size", F.posexplode("_firsts").alias("_at", "_shingle"))
     lists = entries.repartition("_shingle").sortWithinPartitions("_shingle", "_size", "_id")
     kind = f"_shingle long, _id {id_type}, _size long, _at int, _lead {id_type}"
-    shared = materialize(lists.mapInArrow(_leading(percent), kind))
+    runs = materialize(lists.mapInArrow(_leading(percent), kind))
+    # The set with the fewest rarer shingles is most like the others of its run, so its answers settle the most.
+    central = runs.groupBy("_shingle", F.col("_lead").alias("_first")).agg(F.min(F.struct("_at", "_size", "_id"))["_id"].alias("_lead"))
+    shared = runs.withColumnRenamed("_lead", "_first").join(central, ["_shingle", "_first"]).drop("_first")
+    shared = materialize(shared)
     outlines = indexed.select("_id", "_outline")
 
     def overlaps(pairs: DataFrame) -> DataFrame:
@@ -260,8 +264,8 @@ def _leading(percent: int):
     """The task that keeps the entries which share their shingle with a set of similar size.
 
     Sets stand in order of size, so a list falls into runs where each set is
-    close enough in size to the one before; pairs lie within runs.  The first
-    set of a run leads it.
+    close enough in size to the one before; pairs lie within runs.  ``_lead``
+    is the first set of the run and so names it.
     """
     names = ("_shingle", "_id", "_size", "_at")
 
