@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumbung.session import store
+
 #: A line of so many words is a passage by itself.
 LONG_LINE = 40
 #: Stretches of fewer words than this always stay: headings and short stock phrases are no passages.
@@ -55,8 +57,9 @@ def _passage_size(words: Column) -> Column:
 def shortest_passages(text: Column) -> Column:
     """The shortest passages that begin or end at each chunk, as ``array<struct<start, size, hash, check>>``.
 
-    ``start`` and ``size`` count chunks.  Two hashes of the lines, 128 bits
-    together, stand for the passage; blank lines after a line do not count.
+    ``start`` and ``size`` count chunks.  Two hashes stand for the passage, each
+    made of a hash of its own of every line, so together they tell texts apart
+    by 128 bits; blank lines after a line do not count.
     """
     # All chunks but a blank first one hold a word, so no passage needs more chunks than this.
     most = LEAST_WORDS + 1
@@ -79,15 +82,17 @@ def shortest_passages(text: Column) -> Column:
         )
 
         def hashed(part: Column) -> Column:
-            marks = F.slice(chunks["marks"], part["start"] + 1, part["size"])
-            return F.struct(
-                part["start"].alias("start"), part["size"].alias("size"), F.xxhash64(marks).alias("hash"), F.xxhash64(F.lit(1), marks).alias("check")
-            )
+            marks, checks = (F.slice(chunks["marks"][name], part["start"] + 1, part["size"]) for name in ("mark", "check"))
+            return F.struct(part["start"].alias("start"), part["size"].alias("size"), F.xxhash64(marks).alias("hash"), F.xxhash64(checks).alias("check"))
 
         return F.transform(F.concat(F.filter(begun, lambda part: part["size"] > 0), ended), hashed)
 
     def marked(chunks: Column) -> Column:
-        marks = F.transform(chunks, lambda chunk: F.xxhash64(F.substring_index(chunk["text"], "\n", 1)))
+        def mark(chunk: Column) -> Column:
+            line = F.substring_index(chunk["text"], "\n", 1)
+            return F.struct(F.xxhash64(line).alias("mark"), F.xxhash64(F.lit(1), line).alias("check"))
+
+        marks = F.transform(chunks, mark)
         return F.struct(F.transform(chunks, lambda chunk: chunk["words"]).alias("words"), marks.alias("marks"))
 
     # Each step binds its input to a lambda's variable, so that it is computed once and not for every line.
@@ -112,11 +117,14 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     passages = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("_id"), F.inline(shortest_passages(F.col(text_column))).alias("_start", "_size", "_hash", "_check")
     )
-    so_far = Window.partitionBy("_hash", "_check").orderBy("_id", "_start").rowsBetween(Window.unboundedPreceding, 0)
+    passages = store(passages, "passages")
+    # The first occurrence of each passage, found with a partial step in every task, however common the passage is.
+    first = F.min(F.struct("_id", "_start")).alias("_first")
+    firsts = passages.groupBy("_hash", "_check").agg(first, F.count("*").alias("_times")).where("_times > 1").drop("_times")
     # A passage that overlaps its own first occurrence, as in a run of equal lines, is no second one.
-    repeated = passages.select(
-        "_id", "_start", (F.col("_start") + F.col("_size")).alias("_end"), F.first("_id").over(so_far).alias("_first"), F.first("_start").over(so_far).alias("_at"), "_size"
-    ).where((F.col("_id") != F.col("_first")) | (F.col("_start") >= F.col("_at") + F.col("_size")))
+    repeated = passages.join(firsts, ["_hash", "_check"]).select(
+        "_id", "_start", (F.col("_start") + F.col("_size")).alias("_end"), "_first", "_size"
+    ).where((F.col("_id") != F.col("_first._id")) | (F.col("_start") >= F.col("_first._start") + F.col("_size")))
     before = Window.partitionBy("_id").orderBy("_start", "_end").rowsBetween(Window.unboundedPreceding, -1)
     cut = repeated.select("_id", "_start", "_end", F.coalesce(F.max("_end").over(before), F.lit(0)).alias("_cut_to"))
     gap = F.struct(F.col("_cut_to").alias("start"), (F.col("_start") - F.col("_cut_to")).alias("size"))
