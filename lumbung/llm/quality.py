@@ -183,7 +183,10 @@ def fit_scorer(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         return None
     labels = fit_labellers(patterns)
     part = min(1.0, TRAINING_DOCUMENTS / sum(patterns.values()))
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_column)), F.lit(1 << 30)) < int(part * (1 << 30))
+    # Rows without an id are drawn by their place.
+    chance = F.when(F.col(id_column).isNotNull(), F.xxhash64(F.lit("sample"), F.col(id_column)))
+    chance = chance.otherwise(F.xxhash64(F.lit("sample"), F.monotonically_increasing_id()))
+    drawn = F.pmod(chance, F.lit(1 << 30)) < int(part * (1 << 30))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [batch.column(0).cast(pa.large_string()) for batch in batches]
