@@ -29,17 +29,26 @@ def by_id() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
 
 
+def set_apart(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with other names for the columns that a stage's own ones would replace, and how to name them back."""
+    back = {f"_own_{name}": name for name in names}
+    return docs.withColumnsRenamed({name: own for own, name in back.items()}), back
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    good = quality.score_quality(docs).where("good").select(*docs.columns)
-    return good.withColumn(ROW, F.monotonically_increasing_id())
+    rows, back = set_apart(docs, "quality", "good")
+    good = quality.score_quality(rows).where("good").withColumn(ROW, F.monotonically_increasing_id())
+    return good.select(*rows.columns, ROW).withColumnsRenamed(back)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts; a document made of nothing else goes."""
-    cleaned = line_dedup.drop_repeated_passages(with_rows(docs).withColumn("_order", by_id()), "_order")
+    rows, back = set_apart(with_rows(docs).withColumn("_order", by_id()), "removed_chunks")
+    cleaned = line_dedup.drop_repeated_passages(rows, "_order")
     has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return cleaned.where((F.col("removed_chunks") == 0) | has_words).select(*docs.columns)
+    kept = cleaned.where((F.col("removed_chunks") == 0) | has_words)
+    return kept.select(*rows.columns).withColumnsRenamed(back).select(*docs.columns)
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
