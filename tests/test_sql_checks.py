@@ -64,6 +64,15 @@ CHECKS = [
     (ledger.sales_clean_ledger, ledger.FIRST_MESSAGE_PER_SALE_SQL),
     (ledger.sales_daily_trend, ledger.DAILY_PRODUCT_TREND_SQL),
     (ledger.sales_late_records, ledger.LATE_BY_WINDOW_AND_PRODUCT_SQL),
+    (ledger.sales_price_changes, ledger.PRICE_AN_HOUR_BEFORE_SQL),
+    (ledger.sales_missing_transactions, ledger.UNSEEN_TRANSACTIONS_SQL),
+    (sales_streams.sales_live_ledger, ledger.FIRST_MESSAGE_PER_SALE_SQL),
+    (sales_streams.sales_bursts, ledger.BURSTS_BY_GAPS_SQL),
+    (students.student_record_history, students.RECORD_VERSIONS_SQL),
+    (text.log_collocations, text.PAIRS_AGAINST_CHANCE_SQL),
+    (gems.gem_carat_quartiles_by_cut, gems.CARAT_BOX_BY_CUT_SQL),
+    (gems.gem_price_cube, gems.PRICE_BY_ALL_GRADES_SQL),
+    (gems.gem_comparable_prices, gems.MEAN_PRICE_OF_SIMILAR_GEMS_SQL),
 ]
 
 
