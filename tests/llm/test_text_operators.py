@@ -150,6 +150,35 @@ def test_cut_lines_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs).collect()} == expected
 
 
+def test_lines_with_equal_hashes_are_compared(spark, monkeypatch):
+    # Made-up lines of 50 words; the hash is made to tell them apart by their first word alone.
+    monkeypatch.setattr(line_dedup, "line_hash", lambda line: F.xxhash64(F.substring_index(line, " ", 1)))
+    line = lambda first, rest: f"{first} " + " ".join(f"{rest}{j}" for j in range(49))
+    rows = [(i, f"{line('same', f'd{i}w')}\n{line('copied', 'c')}", "s") for i in range(5)]
+    cleaned = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert cleaned == {i: text if i == 0 else text.split("\n")[0] for i, text, _ in rows}
+
+
+def test_inserted_lines_move_only_the_chunks_next_to_them(spark):
+    # Made-up lines; the second text has one more line in the middle.
+    lines = [f"line {k} of a text" for k in range(200)]
+    rows = [(1, "\n".join(lines), "s"), (2, "\n".join([*lines[:100], "one more", *lines[100:]]), "s")]
+    marks = F.transform(F.split("text", "\n"), line_dedup.line_hash)
+    measured = F.struct(F.transform(marks, lambda _: F.lit(5)).alias("words"), marks.alias("marks"))
+    found = spark.createDataFrame(rows, SCHEMA).select("doc_id", F.inline(line_dedup.content_chunks(measured))).collect()
+    one, two = ({tuple(r._key) for r in found if r.doc_id == i} for i in (1, 2))
+    assert len(one) > 30 and len(one - two) <= 2 and sum(map(len, two)) == 201
+
+
+def test_rows_that_share_an_id_are_cut_apart(spark):
+    # Made-up lines; id 1 is given to two texts, id 2 to two equal ones.
+    copied = " ".join(f"c{j}" for j in range(50))
+    rows = [(1, f"first\n{copied}", "s"), (1, f"second\n{copied}", "s"), (2, f"third\n{copied}", "s"), (2, f"third\n{copied}", "s")]
+    cleaned = sorted((r.doc_id, r.text) for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert sorted(text.count("c49") for i, text in cleaned if i == 1) == [0, 1]
+    assert cleaned[2:] == [(2, "third"), (2, "third")]
+
+
 def test_chunks_join_to_the_text(odd_docs):
     chunks = line_dedup.line_chunks(F.col("text"))
     joined = odd_docs.select("text", F.array_join(F.transform(chunks, lambda c: c["text"]), "\n").alias("again"))
