@@ -4,13 +4,12 @@ The chance of a token is the chance of its class in its context times its
 chance within the class.  Classes are predicted by a log-linear model over
 hashed n-gram and skip features; within a class, tokens go by their training
 counts.  Every training partition runs gradient updates from the same start,
-and the partitions' weights are averaged by the tokens they saw.  All chances
-of a context add up to one, tokens never seen included.
+and each feature's weights are averaged over the partitions that saw it.  All
+chances of a context add up to one, tokens never seen included.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,12 +23,14 @@ from lumbung.llm.words import Words, mix, slices, words_of
 from lumbung.session import materialize
 
 #: The most frequent tokens have a class each; the others share classes by their last two bytes.
-OWN_CLASSES = 16
-SHARED_CLASSES = 16
+OWN_CLASSES = 32
+SHARED_CLASSES = 32
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 
-#: Rows of the weight table; features are hashed into them.
-FEATURE_ROWS = 1 << 13
+#: The weight table has a row for about so many distinct tokens; features are hashed into the rows.
+TOKENS_A_ROW = 4
+#: Its least and most rows; each task holds the table, 16 MB at most.
+FEWEST_ROWS, MOST_ROWS = 1 << 10, 1 << 16
 #: Words before the token that make up each feature: one, two, and the one before the last.
 CONTEXTS = ((1,), (1, 2), (2,))
 #: Tokens per gradient update, and the size of its step.
@@ -56,8 +57,13 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     )
 
 
-def contexts_of(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Weight rows of every token's features; what lies before a text counts as its end does."""
+def table_rows(distinct_tokens: int) -> int:
+    """Rows of the weight table for so many distinct tokens, a power of two."""
+    return min(max(FEWEST_ROWS, 1 << (distinct_tokens // TOKENS_A_ROW).bit_length()), MOST_ROWS)
+
+
+def contexts_of(tokens: np.ndarray, offsets: np.ndarray, table: int) -> np.ndarray:
+    """Rows of every token's features in a table of so many; what lies before a text counts as its end does."""
     place = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
     lagged = {lag: np.where(place >= lag, np.roll(tokens, lag), END) for lag in (1, 2)}
     rows = []
@@ -65,7 +71,7 @@ def contexts_of(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         joint = np.full(len(tokens), k + 1, np.uint64)
         for lag in lags:
             joint = mix(joint * np.uint64(0x9E3779B97F4A7C15) + lagged[lag])
-        rows.append((joint % np.uint64(FEATURE_ROWS)).astype(np.int64))
+        rows.append((joint % np.uint64(table)).astype(np.int64))
     return np.stack(rows)
 
 
@@ -85,7 +91,7 @@ def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rows: np.nda
     gradient = np.exp(log_chances(weights, bias, rows))
     gradient[np.arange(len(classes)), classes] -= 1
     for feature in rows:
-        order = np.argsort(feature.astype(np.int16), kind="stable")
+        order = np.argsort(feature.astype(np.uint16), kind="stable")
         starts = np.flatnonzero(np.diff(feature[order], prepend=-1))
         touched = feature[order[starts]]
         total = np.add.reduceat(gradient.take(order, axis=0), starts, axis=0)
@@ -146,44 +152,46 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     own = np.sort(known[:OWN_CLASSES]) if len(known) else np.array([END])
     is_own = F.col("token").isin([int(token) for token in own.view(np.int64)])
     by_ending = counts.where(~is_own).groupBy("ending").agg(F.sum(F.col("count") + 1)).collect()
-    # Each class keeps the share of one more token for those never seen.
-    mass = np.ones(CLASSES)
+    # Each shared class keeps the share of one more token for those never seen; without any training, so does the end's.
+    mass = np.where(np.arange(CLASSES) < (OWN_CLASSES if len(known) else 0), 0.0, 1.0)
     mass[np.searchsorted(own, known[:OWN_CLASSES])] += times[:OWN_CLASSES] + 1
     for ending, tokens in by_ending:
         mass[ending] += tokens
-    bias = np.log(mass / mass.sum()).astype(np.float32)
+    with np.errstate(divide="ignore"):  # A small vocabulary leaves classes empty; their chance is 0.
+        bias, mass = np.log(mass / mass.sum()).astype(np.float32), np.log10(mass)
+    table = table_rows(distinct)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
-        seen, learnt = np.zeros(FEATURE_ROWS, np.float32), 0
+        weights, seen, learnt = np.zeros((table, CLASSES), np.float32), np.zeros(table, np.float32), 0
         for piece in slices(batches):
             tokens, endings, offsets = tokens_of(piece.column(0))
-            rows, classes = contexts_of(tokens, offsets), _class_of(tokens, endings, own)
+            rows, classes = contexts_of(tokens, offsets, table), _class_of(tokens, endings, own)
             for first in range(0, len(tokens), TOKENS_A_STEP):
                 part = slice(first, first + TOKENS_A_STEP)
                 update(weights, seen, bias, rows[:, part], classes[part])
             learnt += len(tokens)
-        if learnt:
-            blocks = np.split(weights, 64)
-            yield pa.RecordBatch.from_pydict({"block": list(range(64)), "weights": [b.tobytes() for b in blocks], "tokens": [learnt] * 64})
+        for touched in np.array_split(np.flatnonzero(seen), 16):
+            yield pa.RecordBatch.from_pydict(
+                {"row": touched, "weights": [row.tobytes() for row in weights[touched]], "tokens": np.full(len(touched), learnt)}, schema=learnt_rows
+            )
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        tokens: Counter = Counter()
+        sums, tokens = np.zeros((table, CLASSES)), np.zeros(table)
         for batch in batches:
-            for block, weights, seen in zip(*[column.to_pylist() for column in batch.columns], strict=True):
-                sums[block] = sums.get(block, 0.0) + np.frombuffer(weights, np.float32) * float(seen)
-                tokens[block] += seen
-        if sums:
-            means = [(total / tokens[block]).astype(np.float32).tobytes() for block, total in sums.items()]
-            yield pa.RecordBatch.from_pydict({"block": list(sums), "weights": means})
-
-    learnt = docs.mapInArrow(learn, "block long, weights binary, tokens long")
-    blocks = learnt.repartition("block").mapInArrow(average, "block long, weights binary").orderBy("block").collect()
-    weights = np.frombuffer(b"".join(row[1] for row in blocks), np.float32).reshape(-1, CLASSES)
-    weights = weights if len(weights) else np.zeros((FEATURE_ROWS, CLASSES), np.float32)
+            rows, share = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            np.add.at(sums, rows, np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, CLASSES) * share[:, None])
+            np.add.at(tokens, rows, share)
+        seen = np.flatnonzero(tokens)
+        means = (sums[seen] / tokens[seen, None]).astype(np.float32)
+        yield pa.RecordBatch.from_pydict({"row": seen, "weights": [row.tobytes() for row in means]}, schema=pa.schema(list(learnt_rows)[:2]))
+
+    learnt_rows = pa.schema([("row", pa.int64()), ("weights", pa.binary()), ("tokens", pa.int64())])
+    learnt = docs.mapInArrow(learn, "row long, weights binary, tokens long")
+    means = learnt.repartition("row").mapInArrow(average, "row long, weights binary").toArrow()
+    weights = np.zeros((table, CLASSES), np.float32)
+    weights[means["row"].to_numpy()] = np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32).reshape(-1, CLASSES)
     order = np.argsort(known)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, bias, own, np.log10(mass), known[order], times[order]))
+    shared = docs.sparkSession.sparkContext.broadcast((weights, bias, own, mass, known[order], times[order]))
     return LanguageModel(shared, counts, total, distinct)
 
 
@@ -192,7 +200,7 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
 
     Scores are log10 probabilities of the whole text and its end: ``score`` by
     the model, ``base_score`` by token counts alone, each plus one.  Null texts
-    are empty.  Ids must be unique.  Counts of tokens beyond the frequent ones
+    are empty.  Ids may be null or repeat.  Counts of tokens beyond the frequent ones
     come by a join over the token, so no executor holds the whole vocabulary.
     """
     docs = docs.select(F.col(id_column).alias("_id"), F.col(text_column))
@@ -203,7 +211,7 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
         weights, bias, own, mass, known, times = shared.value
         for piece in slices(batches):
             tokens, endings, offsets = tokens_of(piece.column(1))
-            rows, classes = contexts_of(tokens, offsets), _class_of(tokens, endings, own)
+            rows, classes = contexts_of(tokens, offsets, len(weights)), _class_of(tokens, endings, own)
             chance = np.empty(len(tokens))
             for first in range(0, len(tokens), TOKENS_A_STEP):
                 part = slice(first, first + TOKENS_A_STEP)
@@ -227,15 +235,15 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
             )
 
     kind = f"_id {id_type}, _tokens long, _near long, _count double, _class double, _far array<long>"
-    measured = materialize(docs.mapInArrow(measure, kind))
-    far = measured.select("_id", F.explode("_far").alias("token")).groupBy("_id", "token").agg(F.count("*").alias("_times"))
+    measured = materialize(docs.mapInArrow(measure, kind).withColumn("_row", F.monotonically_increasing_id()))
+    far = measured.select("_row", F.explode("_far").alias("token")).groupBy("_row", "token").agg(F.count("*").alias("_times"))
     joined = far.join(model.counts.select("token", "count"), "token")
-    sums = joined.groupBy("_id").agg(
+    sums = joined.groupBy("_row").agg(
         F.sum("_times").alias("_known"), F.sum(F.col("_times") * F.log10(F.col("count") + 1)).alias("_more")
     )
     count = F.col("_count") + F.coalesce("_more", F.lit(0.0))
     space = F.log10(F.lit(float(model.train_tokens + model.distinct_tokens + 1)))
-    return measured.join(sums, "_id", "left").select(
+    return measured.join(sums, "_row", "left").select(
         F.col("_id").alias(id_column),
         F.col("_tokens").alias("n_tokens"),
         (F.col("_near") + F.coalesce("_known", F.lit(0))).alias("n_known"),

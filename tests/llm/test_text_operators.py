@@ -8,6 +8,8 @@ import os
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -211,6 +213,42 @@ def test_language_model_counts_and_gains(documents):
     assert sum(r.score for r in scored if r.held_out) > sum(r.base_score for r in scored if r.held_out)
 
 
+def test_language_model_counts_by_row(spark, monkeypatch):
+    # Made-up texts under null and repeated ids; only one count is sent to the executors, the others are joined.
+    monkeypatch.setattr(language_model, "NEAR_COUNTS", 1)
+    docs = spark.createDataFrame([(None, "a b", "s"), (None, "a c", "s"), (7, "b b c", "s"), (7, "a", "s"), (7, "a", "s")], SCHEMA)
+    scored = language_model.score(docs, language_model.train(docs)).collect()
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known) for r in scored) == [("7", 2, 2), ("7", 2, 2), ("7", 4, 4), ("None", 3, 3), ("None", 3, 3)]
+
+
+def test_chances_of_a_context_add_up_to_one(spark):
+    # Made-up texts; every known word and one unseen word per shared class follow the same context.
+    words = [f"w{k}" for k in range(60)]
+    texts = spark.createDataFrame([(k, " ".join(words[k % 7 :: k % 5 + 1]), "s") for k in range(50)], SCHEMA)
+    model = language_model.train(texts)
+    new_word = lambda k: f"new{chr(97 + k % 26)}{chr(97 + k // 26)}"
+    unseen = {}
+    for k in range(676):
+        ending = int(language_model.tokens_of(pa.array([new_word(k)]))[1][0])
+        unseen.setdefault(ending, new_word(k))
+    assert len(unseen) == language_model.SHARED_CLASSES
+    asked = [(0, "w1", "s"), *((k, f"w1 {word}", "s") for k, word in enumerate([*words, *unseen.values()], 1))]
+    chances = {r.doc_id: r for r in language_model.score(spark.createDataFrame(asked, SCHEMA), model, text_column="text").collect()}
+    # The end follows every text, so its own chance after each word is taken off by way of the model's weights.
+    weights, bias, own, mass, known, times = model.shared.value
+    total = 0.0
+    for k, text, _ in asked:
+        tokens, endings, offsets = language_model.tokens_of(pa.array([text]))
+        classes = language_model._class_of(tokens, endings, own)
+        rows = language_model.contexts_of(tokens, offsets, len(weights))
+        logs = language_model.log_chances(weights, bias, rows)[np.arange(len(tokens)), classes] / math.log(10) - mass[classes]
+        counts = dict(zip(known.tolist(), times.tolist(), strict=True))
+        logs += [math.log10(counts.get(int(token), 0) + 1) for token in tokens]
+        assert math.isclose(logs.sum(), chances[k].score, rel_tol=1e-5)
+        total += 10 ** logs[1]
+    assert math.isclose(total, 1, rel_tol=1e-4)
+
+
 def shingles(text, width):
     words = low(text).split()
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
