@@ -36,6 +36,8 @@ CONTEXTS = ((1,), (1, 2), (2,))
 #: Tokens per gradient update, and the size of its step.
 TOKENS_A_STEP = 8192
 STEP = 0.1
+#: Groups of at most so many gradients are added up row by row; numpy adds up to eight in plain order.
+SHORT_GROUP = 8
 
 #: Counts of so many most frequent tokens go to every executor; the rest are joined.
 NEAR_COUNTS = 1 << 18
@@ -86,17 +88,43 @@ def log_chances(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.n
     return scores
 
 
+def group_sums(values: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``values`` by group; ``order`` lists the rows by group, and groups begin at ``starts``.
+
+    Most groups are short, and ``reduceat`` is slow on those: they are added up row by row, all groups at once.
+    Both ways add in the same order, so the sums are those of ``reduceat`` to the last bit.
+    """
+    lengths = np.diff(starts, append=len(order))
+    sums = values.take(order[starts], axis=0)
+    short = np.flatnonzero((lengths > 1) & (lengths <= SHORT_GROUP))
+    short = short[np.argsort(-lengths[short], kind="stable")]
+    rest = values.take(order[starts[short] + 1], axis=0)
+    for place in range(2, SHORT_GROUP):
+        longer = np.count_nonzero(lengths[short] > place)
+        rest[:longer] += values.take(order[starts[short[:longer]] + place], axis=0)
+    sums[short] += rest
+    long = lengths > SHORT_GROUP
+    if long.any():
+        rows = order[np.repeat(long, lengths)]
+        sums[long] = np.add.reduceat(values.take(rows, axis=0), np.cumsum(lengths[long]) - lengths[long], axis=0)
+    return sums
+
+
 def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step; ``seen`` holds each row's squared gradients so far and shortens its steps."""
-    gradient = np.exp(log_chances(weights, bias, rows))
+    gradient = log_chances(weights, bias, rows)
+    np.exp(gradient, out=gradient)
     gradient[np.arange(len(classes)), classes] -= 1
     for feature in rows:
         order = np.argsort(feature.astype(np.uint16), kind="stable")
-        starts = np.flatnonzero(np.diff(feature[order], prepend=-1))
-        touched = feature[order[starts]]
-        total = np.add.reduceat(gradient.take(order, axis=0), starts, axis=0)
-        seen[touched] += np.einsum("ij,ij->i", total, total)
-        weights[touched] -= (STEP / np.sqrt(seen[touched] / CLASSES + 1e-2))[:, None] * total
+        ordered = feature[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        touched = ordered[starts]
+        total = group_sums(gradient, order, starts)
+        squares = seen[touched] + np.einsum("ij,ij->i", total, total)
+        seen[touched] = squares
+        total *= (STEP / np.sqrt(squares / CLASSES + 1e-2))[:, None]
+        weights[touched] = weights.take(touched, axis=0) - total
 
 
 @dataclass

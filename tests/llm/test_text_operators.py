@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import time
 from collections import Counter, defaultdict
 from random import Random
 
@@ -221,6 +222,31 @@ def test_language_model_counts_by_row(spark, monkeypatch):
     assert sorted((str(r.doc_id), r.n_tokens, r.n_known) for r in scored) == [("7", 2, 2), ("7", 2, 2), ("7", 4, 4), ("None", 3, 3), ("None", 3, 3)]
 
 
+def test_gradients_of_scattered_contexts_add_up_fast():
+    # Random values in place of gradients: most groups have one or two rows, one has a thousand.
+    random = np.random.default_rng(5)
+    groups = np.concatenate([np.zeros(1000, np.int64), random.integers(1, 6000, 7192)])
+    values = random.normal(size=(len(groups), language_model.CLASSES)).astype(np.float32)
+    order = np.argsort(groups, kind="stable")
+    starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    expected = np.zeros((6000, values.shape[1]))
+    np.add.at(expected, groups, values)
+    sums = language_model.group_sums(values, order, starts)
+    assert np.allclose(sums, expected[groups[order[starts]]], atol=1e-3)
+    assert np.array_equal(sums, np.add.reduceat(values.take(order, axis=0), starts, axis=0))
+
+    def least_time(add):
+        times = []
+        for _ in range(15):
+            begun = time.process_time()
+            add()
+            times.append(time.process_time() - begun)
+        return min(times)
+
+    plain = least_time(lambda: np.add.reduceat(values.take(order, axis=0), starts, axis=0))
+    assert least_time(lambda: language_model.group_sums(values, order, starts)) < 0.75 * plain
+
+
 def test_chances_of_a_context_add_up_to_one(spark):
     # Made-up texts; every known word and one unseen word per shared class follow the same context.
     words = [f"w{k}" for k in range(60)]
