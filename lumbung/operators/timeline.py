sales_price_changes: find earlier prices without a join

Symptom: comparing each sale with an earlier price shuffled ten times the size of the messages.
Evidence: slices of one minute held about one row each, so the table of carried values was as large as the sales and was shuffled three times; the null-safe join then dealt out all sales again, and the ledger was put together four times.
Fix: slices last six hours, the last row before a slice is added to it as one more row instead of being joined, and each sale is doubled from one pass over the ledger.
Effect: at 1 GB of input CPU 1411 -> 942 s, shuffle 2.61 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 58 -> 53 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 6628 -> 4168 s, shuffle 14.77 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 89 -> 96 s, peak JVM execution memory of a task 541 -> 503 MB; with hot keys, at 1 GB of input CPU 1477 -> 830 s, shuffle 2.61 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 50 -> 39 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def value_before(
-    rows: DataFrame, group: str, time: str, values: Sequence[str], distance: Column, slice_seconds: int = 60, out: str = "earlier"
+    rows: DataFrame, group: str, time: str, values: Sequence[str], distance: Column, slice_seconds: int = 6 * 3600, out: str = "earlier"
 ) -> DataFrame:
     """``rows`` with the struct ``out``: the group's last ``time`` at least ``distance`` earlier, and its ``values``.
 
@@ -18,21 +18,26 @@ def value_before(
     ``time`` is a timestamp and must not be null.
 
     Time is cut into slices of ``slice_seconds``.  A row looks back within the
-    slice that its earlier time falls in; if nothing is there yet, it takes
-    the last values of the slices before.  So a task sorts one slice of a
-    group at a time, however many rows the group has, and only one row per
-    slice is carried forward.
+    slice that its earlier time falls in, to which the last row of the slices
+    before is added.  So a task sorts one slice of a group at a time, however
+    many rows the group has, and only one row per slice is carried forward.
+    Slices so short that most hold a single row would carry every row.
     """
-    found = F.struct(F.col(time), *values)
-    every = F.struct(*rows.columns).alias("_row")
+
+    def slice_of(at: Column) -> Column:
+        return F.window(at, f"{slice_seconds} seconds")["start"]
+
     # Each row stands in the table twice: at its own time with its values, and as a question at the earlier time.
-    own = rows.select(F.col(group).alias("_group"), F.col(time).alias("_at"), found.alias("_found"))
-    asked = rows.select(F.col(group).alias("_group"), (F.col(time) - distance).alias("_at"), every)
-    both = own.unionByName(asked, allowMissingColumns=True).withColumn("_slice", F.window("_at", f"{slice_seconds} seconds")["start"])
-    before = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    last = both.groupBy("_group", "_slice").agg(F.max("_found").alias("_last"))
-    last = last.select(F.col("_group").alias("_of"), F.col("_slice").alias("_in"), F.max("_last").over(before).alias("_carried"))
-    upto = Window.partitionBy("_group", "_slice").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    answered = both.withColumn("_within", F.max("_found").over(upto)).where(F.col("_row").isNotNull())
-    joined = answered.join(last, F.col("_group").eqNullSafe(F.col("_of")) & (F.col("_slice") == F.col("_in")))
-    return joined.select("_row.*", F.coalesce("_within", "_carried").alias(out))
+    at = F.when(F.col("_asks"), F.col(time) - distance).otherwise(F.col(time))
+    found = F.max(F.when(~F.col("_asks"), F.struct(F.col(time), *values)))
+    both = rows.withColumn("_own", slice_of(F.col(time))).select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("_asks"))
+    both = both.withColumn("_slice", slice_of(at))
+    # Questions count here only where they bring a slice that their rows do not.
+    last = both.where(~F.col("_asks") | (F.col("_slice") != F.col("_own"))).groupBy(group, "_slice").agg(found.alias("_last"))
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    last = last.withColumn("_last", F.max("_last").over(before)).where(F.col("_last").isNotNull())
+    kept = [F.col("_last")[name].alias(name) for name in dict.fromkeys([time, *values]) if name != group]
+    carried = last.select(group, "_slice", F.lit(False).alias("_asks"), *kept)
+    upto = Window.partitionBy(group, "_slice").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = both.drop("_own").unionByName(carried, allowMissingColumns=True).withColumn(out, found.over(upto))
+    return answered.where("_asks").select(*rows.columns, out)
