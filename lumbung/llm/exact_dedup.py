@@ -13,7 +13,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def normal_text(text: Column) -> Column:
     """The text with A-Z in lower case and everything else as it is; empty for null."""
-    return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
+    text = F.coalesce(text, F.lit(""))
+    # In a text of ASCII characters alone, the much faster lower() changes the same letters.
+    only_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

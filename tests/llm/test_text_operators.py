@@ -108,6 +108,25 @@ def test_copies_keep_the_largest_id(odd_docs, documents):
                 assert row.digest == hashlib.sha256(text).hexdigest()
 
 
+def test_only_ascii_letters_are_lower_cased(spark):
+    # Made-up texts; the last ones hold bytes that are no characters.
+    texts = ["", "ABC xyz [@`{", "\u00c9T\u00c9 Z", "\u0130STANBUL", "\u03a3\u0391\u03a3", "\u212a K", "A\u0000Z", "\U0001f600 OK"]
+    raw = [text.encode() for text in texts] + [b"A\xff\x80Z", b"\xc3", b"\xe2\x82 B", b"\xc0\xafQ"]
+    table = spark.createDataFrame([(bytearray(text),) for text in raw], "raw binary").select(F.col("raw").cast("string").alias("text"))
+    translated = F.translate("text", exact_dedup.UPPER, exact_dedup.LOWER)
+    rows = table.select(F.hex(exact_dedup.normal_text(F.col("text"))), F.hex(translated)).collect()
+    assert len(rows) == len(raw) and all(now == then for now, then in rows)
+    assert "lower(" in str(exact_dedup.normal_text(F.col("text")))
+
+
+def test_copies_with_null_and_repeated_ids(spark):
+    # Made-up rows: ids that are missing or come twice, texts that are missing or empty.
+    rows = [(1, "Same"), (1, "sAME"), (None, "same"), (2, None), (3, ""), (None, "alone"), (4, "\u00c9"), (5, "\u00e9")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).drop("digest")
+    expected = [(1, 1, 3, True)] * 2 + [(None, 1, 3, False), (2, 3, 2, False), (3, 3, 2, True), (None, None, 1, False), (4, 4, 1, True), (5, 5, 1, True)]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
 def test_repeated_passage_is_cut_once(spark):
     # Made-up lines; the passage stands between different lines in each document.
     passage = "\n".join(f"passage line {k} " + " ".join(f"p{k}w{j}" for j in range(45)) for k in range(4))
