log_search_index: send every word to its file once

Symptom: building the search index shuffled more than ten times the size of the log lines.
Evidence: words were first grouped by line, which sent 3.6 million rows (60 MB) for 300,000 lines and spread the lines of a file over all tasks, so the lists of line numbers were sent in 1.9 million pieces (46 MB).
Fix: lines are dealt out in blocks of their files before they are split into words, and words are grouped by file at once; a word that repeats within a line brings the line's number once.
Effect: at 1 GB of input CPU 566 -> 446 s, shuffle 1.45 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 470 -> 36 MB; at 6 GB of input CPU 2353 -> 1609 s, shuffle 8.69 -> 5.05 GB, spill 1.98 -> 2.53 GB, read 0.74 -> 0.74 GB, longest task 71 -> 61 s, peak JVM execution memory of a task 1644 -> 437 MB; with hot keys, at 1 GB of input CPU 531 -> 454 s, shuffle 1.45 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 33 s, peak JVM execution memory of a task 470 -> 36 MB.

@@ -22,6 +22,7 @@ from lumbung.sources.tables import read_table, scan_text
 
 HASH_BUCKETS = 20
 TOP_WORDS = 10
+BLOCK_LINES = 10_000
 PAIR_COUNT_FOLDER = "/wordcount-map/"
 # A count is good when, after trimming ASCII white space, it is an optional sign and digits.
 GOOD_COUNT = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*\z"
@@ -161,11 +162,16 @@ def run_reduce_pair_counts(spark: SparkSession, data_dir: str, output_dir: str)
 
 def word_index(lines: DataFrame) -> DataFrame:
     """Per word and file: how often and in which lines it occurs, and how many files hold the word."""
-    words = lines.select("file_name", "line_no", F.explode(whitespace_words(F.lower("value"))).alias("word"))
-    by_line = words.groupBy("word", "file_name", "line_no").agg(F.count("*").alias("times"))
+    # A stored file of compressed lines holds very many words; blocks of lines give each task a bounded share of them.
+    lines = lines.repartition("file_name", F.floor(F.col("line_no") / BLOCK_LINES))
+    # Equal words of a line stand side by side once sorted; only the first of them brings the line's number.
+    sorted_lines = lines.select("file_name", "line_no", F.sort_array(whitespace_words(F.lower("value"))).alias("words"))
+    pairs = F.inline(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words"))).alias("word", "previous")
+    words = sorted_lines.select("file_name", "line_no", pairs).where(F.col("word").isNotNull())
+    words = words.select("word", "file_name", F.when(F.col("word") != F.col("previous"), F.col("line_no")).alias("number"))
     index = materialize(
-        by_line.groupBy("word", "file_name").agg(
-            F.sum("times").alias("occurrences"), F.sort_array(F.collect_list("line_no")).alias("lines")
+        words.groupBy("word", "file_name").agg(
+            F.count("*").alias("occurrences"), F.sort_array(F.array_distinct(F.collect_list("number"))).alias("lines")
         )
     )
     return index.join(index.groupBy("word").agg(F.count("*").alias("files")), "word")

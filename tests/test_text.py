@@ -145,3 +145,25 @@ def test_reduce_counts_bad_lines(spark):
     data = ["a\t1", "a\t 2 ", "b\tx", "b\t3", "c\t+4", "c\t-1", "d", "d\t5", "e\t1.5", "f\t"]
     got = {r.word: r["count"] for r in reduce_counts(spark.createDataFrame([(x,) for x in data], "line string")).collect()}
     assert got == {"a": 3, "c": 3}
+
+
+def test_word_index_of_odd_lines(spark):
+    # Made-up lines: words that repeat within a line, a line that comes twice, missing texts, numbers and files.
+    rows = [("a", 2, "x Y x"), ("a", 1, "y\tx"), ("a", 2, "x Y x"), ("a", None, "x z"), ("b", 7, " \u00a0 "), ("b", 8, None), (None, 3, "X"), ("c", 5, "Z")]
+    places, found = {}, Counter()
+    for name, number, value in rows:
+        for word in (value or "").lower().split():
+            found[word, name] += 1
+            places.setdefault((word, name), set()).update({number} - {None})
+    files = Counter(word for word, _ in places)
+    index = text.word_index(spark.createDataFrame(rows, "file_name string, line_no int, value string"))
+    got = {(r.word, r.file_name): (r.occurrences, r.lines, r.files) for r in index.collect()}
+    assert index.count() == len(got)
+    assert got == {key: (found[key], sorted(lines), files[key[0]]) for key, lines in places.items()}
+
+
+def test_words_are_shuffled_once_for_the_index(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(text, "materialize", lambda df: kept.append(df) or df)
+    text.word_index(spark.createDataFrame([("a", 1, "x y x")], "file_name string, line_no int, value string"))
+    assert kept[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(word") == 1
